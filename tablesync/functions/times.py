@@ -177,7 +177,7 @@ def shift_fixed_zone(local: Column, from_code: Column, to_code: str = "PST") ->
 
 def offset_minutes(local: Column, zone: Column) -> Column:
     """Minutes east of UTC in force in ``zone`` at wall time ``local``."""
-    return F.timestampdiff("MINUTE", wall_to_utc(local, zone), local)
+    return F.timestamp_diff("MINUTE", wall_to_utc(local, zone), local)
 
 
 def format_offset(minutes: Column) -> Column:
@@ -259,7 +259,7 @@ def zone_abbreviation_table(spark: SparkSession, year: int = 2024) -> DataFrame:
 def is_summer_time(utc: Column, zone: Column) -> Column:
     """True when the zone's offset at ``utc`` is above its standard (smaller) offset of that year."""
     def offset_at(instant: Column) -> Column:
-        return F.timestampdiff("MINUTE", instant, utc_to_wall(instant, zone))
+        return F.timestamp_diff("MINUTE", instant, utc_to_wall(instant, zone))
     y = F.year(utc)
     jan = F.make_timestamp_ntz(y, F.lit(1), F.lit(15), F.lit(12), F.lit(0), F.lit(0))
     jul = F.make_timestamp_ntz(y, F.lit(7), F.lit(15), F.lit(12), F.lit(0), F.lit(0))
