@@ -43,3 +43,23 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column], na
     starts = starts.withColumn("_gk", F.struct(*[F.col(c) for c in group])).select("_gk", "_start")
     out = keyed.join(starts, keyed["_gk"].eqNullSafe(starts["_gk"])).drop(starts["_gk"])
     return out.select(*df.columns, (F.col("_gpos") - F.col("_start") + 1).cast("bigint").alias(name))
+
+
+def running_sum(df: DataFrame, group: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add the running sum of ``value`` per group in ``order`` (rows up to and including this one).
+
+    The rows are sorted globally and checkpointed, so a group larger than one task spreads over
+    several sorted partitions. Each partition sums its own slice of a group; the totals of the
+    slices in earlier partitions (one small row per partition and group) are added as an offset.
+    """
+    checkpoint_root(df.sparkSession)
+    cols = df.columns
+    ranked = (df.withColumn("_v", value).orderBy(*group, *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    local_w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranked.withColumn("_local", F.sum("_v").over(local_w))
+    slices = ranked.groupBy("_pid", *group).agg(F.sum("_v").alias("_tot"))
+    prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *group, F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_pid", *group])
+            .select(*cols, (F.col("_local") + F.col("_off")).alias(name)))
