@@ -111,7 +111,7 @@ class Loader:
         self.run_log = run_log
 
     # ------------------------------------------------------------------ helpers
-    def _insert_row(self, df: DataFrame, spec: TargetSpec, insert_values: dict, prefix: str = "") -> DataFrame:
+    def insert_rows(self, df: DataFrame, spec: TargetSpec, insert_values: dict, prefix: str = "") -> DataFrame:
         """Project typed rows to the target schema; target-only columns take insert values/defaults."""
         cols = []
         for f in spec.schema.fields:
@@ -125,7 +125,7 @@ class Loader:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
-    def _reject_rows(self, staged: DataFrame, spec: TargetSpec, shared: list[str], insert_values: dict,
+    def reject_rows(self, staged: DataFrame, spec: TargetSpec, shared: list[str], insert_values: dict,
                      run_id: int, entry_ts) -> DataFrame:
         """Rejected source rows in the reject layout: error fields, offered values as text, time."""
         cols = [F.col("_err").alias("err_code"), error_message(F.col("_err"), F.col("_err_col")).alias("err_message"),
@@ -192,15 +192,16 @@ class Loader:
         self._log_end(f"{report.added} rows added; {report.rejected} errors found")
         return report
 
-    def _add_data(self, mode, target, source, spec, keys, where, hint, order_by, reject_table, run_id,
-                  load_ts, insert_values, source_unique) -> LoadReport:
-        try:
-            t = self.store.read(target)
-        except KeyError as exc:
-            raise UnknownNameError(str(exc)) from exc
+    def prepare(self, source: DataFrame, spec: TargetSpec, mode: str, order_by: list[str] | None = None,
+                where: str | Column | None = None, hint: str | None = None) -> tuple[DataFrame, list[str]]:
+        """Filter, align and type the source; add ``_err`` / ``_err_col`` for row-level checks.
+
+        Rows get a copy number among identical ``order_by`` values so that repeated lines keep a
+        fixed order; the window is partitioned by the full ``order_by`` identity, so each group is
+        one line's copies and no partition grows with a hot key.
+        """
         pk = list(spec.keys)
-        keys = _check_names(keys, spec, "key") if keys else pk
-        order_by = [c for c in order_by]
+        order_by = list(order_by or [])
         q = source
         if where is not None:
             q = q.where(where)
@@ -210,32 +211,54 @@ class Loader:
             q = q.withColumn("_copy", F.row_number().over(Window.partitionBy(*order_by).orderBy(*order_by)))
         else:
             q = q.withColumn("_copy", F.monotonically_increasing_id())
-        order = order_by + ["_copy"]
-        aligned, shared = align_columns(q, spec, keep=order)
+        aligned, shared = align_columns(q, spec, keep=order_by + ["_copy"])
         inserts = mode in ("INSERT", "REPLACE", "MERGE", "EQUALIZE")
         required = tuple(c for c in (*(pk if inserts else ()), *spec.required) if c in shared)
         code, col = first_failure(shared, spec, required=required)
-        aligned = aligned.withColumn("_err", code).withColumn("_err_col", col)
-        entry_ts = load_ts if load_ts is not None else utc_now()
+        return aligned.withColumn("_err", code).withColumn("_err_col", col), shared
+
+    def classify_insert(self, target: DataFrame | None, source: DataFrame, spec: TargetSpec,
+                        order_by: list[str] | None = None, where: str | Column | None = None,
+                        hint: str | None = None) -> tuple[DataFrame, list[str]]:
+        """Source rows of an insert with ``_action`` ``insert`` or ``reject`` and the first failure.
 
+        ``target`` is the table as it stands (None when it starts empty, as in a replace).
+        """
+        pk = list(spec.keys)
+        aligned, shared = self.prepare(source, spec, "INSERT", order_by, where, hint)
+        if not set(pk) <= set(shared):
+            raise NoKeyError(f"source lacks primary key column(s) {pk}")
+        classified = self._unique_check(aligned, target, pk, list(order_by or []) + ["_copy"], F.lit(True))
+        classified = (classified.withColumn("_op", F.lit("I"))
+                      .withColumn("_action", F.when(F.col("_err").isNull(), "insert").otherwise("reject")))
+        return classified, shared
+
+    def _add_data(self, mode, target, source, spec, keys, where, hint, order_by, reject_table, run_id,
+                  load_ts, insert_values, source_unique) -> LoadReport:
+        try:
+            t = self.store.read(target)
+        except KeyError as exc:
+            raise UnknownNameError(str(exc)) from exc
+        pk = list(spec.keys)
+        keys = _check_names(keys, spec, "key") if keys else pk
+        entry_ts = load_ts if load_ts is not None else utc_now()
         if mode in ("INSERT", "REPLACE"):
-            if not set(pk) <= set(shared):
-                raise NoKeyError(f"source lacks primary key column(s) {pk}")
-            classified = self._unique_check(aligned, t if mode == "INSERT" else None, pk, order, F.lit(True))
-            classified = (classified.withColumn("_op", F.lit("I"))
-                          .withColumn("_action", F.when(F.col("_err").isNull(), "insert").otherwise("reject")))
+            classified, shared = self.classify_insert(t if mode == "INSERT" else None, source, spec, order_by,
+                                                      where, hint)
             staged = self.store.stage(f"{target}_{mode.lower()}", classified)
             counts = self._counts(staged)
             if reject_table is None and counts["rejected"]:
                 self._raise_first(counts)
-            self._write_rejects(reject_table, self._reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
-            new_rows = self._insert_row(staged.where(F.col("_action") == "insert"), spec, insert_values)
+            self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
+            new_rows = self.insert_rows(staged.where(F.col("_action") == "insert"), spec, insert_values)
             if mode == "INSERT":
                 location = self.store.append(target, new_rows)
             else:
                 location = self.store.overwrite(target, new_rows)
             return LoadReport(mode, target, inserted=counts["inserted"], rejected=counts["rejected"],
                               location=location, staged=staged)
+        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint)
+        order = list(order_by) + ["_copy"]
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
                            entry_ts, insert_values, source_unique)
 
@@ -316,8 +339,8 @@ class Loader:
                     if f.name in set_cols else F.col(f.name) for f in spec.schema.fields]
         table = j.select(*new_cols)
         if mode != "UPDATE":
-            table = table.unionByName(self._insert_row(staged.where(F.col("_action") == "insert"), spec, insert_values))
-        self._write_rejects(reject_table, self._reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
+            table = table.unionByName(self.insert_rows(staged.where(F.col("_action") == "insert"), spec, insert_values))
+        self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
         location = self.store.overwrite(target, table)
         metrics = obs.get
         deleted = 0
@@ -343,15 +366,17 @@ class Loader:
     # ------------------------------------------------------------------ deletes
     def delete_data(self, target: str, source: DataFrame, spec: TargetSpec, *, keys: list[str] | None = None,
                     where: str | Column | None = None, not_in: bool = False, source_name: str = "source",
-                    source_keys_nullable: bool = True) -> LoadReport:
+                    source_keys_nullable: bool = True, target_keys_nullable: bool = True) -> LoadReport:
         """Delete target rows whose key is ``IN`` (or ``NOT IN``) the filtered source's keys.
 
         Deletes follow SQL: with ``IN`` a NULL key matches nothing; with ``NOT IN`` a NULL in the
-        source protects every row it could equal, and an empty source deletes every row.
+        source protects every row it could equal, and an empty source deletes every row. Callers
+        that know a side's keys hold no NULL say so, which saves a scan for its NULL patterns.
         """
         self._log_begin(f"Deleting data: {target} {'NOT IN' if not_in else 'IN'} {source_name}")
         try:
-            report = self._delete(target, source, spec, keys, where, not_in, source_keys_nullable)
+            report = self._delete(target, source, spec, keys, where, not_in, source_keys_nullable,
+                                  target_keys_nullable)
         except Exception as exc:
             if self.run_log:
                 self.run_log.end_action(f"ERR-{type(exc).__name__}: {exc}")
@@ -359,7 +384,8 @@ class Loader:
         self._log_end(f"{report.deleted} rows deleted")
         return report
 
-    def _delete(self, target, source, spec, keys, where, not_in, source_keys_nullable) -> LoadReport:
+    def _delete(self, target, source, spec, keys, where, not_in, source_keys_nullable,
+                target_keys_nullable) -> LoadReport:
         try:
             t = self.store.read(target)
         except KeyError as exc:
@@ -379,8 +405,7 @@ class Loader:
         after = Observation(f"delete_after_{target}_{tag}")
         t_obs = t.observe(before, F.count(F.lit(1)).alias("n"))
         if not_in:
-            pk_not_null = set(keys) <= set(spec.keys)
-            survivors = not_in_survivors(t_obs, skeys, keys, target_keys_nullable=not pk_not_null,
+            survivors = not_in_survivors(t_obs, skeys, keys, target_keys_nullable=target_keys_nullable,
                                          source_keys_nullable=source_keys_nullable)
         else:
             survivors = delete_matching(t_obs, skeys, keys)

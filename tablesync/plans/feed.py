@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.types import schema
 from tablesync.operators.validate import (NoSharedColumnError, TargetSpec, align_columns, first_failure,
                                           text_to_integer)
 from tablesync.sources.tables import read_table
 
-POSITIONS_SCHEMA = StructType.fromDDL(
+POSITIONS_SCHEMA = schema(
     "tradeselectpositionuid bigint, revaldate timestamp_ntz, bookmapid bigint, sourcesystemuid bigint, "
     "portfolioname string, bondidtypeuid bigint, bondid string, numlots decimal(18,4), tradeid string, "
     "loaded_at timestamp_ntz, load_tag bigint")
 
 # The feed as delivered: portion, line and arrival time, then every other field as text.
-FEED_SCHEMA = StructType.fromDDL(
+FEED_SCHEMA = schema(
     "batch_no bigint, line_no bigint, arrival_ts timestamp_ntz, tradeselectpositionuid string, "
     "revaldate string, bookmapid string, sourcesystemuid string, portfolioname string, bondidtypeuid string, "
     "bondid string, numlots string, tradeid string, trader_label string, posting_note string, exec_time string, "
@@ -108,8 +109,9 @@ def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed portion: lines, repeated lines, first failure counts, clean lines, keys, late lines.
 
     Each line's first failure (cast, required, length) is judged on its own, without the target.
-    One grouped aggregate per portion; ``repeated_lines`` is lines minus distinct lines, counted
-    from a per-line-identity pre-aggregate so identical copies are never collected together.
+    One grouped aggregate per portion (partial aggregation before the shuffle); ``repeated_lines``
+    is lines minus distinct line numbers, since copies of a line are identical. Late lines are
+    counted against the portion's earliest arrival, a one-row-per-portion frame joined back.
     """
     feed = read_feed(spark, data_dir)
     aligned, shared = align_columns(feed, POSITIONS_SPEC, keep=["batch_no", "line_no", "arrival_ts"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.types import schema
 from tablesync.operators.audit import RunLog
 from tablesync.operators.load import Loader, LoadReport
 from tablesync.operators.validate import TargetSpec
@@ -19,7 +20,7 @@ from tablesync.session import new_work_dir
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_table
 
-ORDERS_SCHEMA = StructType.fromDDL(
+ORDERS_SCHEMA = schema(
     "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
     "o_orderdate timestamp_ntz, o_orderpriority string")
 

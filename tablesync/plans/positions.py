@@ -225,7 +225,7 @@ def positions_delete_not_matching(spark: SparkSession, data_dir: str, run_id: in
     job = PositionsJob(spark, data_dir, "positions_delete_not_matching", run_id)
     job.run("positions_delete_not_matching", "DELETE", lambda: job.loader.delete_data(
         "positions", _typed_feed_keys(spark, data_dir), POSITIONS_SPEC, not_in=True,
-        source_name="position_feed", source_keys_nullable=False))
+        source_name="position_feed", source_keys_nullable=False, target_keys_nullable=False))
     return job.positions()
 
 
