@@ -138,3 +138,50 @@ def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("lines") - F.col("_distinct_lines")).cast("bigint").alias("repeated_lines"),
         *[F.col(c).cast("bigint") for c in ["cast_errors", "required_errors", "length_errors", "clean_lines",
                                            "distinct_keys", "late_lines"]])
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the feed jobs return.
+FEED_KEY_SQL = r"TRY_CAST(regexp_extract(tradeselectpositionuid, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
+
+FEED_LATEST_PER_KEY_SQL = rf"""
+WITH k AS (
+  SELECT *, {FEED_KEY_SQL} AS k FROM position_feed
+  WHERE regexp_full_match(tradeselectpositionuid, '\s*[+-]?[0-9]+\s*')),
+r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_no DESC, line_no DESC) AS rn
+      FROM k WHERE k IS NOT NULL)
+SELECT k AS tradeselectpositionuid, batch_no, line_no, arrival_ts, revaldate, bookmapid, sourcesystemuid,
+       portfolioname, bondidtypeuid, bondid, numlots, tradeid
+FROM r WHERE rn = 1
+"""
+
+
+def first_failure_sql(required: str, key_is_text: bool = True) -> str:
+    """CASE expression (DuckDB) giving a feed line's first failure among cast, required, length."""
+    def bad_int(c):
+        return (rf"({c} IS NOT NULL AND (NOT regexp_full_match({c}, '\s*[+-]?[0-9]+\s*') "
+                rf"OR TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) IS NULL))")
+    bad_date = ("(revaldate IS NOT NULL AND (NOT regexp_full_match(revaldate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                "OR try_strptime(revaldate, '%Y-%m-%d') IS NULL))")
+    bad_num = (r"(numlots IS NOT NULL AND (NOT regexp_full_match(numlots, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               "OR TRY_CAST(numlots AS DECIMAL(18,4)) IS NULL))")
+    casts = " OR ".join([bad_int("tradeselectpositionuid") if key_is_text else "FALSE", bad_date, bad_int("bookmapid"),
+                         bad_int("sourcesystemuid"), bad_int("bondidtypeuid"), bad_num])
+    return (f"CASE WHEN {casts} THEN 'cast' WHEN {required} THEN 'required' "
+            f"WHEN strlen(portfolioname) > 30 THEN 'length' END")
+
+
+FEED_BATCH_QUALITY_SQL = f"""
+WITH l AS (SELECT *, {first_failure_sql('tradeselectpositionuid IS NULL OR revaldate IS NULL')} AS err,
+                  {FEED_KEY_SQL} AS k FROM position_feed),
+f AS (SELECT batch_no, min(arrival_ts) AS first_arrival FROM position_feed GROUP BY batch_no)
+SELECT l.batch_no, count(*) AS lines, count(*) - count(DISTINCT line_no) AS repeated_lines,
+       count(*) FILTER (WHERE err = 'cast') AS cast_errors,
+       count(*) FILTER (WHERE err = 'required') AS required_errors,
+       count(*) FILTER (WHERE err = 'length') AS length_errors,
+       count(*) FILTER (WHERE err IS NULL) AS clean_lines,
+       count(DISTINCT CASE WHEN regexp_full_match(tradeselectpositionuid, '\\s*[+-]?[0-9]+\\s*') THEN k END) AS distinct_keys,
+       count(*) FILTER (WHERE arrival_ts > f.first_arrival + INTERVAL 24 HOUR) AS late_lines
+FROM l JOIN f USING (batch_no) GROUP BY l.batch_no
+"""
+
+REFERENCE_SQL = {"feed_latest_per_key": FEED_LATEST_PER_KEY_SQL, "feed_batch_quality": FEED_BATCH_QUALITY_SQL}

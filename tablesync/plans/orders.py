@@ -52,3 +52,15 @@ def orders_equalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equalized copy of orders, one row per key."""
     table, _ = equalize_orders(spark, data_dir)
     return table
+
+
+# Reference SQL (DuckDB): the equalized copy of orders.
+ORDERS_EQUALIZE_SQL = """
+WITH t AS (SELECT * FROM orders WHERE o_orderkey % 5 <> 0),
+s AS (SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice + 1 AS o_totalprice, o_orderdate
+      FROM orders WHERE o_orderkey % 7 <> 0)
+SELECT s.o_orderkey, s.o_custkey, s.o_orderstatus, s.o_totalprice, s.o_orderdate, t.o_orderpriority
+FROM s LEFT JOIN t ON s.o_orderkey = t.o_orderkey
+"""
+
+REFERENCE_SQL = {"orders_equalize": ORDERS_EQUALIZE_SQL}

@@ -18,7 +18,8 @@ from tablesync.functions.times import parse_wall_time
 from tablesync.operators.audit import RunLog
 from tablesync.operators.load import Loader, LoadReport
 from tablesync.operators.validate import RejectedRowsError
-from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_ORDER, FEED_TARGET_COLUMNS, POSITIONS_SCHEMA, POSITIONS_SPEC,
+from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_KEY_SQL, FEED_LATEST_PER_KEY_SQL, FEED_ORDER, FEED_TARGET_COLUMNS,
+                                  POSITIONS_SCHEMA, POSITIONS_SPEC, first_failure_sql,
                                   feed_key, latest_per_key, read_feed, read_positions)
 from tablesync.session import new_work_dir
 from tablesync.sources.rejects import reject_schema
@@ -257,3 +258,35 @@ def positions_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     job = PositionsJob(spark, data_dir, "positions_truncate")
     job.store.truncate("positions")
     return job.store.read("positions", POSITIONS_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the counts of an equalize and for the keyed deletes.
+POSITIONS_EQUALIZE_COUNTS_SQL = f"""
+WITH s AS ({FEED_LATEST_PER_KEY_SQL}),
+c AS (SELECT s.*, {first_failure_sql('revaldate IS NULL', key_is_text=False)} AS err,
+             s.tradeselectpositionuid IN (SELECT tradeselectpositionuid FROM positions) AS matched FROM s)
+SELECT count(*) FILTER (WHERE err IS NULL AND NOT matched) AS inserted,
+       count(*) FILTER (WHERE err IS NULL AND matched) AS updated,
+       (SELECT count(*) FROM positions WHERE tradeselectpositionuid NOT IN (SELECT tradeselectpositionuid FROM s))
+         AS deleted,
+       count(*) FILTER (WHERE err IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE err IS NULL) AS added
+FROM c
+"""
+
+FEED_KEYS_SQL = rf"""SELECT {FEED_KEY_SQL} AS k FROM position_feed
+WHERE regexp_full_match(tradeselectpositionuid, '\s*[+-]?[0-9]+\s*') AND {FEED_KEY_SQL} IS NOT NULL"""
+
+POSITIONS_DELETE_MATCHING_SQL = f"""
+SELECT * FROM positions WHERE tradeselectpositionuid NOT IN ({FEED_KEYS_SQL})
+"""
+
+POSITIONS_DELETE_NOT_MATCHING_SQL = f"""
+SELECT * FROM positions WHERE tradeselectpositionuid IN ({FEED_KEYS_SQL})
+"""
+
+REFERENCE_SQL = {
+    "positions_equalize_counts": POSITIONS_EQUALIZE_COUNTS_SQL,
+    "positions_delete_matching": POSITIONS_DELETE_MATCHING_SQL,
+    "positions_delete_not_matching": POSITIONS_DELETE_NOT_MATCHING_SQL,
+}
