@@ -330,3 +330,179 @@ def account_lockout_report(spark: SparkSession, data_dir: str, window_hours: int
             .select("username", "account_status", "lock_date",
                     F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
                     "last_failure_ts", "last_failure_host"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above, default parameters.
+_SESSIONS = "(SELECT DISTINCT * FROM session_snapshots)"
+_TEXTS = ("(SELECT address, sql_id, string_agg(sql_text, '' ORDER BY piece) AS sql_fulltext "
+          "FROM (SELECT DISTINCT * FROM sql_texts) GROUP BY address, sql_id)")
+_CURSORS = ("(SELECT DISTINCT snapshot_id, inst_id, sid, statistic_no, value FROM session_stats "
+            "WHERE name = 'opened cursors current')")
+
+STATEMENT_TEXT_SQL = """
+SELECT sql_id, min(address) AS address, string_agg(sql_text, '' ORDER BY piece) AS sql_fulltext,
+       count(*) AS pieces
+FROM (SELECT DISTINCT * FROM sql_texts) GROUP BY sql_id
+"""
+
+STATEMENT_TEXT_SEARCH_SQL = f"""
+SELECT sql_id, sql_fulltext FROM ({STATEMENT_TEXT_SQL})
+WHERE contains(lower(sql_fulltext), lower('position_feed'))
+"""
+
+RUNNING_QUERIES_SQL = f"""
+SELECT s.snapshot_id, s.inst_id, s.sid, s.serial_no, s.spid, s.program, s.username, s.machine, s.logon_time,
+       t.sql_fulltext
+FROM {_SESSIONS} s JOIN {_TEXTS} t ON s.sql_address = t.address WHERE s.username = 'ETL_BATCH'
+"""
+
+LOCKED_OBJECTS_SQL = f"""
+WITH l AS (SELECT snapshot_id, inst_id, session_id AS sid, object_id, max(object_name) AS object_name
+           FROM lock_snapshots WHERE lock_kind = 'DML' AND owner = 'POSDATA'
+           GROUP BY snapshot_id, inst_id, session_id, object_id)
+SELECT l.snapshot_id, l.inst_id, l.sid, l.object_id, l.object_name, s.serial_no, s.spid, s.program, s.username,
+       s.machine, s.logon_time, t.sql_fulltext
+FROM l JOIN {_SESSIONS} s ON l.snapshot_id = s.snapshot_id AND l.inst_id = s.inst_id AND l.sid = s.sid
+JOIN {_TEXTS} t ON s.sql_address = t.address WHERE s.username = 'ETL_BATCH'
+"""
+
+OPEN_TRANSACTIONS_SQL = f"""
+SELECT snapshot_id, inst_id, sid, serial_no, username, machine, status, lockwait, txn_used_ublk AS used_ublk,
+       txn_used_urec AS used_urec, txn_start_time AS start_time
+FROM {_SESSIONS} WHERE taddr IS NOT NULL
+"""
+
+TABLE_BLOCKERS_SQL = f"""
+WITH l AS (SELECT snapshot_id, inst_id, session_id AS sid, object_id, max(object_name) AS object_name,
+                  max(owner) AS owner, max(mode_held) AS mode_held
+           FROM lock_snapshots WHERE lock_kind = 'DML' AND object_name = 'POSITIONS'
+           GROUP BY snapshot_id, inst_id, session_id, object_id)
+SELECT l.snapshot_id, l.inst_id, l.sid, l.object_id, l.object_name, l.owner, s.serial_no, s.username, s.status,
+       l.mode_held, CAST(l.sid AS VARCHAR) || ',' || CAST(s.serial_no AS VARCHAR) AS kill_spec
+FROM l JOIN {_SESSIONS} s ON l.snapshot_id = s.snapshot_id AND l.inst_id = s.inst_id AND l.sid = s.sid
+"""
+
+SESSION_CURSOR_DETAIL_SQL = f"""
+SELECT s.snapshot_id, s.inst_id, s.sid,
+       row_number() OVER (PARTITION BY s.snapshot_id ORDER BY c.value DESC, s.inst_id, s.sid) AS rank,
+       c.value AS num_cursor, s.username, s.osuser, s.command, s.status, s.machine, s.program, s.sql_id,
+       s.sql_exec_start, s.sql_exec_id, s.module, s.action, s.blocking_session_status, s.wait_class, s.wait_time,
+       s.seconds_in_wait, s.state
+FROM {_CURSORS} c JOIN {_SESSIONS} s ON c.snapshot_id = s.snapshot_id AND c.inst_id = s.inst_id AND c.sid = s.sid
+WHERE s.username = 'ETL_BATCH' AND s.status = 'ACTIVE'
+"""
+
+ACTIVE_USER_CURSORS_SQL = f"""
+SELECT s.snapshot_id, s.inst_id, s.sid, s.username AS user_name, t.sql_id, t.sql_fulltext AS sql_text
+FROM {_SESSIONS} s JOIN {_TEXTS} t ON s.sql_address = t.address
+WHERE s.status = 'ACTIVE' AND s.username IN ('ETL_BATCH', 'POS_LOADER')
+  AND EXISTS (SELECT 1 FROM {_CURSORS} c WHERE c.snapshot_id = s.snapshot_id AND c.inst_id = s.inst_id
+              AND c.sid = s.sid AND c.value > 0)
+"""
+
+CURSORS_BY_USER_SQL = f"""
+WITH t AS (SELECT s.snapshot_id, s.username, sum(c.value) AS total_num_cursor
+           FROM {_CURSORS} c JOIN {_SESSIONS} s
+             ON c.snapshot_id = s.snapshot_id AND c.inst_id = s.inst_id AND c.sid = s.sid
+           WHERE s.status = 'ACTIVE' AND s.username IS NOT NULL AND s.username NOT IN ('SYS_MONITOR')
+           GROUP BY s.snapshot_id, s.username)
+SELECT snapshot_id, username, total_num_cursor,
+       row_number() OVER (PARTITION BY snapshot_id ORDER BY total_num_cursor DESC, username) AS rank
+FROM t
+"""
+
+HELD_DDL_LOCKS_SQL = """
+SELECT * FROM lock_snapshots WHERE lock_kind = 'DDL' AND owner = 'POSDATA' AND mode_held <> 'Null'
+"""
+
+SESSION_KEYED_LOOKUP_SQL = f"""
+SELECT snapshot_id, inst_id, sid, serial_no, username, status, sql_id, program FROM {_SESSIONS}
+WHERE sid IN (5700, 4059, 3156)
+"""
+
+FIRST_RECENT_SNAPSHOT_SQL = """
+SELECT dbid, min(snap_id) FILTER (WHERE snap_begin_time > TIMESTAMP '2024-04-01 00:00:00' - INTERVAL 24 HOUR)
+       AS first_snap_id
+FROM sql_history GROUP BY dbid
+"""
+
+STATEMENT_HISTORY_SQL = f"""
+WITH f AS ({FIRST_RECENT_SNAPSHOT_SQL}),
+d AS (SELECT DISTINCT h.top_level_sql_id, h.sql_id, h.instance_number, h.session_id, h.sql_plan_hash_value,
+             h.sql_exec_start, h.program, h.module, h.action, h.machine, u.username
+      FROM sql_history h JOIN db_users u ON h.user_id = u.user_id JOIN f ON h.dbid = f.dbid
+      WHERE u.username = 'ETL_BATCH' AND h.snap_id >= f.first_snap_id)
+SELECT row_number() OVER (ORDER BY sql_exec_start NULLS FIRST, top_level_sql_id NULLS FIRST, sql_id NULLS FIRST,
+         instance_number NULLS FIRST, session_id NULLS FIRST, sql_plan_hash_value NULLS FIRST, program NULLS FIRST,
+         module NULLS FIRST, action NULLS FIRST, machine NULLS FIRST, username NULLS FIRST) AS rank, *
+FROM d
+"""
+
+DISTINCT_PLANS_SQL = """
+SELECT dbid, sql_id, sql_plan_hash_value AS plan_hash_value, min(sample_time) AS first_seen
+FROM sql_history WHERE sql_id IS NOT NULL AND sql_plan_hash_value <> 0 GROUP BY ALL
+"""
+
+SLOW_STATEMENT_INVESTIGATION_SQL = f"""
+WITH f AS ({FIRST_RECENT_SNAPSHOT_SQL}),
+m AS (SELECT h.*, f.first_snap_id, (f.first_snap_id IS NOT NULL AND h.snap_id >= f.first_snap_id) AS recent
+      FROM sql_history h LEFT JOIN f ON h.dbid = f.dbid WHERE h.sql_id = '6cckcgdg7qzxk')
+SELECT dbid, max(first_snap_id) AS first_snap_id, count(*) FILTER (WHERE recent) AS samples,
+       count(DISTINCT CASE WHEN recent THEN (instance_number, session_id, sql_exec_id, sql_exec_start) END)
+         AS executions,
+       count(DISTINCT CASE WHEN sql_plan_hash_value <> 0 THEN sql_plan_hash_value END) AS plans
+FROM m GROUP BY dbid
+"""
+
+FAILED_LOGINS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM login_audit)
+SELECT row_number() OVER (ORDER BY "timestamp" DESC, sessionid DESC) AS position, sessionid, os_username, username,
+       userhost, terminal, "timestamp", returncode
+FROM l WHERE "timestamp" >= TIMESTAMP '2024-03-01 00:00:00' AND returncode = 1017
+"""
+
+LAST_LOGIN_BY_ORIGIN_SQL = """
+SELECT os_username, username, userhost, max("timestamp") AS tm FROM login_audit
+WHERE "timestamp" >= TIMESTAMP '2024-03-01 00:00:00' GROUP BY os_username, username, userhost
+"""
+
+ACCOUNT_STATUS_SQL = """
+SELECT username, account_status, lock_date, expiry_date, profile FROM db_users
+WHERE username IN ('ETL_BATCH', 'POS_LOADER', 'RPT_READER')
+"""
+
+ACCOUNT_LOCKOUT_REPORT_SQL = r"""
+WITH a AS (SELECT username, account_status, lock_date FROM db_users
+           WHERE contains(account_status, 'LOCKED') AND lock_date IS NOT NULL),
+l AS (SELECT upper(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS username, "timestamp", userhost, sessionid
+      FROM (SELECT DISTINCT * FROM login_audit) WHERE returncode = 1017),
+h AS (SELECT a.username, count(*) AS failures, max(l."timestamp") AS last_failure_ts,
+             arg_max(l.userhost, (l."timestamp", l.sessionid)) AS last_failure_host
+      FROM a JOIN l ON a.username = l.username
+      WHERE l."timestamp" BETWEEN a.lock_date - INTERVAL 24 HOUR AND a.lock_date GROUP BY a.username)
+SELECT a.username, a.account_status, a.lock_date, coalesce(h.failures, 0) AS failures, h.last_failure_ts,
+       h.last_failure_host
+FROM a LEFT JOIN h ON a.username = h.username
+"""
+
+REFERENCE_SQL = {
+    "statement_text": STATEMENT_TEXT_SQL,
+    "statement_text_search": STATEMENT_TEXT_SEARCH_SQL,
+    "running_queries": RUNNING_QUERIES_SQL,
+    "locked_objects": LOCKED_OBJECTS_SQL,
+    "open_transactions": OPEN_TRANSACTIONS_SQL,
+    "table_blockers": TABLE_BLOCKERS_SQL,
+    "session_cursor_detail": SESSION_CURSOR_DETAIL_SQL,
+    "active_user_cursors": ACTIVE_USER_CURSORS_SQL,
+    "cursors_by_user": CURSORS_BY_USER_SQL,
+    "held_ddl_locks": HELD_DDL_LOCKS_SQL,
+    "session_keyed_lookup": SESSION_KEYED_LOOKUP_SQL,
+    "first_recent_snapshot": FIRST_RECENT_SNAPSHOT_SQL,
+    "statement_history": STATEMENT_HISTORY_SQL,
+    "distinct_plans": DISTINCT_PLANS_SQL,
+    "slow_statement_investigation": SLOW_STATEMENT_INVESTIGATION_SQL,
+    "failed_logins": FAILED_LOGINS_SQL,
+    "last_login_by_origin": LAST_LOGIN_BY_ORIGIN_SQL,
+    "account_status": ACCOUNT_STATUS_SQL,
+    "account_lockout_report": ACCOUNT_LOCKOUT_REPORT_SQL,
+}
