@@ -184,3 +184,119 @@ def feed_time_normalization(spark: SparkSession, data_dir: str, root: str | None
     store = TableStore(spark, root or new_work_dir(spark, "feed_time_normalization"))
     store.overwrite("position_feed_times", normalized_times(lines))
     return store.read("position_feed_times")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the zone-free column jobs.
+_LINES = "(SELECT DISTINCT ON (batch_no, line_no) * FROM position_feed)"
+_MONTHS = "JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC"
+EXEC_LOCAL_SQL = rf"""coalesce(
+  CASE WHEN regexp_full_match(exec_time, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+       THEN try_strptime(exec_time, '%Y-%m-%d %H:%M:%S') END,
+  CASE WHEN regexp_full_match(exec_time, '\d{{2}}/\d{{2}}/\d{{4}} \d{{2}}:\d{{2}}:\d{{2}} (AM|PM)')
+       THEN try_strptime(exec_time, '%m/%d/%Y %I:%M:%S %p') END,
+  CASE WHEN regexp_full_match(exec_time, '\d{{2}}-({_MONTHS})-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+       THEN try_strptime(substr(exec_time, 1, 7) || '20' || substr(exec_time, 8), '%d-%b-%Y %H:%M:%S') END,
+  CASE WHEN regexp_full_match(exec_time, '\d{{8}} \d{{6}}') THEN try_strptime(exec_time, '%Y%m%d %H%M%S') END)"""
+
+POSTING_VERSION_CHANGES_SQL = rf"""
+SELECT batch_no, line_no, nullif(regexp_extract(posting_note, 'Posting Version:(.*?)->', 1), '') AS old_version,
+       nullif(regexp_extract(posting_note, 'Posting Version:.*->(.*?)$', 1), '') AS new_version,
+       regexp_replace(nullif(regexp_extract(posting_note, 'Posting Version:(.*?)->', 1), ''), '^\s+|\s+$', '', 'g')
+         AS old_trimmed
+FROM {_LINES}
+"""
+
+TRADER_LABEL_BRACKETS_SQL = rf"""
+SELECT batch_no, line_no, nullif(regexp_extract_all(trader_label, '\((.*?)\)', 1)[1], '') AS bracket1,
+       nullif(regexp_extract_all(trader_label, '\((.*?)\)', 1)[2], '') AS bracket2
+FROM {_LINES}
+"""
+
+FEED_TEXT_NORMALIZE_SQL = f"""
+SELECT batch_no, line_no, rtrim(lower(portfolioname)) AS portfolio_norm,
+       replace(rtrim(lower(portfolioname)), ' ', '_') AS portfolio_slug,
+       CAST(batch_no AS VARCHAR) || '-' || CAST(line_no AS VARCHAR) AS line_ref
+FROM {_LINES}
+"""
+
+FEED_NULL_DEFAULTS_SQL = f"""
+SELECT batch_no, line_no, coalesce(trader_label, '(unknown)') AS trader,
+       CASE WHEN posting_note IS NOT NULL THEN 'Y' ELSE 'N' END AS has_note,
+       CASE WHEN exec_zone IS NULL THEN 'none' WHEN exec_zone IN ('EST', 'PST', 'MST', 'AST') THEN 'fixed'
+            ELSE 'region' END AS zone_kind
+FROM {_LINES}
+"""
+
+FEED_ATTRIBUTES_TO_ROWS_SQL = f"""
+WITH t AS (SELECT batch_no, line_no, generate_subscripts(string_split(attributes, ','), 1) AS position,
+                  unnest(string_split(attributes, ',')) AS token
+           FROM {_LINES} WHERE attributes IS NOT NULL AND attributes <> '')
+SELECT batch_no, line_no, position,
+       CASE WHEN instr(token, '=') > 0 THEN token[1:instr(token, '=') - 1] ELSE token END AS name,
+       CASE WHEN instr(token, '=') > 0 THEN token[instr(token, '=') + 1:] END AS value
+FROM t
+"""
+
+EXEC_TIME_PARSE_SQL = f"SELECT batch_no, line_no, {EXEC_LOCAL_SQL} AS exec_local FROM {_LINES}"
+
+FEED_STAMP_REFORMAT_SQL = rf"""
+SELECT batch_no, line_no,
+       CASE WHEN regexp_full_match(feed_stamp, '\d{{20}}') AND try_strptime(substr(feed_stamp, 1, 14), '%Y%m%d%H%M%S')
+                 IS NOT NULL
+            THEN substr(feed_stamp, 1, 8) || '-' || substr(feed_stamp, 9, 2) || ':' || substr(feed_stamp, 11, 2) || ':'
+                 || substr(feed_stamp, 13, 2) || '.' || substr(feed_stamp, 15, 3) END AS stamp_text
+FROM {_LINES}
+"""
+
+_BOOKED = rf"""(SELECT batch_no, line_no,
+  CASE WHEN regexp_full_match(booked_at, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}} [+-]\d{{2}}:\d{{2}}')
+       THEN try_strptime(substr(booked_at, 1, 23), '%Y-%m-%d %H:%M:%S.%g') END AS wall,
+  substr(booked_at, 25) AS zone,
+  CASE WHEN substr(booked_at, 25, 1) = '-' THEN -1 ELSE 1 END
+    * (TRY_CAST(substr(booked_at, 26, 2) AS INT) * 60 + TRY_CAST(substr(booked_at, 29, 2) AS INT)) AS mins
+FROM {_LINES})"""
+
+BOOKED_AT_PARSE_SQL = f"""
+SELECT batch_no, line_no, CASE WHEN wall IS NOT NULL THEN {{'utc': wall - to_minutes(mins), 'zone': zone}} END AS booked
+FROM {_BOOKED}
+"""
+
+BOOKED_AT_CAST_SQL = f"""
+SELECT batch_no, line_no, wall AS booked_wall, date_trunc('second', wall) AS booked_date,
+       wall - to_minutes(mins) AS booked_utc
+FROM {_BOOKED}
+"""
+
+EXEC_TIME_FIXED_ZONE_SHIFT_SQL = f"""
+SELECT batch_no, line_no, exec_zone,
+       {EXEC_LOCAL_SQL} + to_hours(-8 - CASE exec_zone WHEN 'AST' THEN -4 WHEN 'EST' THEN -5 WHEN 'MST' THEN -7
+                                                        ELSE -8 END) AS exec_shifted
+FROM {_LINES} WHERE exec_zone IN ('AST', 'EST', 'MST', 'PST')
+"""
+
+EXEC_TIME_TRUNCATE_SQL = f"""
+SELECT batch_no, line_no, date_trunc('day', {EXEC_LOCAL_SQL}) AS exec_day,
+       date_trunc('year', {EXEC_LOCAL_SQL}) AS exec_year
+FROM {_LINES}
+"""
+
+STAMP_LOAD_TIME_SQL = """
+SELECT batch_no, line_no, TIMESTAMP '2024-04-01 00:00:00' AS stamped_utc, TIMESTAMP '2024-04-01 01:00:00' AS stamped_local,
+       'Europe/London' AS stamped_zone
+FROM position_feed
+"""
+
+REFERENCE_SQL = {
+    "posting_version_changes": POSTING_VERSION_CHANGES_SQL,
+    "trader_label_brackets": TRADER_LABEL_BRACKETS_SQL,
+    "feed_text_normalize": FEED_TEXT_NORMALIZE_SQL,
+    "feed_null_defaults": FEED_NULL_DEFAULTS_SQL,
+    "feed_attributes_to_rows": FEED_ATTRIBUTES_TO_ROWS_SQL,
+    "exec_time_parse": EXEC_TIME_PARSE_SQL,
+    "feed_stamp_reformat": FEED_STAMP_REFORMAT_SQL,
+    "booked_at_parse": BOOKED_AT_PARSE_SQL,
+    "booked_at_cast": BOOKED_AT_CAST_SQL,
+    "exec_time_fixed_zone_shift": EXEC_TIME_FIXED_ZONE_SHIFT_SQL,
+    "exec_time_truncate": EXEC_TIME_TRUNCATE_SQL,
+    "stamp_load_time": STAMP_LOAD_TIME_SQL,
+}

@@ -40,3 +40,36 @@ def reject_replay_union(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir).select(*FEED_TARGET_COLUMNS)
     rejects = read_table(spark, data_dir, "reject_log").select(*FEED_TARGET_COLUMNS)
     return feed.unionByName(rejects)
+
+
+# Reference SQL (DuckDB) for the set operations.
+_TEXT_KEY = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
+_FEED_KEYS = ("SELECT " + _TEXT_KEY.format(c="tradeselectpositionuid") + " AS k FROM position_feed "
+              r"WHERE regexp_full_match(tradeselectpositionuid, '\s*[+-]?[0-9]+\s*')")
+_REJECT_KEYS = ("SELECT " + _TEXT_KEY.format(c="tradeselectpositionuid") + " AS k FROM reject_log "
+                r"WHERE regexp_full_match(tradeselectpositionuid, '\s*[+-]?[0-9]+\s*')")
+
+KEY_PRESENCE_TAGGED_SQL = f"""
+SELECT 'TGT' AS side, tradeselectpositionuid FROM positions
+UNION
+SELECT 'SRC' AS side, k FROM ({_FEED_KEYS}) WHERE k IS NOT NULL
+"""
+
+MATCHED_KEYS_UNREJECTED_SQL = f"""
+(SELECT tradeselectpositionuid FROM positions INTERSECT SELECT k FROM ({_FEED_KEYS}))
+EXCEPT SELECT k FROM ({_REJECT_KEYS})
+"""
+
+REJECT_REPLAY_UNION_SQL = """
+SELECT tradeselectpositionuid, revaldate, bookmapid, sourcesystemuid, portfolioname, bondidtypeuid, bondid, numlots,
+       tradeid FROM position_feed
+UNION ALL
+SELECT tradeselectpositionuid, revaldate, bookmapid, sourcesystemuid, portfolioname, bondidtypeuid, bondid, numlots,
+       tradeid FROM reject_log
+"""
+
+REFERENCE_SQL = {
+    "key_presence_tagged": KEY_PRESENCE_TAGGED_SQL,
+    "matched_keys_unrejected": MATCHED_KEYS_UNREJECTED_SQL,
+    "reject_replay_union": REJECT_REPLAY_UNION_SQL,
+}

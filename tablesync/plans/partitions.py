@@ -81,3 +81,36 @@ def reject_partition_retention(spark: SparkSession, data_dir: str, keep: int = 2
     drop_old_partitions(spark, catalog, keep, RUN_LOG_TABLE, log)
     log.close_run()
     return spark.table(catalog["reject_log"])
+
+
+# Reference SQL (DuckDB) for partition routing, listing and retention (width 10,000 from 1).
+_HI = "CASE WHEN {c} < 1 THEN 1 ELSE {c} - (({c} - 1) % 10000) + 10000 END"
+
+REJECT_PARTITION_ROUTING_SQL = f"SELECT *, {_HI.format(c='err_tag')} AS hi FROM reject_log"
+
+REJECT_PARTITION_INFO_SQL = f"""
+SELECT 'reject_log' AS table_name, hi, count(*) AS row_count FROM ({REJECT_PARTITION_ROUTING_SQL})
+WHERE hi > 1 GROUP BY hi
+"""
+
+PARTITION_DROP_LIST_SQL = f"""
+WITH p AS (SELECT DISTINCT 'reject_log' AS table_name, {_HI.format(c='err_tag')} AS hi FROM reject_log
+           UNION SELECT DISTINCT 'load_actions', {_HI.format(c='run_id')} FROM load_actions),
+r AS (SELECT *, rank() OVER (PARTITION BY table_name ORDER BY hi DESC) AS rnk FROM p WHERE hi > 1)
+SELECT row_number() OVER (ORDER BY CASE WHEN table_name = 'load_actions' THEN 2 ELSE 1 END, table_name, hi)
+       AS position, table_name, hi, rnk
+FROM r WHERE rnk > 2
+"""
+
+REJECT_PARTITION_RETENTION_SQL = f"""
+WITH r AS ({REJECT_PARTITION_ROUTING_SQL}),
+k AS (SELECT hi, rank() OVER (ORDER BY hi DESC) AS rnk FROM (SELECT DISTINCT hi FROM r WHERE hi > 1))
+SELECT * FROM r WHERE hi = 1 OR hi IN (SELECT hi FROM k WHERE rnk <= 2)
+"""
+
+REFERENCE_SQL = {
+    "reject_partition_routing": REJECT_PARTITION_ROUTING_SQL,
+    "reject_partition_info": REJECT_PARTITION_INFO_SQL,
+    "partition_drop_list": PARTITION_DROP_LIST_SQL,
+    "reject_partition_retention": REJECT_PARTITION_RETENTION_SQL,
+}

@@ -133,3 +133,87 @@ def failed_run_actions(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("run_id", "seq", F.lit("error").alias("kind"), "action", "comment", "start_ts"))
     opened = unfinished(a).select("run_id", "seq", F.lit("open").alias("kind"), "action", "comment", "start_ts")
     return errors.unionByName(opened)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the run-log reports.
+_ACTIONS = "(SELECT DISTINCT * FROM load_actions)"
+_UNFINISHED = f"""(SELECT b.* FROM {_ACTIONS} b WHERE b.end_ts IS NULL AND NOT EXISTS (
+  SELECT 1 FROM {_ACTIONS} e WHERE e.end_ts IS NOT NULL AND e.run_id = b.run_id AND e.action = b.action
+  AND e.start_ts = b.start_ts))"""
+_DEPTH = f"""(SELECT *, end_ts IS NOT NULL AS is_end,
+  sum(CASE WHEN end_ts IS NULL THEN 1 ELSE -1 END) OVER (PARTITION BY run_id ORDER BY seq)
+  + CASE WHEN end_ts IS NOT NULL THEN 1 ELSE 0 END AS depth FROM {_ACTIONS})"""
+_REJECTS = """(SELECT r.run_id, count(j.err_tag) AS rejects FROM load_runs r
+  LEFT JOIN reject_log j ON j.err_tag = r.run_id AND j.entry_ts >= r.start_ts GROUP BY r.run_id)"""
+
+ACTION_TIMING_SQL = f"""
+SELECT run_id, action, count(*) AS calls, sum(date_diff('microsecond', start_ts, end_ts)) AS total_us
+FROM {_ACTIONS} WHERE end_ts IS NOT NULL GROUP BY run_id, action
+"""
+
+UNFINISHED_ACTIONS_SQL = f"SELECT run_id, seq, action, start_ts, comment FROM {_UNFINISHED}"
+
+ACTION_DEPTH_SQL = f"SELECT run_id, seq, action, is_end, depth FROM {_DEPTH}"
+
+RUNS_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY start_ts DESC, run_id DESC) AS position, run_id, name, operation, result,
+       start_ts, end_ts
+FROM load_runs
+"""
+
+REJECT_COUNTS_SQL = f"SELECT * FROM {_REJECTS}"
+
+RUN_SUMMARY_SQL = f"""
+SELECT r.run_id, r.result, date_diff('microsecond', r.start_ts, r.end_ts) AS duration_us,
+  (SELECT count(*) FROM {_ACTIONS} a WHERE a.run_id = r.run_id AND a.end_ts IS NULL) AS begin_rows,
+  (SELECT count(*) FROM {_ACTIONS} a WHERE a.run_id = r.run_id AND a.end_ts IS NOT NULL) AS end_rows,
+  (SELECT count(*) FROM {_UNFINISHED} u WHERE u.run_id = r.run_id) AS unfinished,
+  coalesce((SELECT max(depth) FROM {_DEPTH} d WHERE d.run_id = r.run_id), 0) AS max_depth,
+  j.rejects
+FROM load_runs r JOIN {_REJECTS} j ON j.run_id = r.run_id
+"""
+
+RUN_KEY_COLUMNS_SQL = """
+SELECT run_id, generate_subscripts(string_split(key_list, ','), 1) AS position,
+       unnest(string_split(key_list, ',')) AS token
+FROM load_runs WHERE key_list IS NOT NULL AND key_list <> ''
+"""
+
+_NAME_PARTS = """
+SELECT run_id, role, CASE WHEN dot > 0 THEN u[1:dot - 1] END AS schema_name,
+       CASE WHEN instr(rest, '@') > 0 THEN rest[1:instr(rest, '@') - 1] ELSE rest END AS table_name,
+       CASE WHEN instr(rest, '@') > 0 THEN rest[instr(rest, '@'):] END AS link
+FROM (SELECT run_id, role, u, dot, CASE WHEN dot > 0 THEN u[dot + 1:] ELSE u END AS rest
+      FROM (SELECT run_id, role, upper(name) AS u, instr(upper(name), '.') AS dot FROM ({names})))
+"""
+
+RUN_SOURCE_NAMES_SQL = _NAME_PARTS.format(names="""
+SELECT run_id, 'source' AS role, source_name AS name FROM load_runs UNION ALL
+SELECT run_id, 'target' AS role, target_name AS name FROM load_runs""")
+
+RUN_ACTIONS_CONCAT_SQL = f"""
+SELECT run_id, string_agg(action, ',' ORDER BY seq) AS actions, count(action) AS n_actions
+FROM {_ACTIONS} WHERE end_ts IS NULL GROUP BY run_id
+"""
+
+FAILED_RUN_ACTIONS_SQL = f"""
+WITH r AS (SELECT run_id FROM load_runs WHERE result IS NULL OR starts_with(result, 'Failed'))
+SELECT run_id, seq, 'error' AS kind, action, comment, start_ts FROM {_ACTIONS}
+WHERE run_id IN (SELECT run_id FROM r) AND end_ts IS NOT NULL AND starts_with(comment, 'ERR-')
+UNION ALL
+SELECT run_id, seq, 'open' AS kind, action, comment, start_ts FROM {_UNFINISHED}
+WHERE run_id IN (SELECT run_id FROM r)
+"""
+
+REFERENCE_SQL = {
+    "action_timing": ACTION_TIMING_SQL,
+    "unfinished_actions": UNFINISHED_ACTIONS_SQL,
+    "action_depth": ACTION_DEPTH_SQL,
+    "runs_newest_first": RUNS_NEWEST_FIRST_SQL,
+    "reject_counts": REJECT_COUNTS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "run_key_columns": RUN_KEY_COLUMNS_SQL,
+    "run_source_names": RUN_SOURCE_NAMES_SQL,
+    "run_actions_concat": RUN_ACTIONS_CONCAT_SQL,
+    "failed_run_actions": FAILED_RUN_ACTIONS_SQL,
+}
