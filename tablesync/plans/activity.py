@@ -172,51 +172,49 @@ def session_keyed_lookup(spark: SparkSession, data_dir: str, sids: tuple = (5700
 def blocking_chain_roots(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
     """For each waiting session, the session at the head of its blocking chain, and the hops to it.
 
-    Pointer jumping: every waiting session holds a pointer to a session further along its chain
-    and the number of waits to it; each round replaces the pointer by the pointer's own pointer,
-    doubling the distance. A chain of length L resolves in about log2(L) rounds of one equi-join.
-    A pointer that reaches a session waiting on nobody, or a blocker with no row in the snapshot,
-    has found the root. Rows whose pointer is still moving after the distance exceeds the
-    snapshot's session count are in, or lead into, a cycle: their root and hops are NULL.
-    Each round is checkpointed to cut the lineage.
+    Pointer jumping: every waiting session holds a pointer to a session further along its chain,
+    the waits to it, and whether the pointer is final (it reaches a session that waits on nobody,
+    or a blocker with no row in the snapshot). Each round replaces a pointer that is not final by
+    the pointed-to session's own pointer, adding its waits, so the distance doubles and a chain of
+    length L resolves in about log2(L) rounds of one equi-join. Pointers still moving once their
+    waits exceed the snapshot's session count are in, or lead into, a cycle: their root and hops
+    are NULL. Each round is checkpointed to cut the lineage.
     """
     from tablesync.session import checkpoint_root
     checkpoint_root(spark)
-    s = sessions(spark, data_dir).select(*SNAP, "sid", "blocking_instance", "blocking_session")
     node = ["snapshot_id", "inst_id", "sid"]
-    nxt = s.select(*node, F.col("blocking_instance").alias("n_inst"), F.col("blocking_session").alias("n_sid"))
-    waiting = nxt.where(F.col("n_sid").isNotNull())
+    s = sessions(spark, data_dir).select(*node, "blocking_instance", "blocking_session")
+    waiting = (s.where(F.col("blocking_session").isNotNull())
+               .select(*node, F.coalesce(F.col("blocking_instance"), F.col("inst_id")).alias("p_inst"),
+                       F.col("blocking_session").alias("p_sid")))
     sizes = s.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_size"))
-    # State: each waiting row's pointer (p_inst, p_sid) and the hops to it.
-    state = waiting.select(*node, F.coalesce(F.col("n_inst"), F.col("inst_id")).alias("p_inst"),
-                           F.col("n_sid").alias("p_sid"), F.lit(1).cast("bigint").alias("hops"))
-    edges = nxt.select("snapshot_id", F.col("inst_id").alias("p_inst"), F.col("sid").alias("p_sid"),
-                       F.coalesce(F.col("n_inst"), F.col("inst_id")).alias("q_inst"), F.col("n_sid").alias("q_sid"))
-    done = None
-    rounds = 0
-    while True:
-        rounds += 1
-        # A pointer is final when its target waits on nobody or has no row.
-        step = state.join(edges, ["snapshot_id", "p_inst", "p_sid"], "left")
-        final = step.where(F.col("q_sid").isNull()).select(*node, "p_inst", "p_sid", "hops")
-        moving = step.where(F.col("q_sid").isNotNull()).select(*node, "p_inst", "p_sid", "hops")
-        final = final.checkpoint(eager=True)
-        done = final if done is None else done.unionByName(final)
-        # Jump: follow the target's own pointer, adding the hops it covers.
-        jumped = (moving.alias("m").join(state.alias("t"),
-                                         (F.col("m.snapshot_id") == F.col("t.snapshot_id"))
-                                         & (F.col("m.p_inst") == F.col("t.inst_id"))
-                                         & (F.col("m.p_sid") == F.col("t.sid")), "inner")
-                  .select(F.col("m.snapshot_id").alias("snapshot_id"), F.col("m.inst_id").alias("inst_id"),
-                          F.col("m.sid").alias("sid"), F.col("t.p_inst").alias("p_inst"),
-                          F.col("t.p_sid").alias("p_sid"), (F.col("m.hops") + F.col("t.hops")).alias("hops")))
-        jumped = jumped.join(sizes, "snapshot_id").where(F.col("hops") <= F.col("_size") + 1).drop("_size")
-        state = jumped.checkpoint(eager=True)
-        if rounds >= max_rounds or state.limit(1).count() == 0:
+    waiters = waiting.select("snapshot_id", F.col("inst_id").alias("p_inst"), F.col("sid").alias("p_sid"),
+                             F.lit(False).alias("final"))
+    cur = (waiting.join(waiters, ["snapshot_id", "p_inst", "p_sid"], "left")
+           .select(*node, "p_inst", "p_sid", F.lit(1).cast("bigint").alias("hops"),
+                   F.coalesce(F.col("final"), F.lit(True)).alias("final"))
+           .join(sizes, "snapshot_id")
+           .checkpoint(eager=True))
+    for _ in range(max_rounds):
+        moving = F.col("c.final") == F.lit(False)
+        live = moving & (F.col("c.hops") <= F.col("c._size"))
+        if cur.where((F.col("final") == F.lit(False)) & (F.col("hops") <= F.col("_size"))).limit(1).count() == 0:
             break
-    roots = done.select(*node, F.col("p_inst").alias("root_inst_id"), F.col("p_sid").alias("root_sid"), "hops")
-    return (waiting.select(*node).join(roots, node, "left")
-            .select(*node, "root_inst_id", "root_sid", F.col("hops").cast("bigint").alias("hops")))
+        t = cur.select(F.col("snapshot_id").alias("t_snap"), F.col("inst_id").alias("t_inst"),
+                       F.col("sid").alias("t_sid"), F.col("p_inst").alias("t_p_inst"), F.col("p_sid").alias("t_p_sid"),
+                       F.col("hops").alias("t_hops"), F.col("final").alias("t_final"))
+        j = cur.alias("c").join(t, (F.col("c.snapshot_id") == F.col("t_snap")) & (F.col("c.p_inst") == F.col("t_inst"))
+                                & (F.col("c.p_sid") == F.col("t_sid")), "left")
+        cur = j.select(*[F.col(f"c.{c}") for c in node],
+                       F.when(live, F.col("t_p_inst")).otherwise(F.col("c.p_inst")).alias("p_inst"),
+                       F.when(live, F.col("t_p_sid")).otherwise(F.col("c.p_sid")).alias("p_sid"),
+                       F.when(live, F.col("c.hops") + F.col("t_hops")).otherwise(F.col("c.hops")).alias("hops"),
+                       F.when(live, F.col("t_final")).otherwise(F.col("c.final")).alias("final"),
+                       F.col("c._size").alias("_size")).checkpoint(eager=True)
+    ok = F.col("final")
+    return cur.select(*node, F.when(ok, F.col("p_inst")).alias("root_inst_id"),
+                      F.when(ok, F.col("p_sid")).alias("root_sid"),
+                      F.when(ok, F.col("hops")).cast("bigint").alias("hops"))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
