@@ -33,6 +33,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +110,12 @@ class Loader:
     def __init__(self, store: TableStore, run_log: RunLog | None = None):
         self.store = store
         self.run_log = run_log
+        self._cached: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop cached intermediate rows once the classified source is staged."""
+        while self._cached:
+            self._cached.pop().unpersist()
 
     # ------------------------------------------------------------------ helpers
     def insert_rows(self, df: DataFrame, spec: TargetSpec, insert_values: dict, prefix: str = "") -> DataFrame:
@@ -141,17 +148,39 @@ class Loader:
         cols.append(ntz_literal(entry_ts).alias("entry_ts"))
         return staged.where(F.col("_action") == "reject").select(*cols)
 
-    def _counts(self, staged: DataFrame) -> dict:
-        row = staged.groupBy().agg(
-            F.count_if(F.col("_action") == "insert").alias("inserted"),
-            F.count_if(F.col("_action") == "update").alias("updated"),
-            F.count_if(F.col("_action") == "reject").alias("rejected"),
-            *[F.count_if((F.col("_action") == "reject") & (F.col("_err") == c)).alias(f"err_{c}")
-              for c in CHECK_ORDER],
-            *[F.min(F.when((F.col("_action") == "reject") & (F.col("_err") == c), F.col("_err_col")))
-              .alias(f"col_{c}") for c in CHECK_ORDER],
-        ).collect()[0]
-        return row.asDict()
+    def _counts(self, staged: DataFrame, dup_keys: list[str] | None = None) -> dict:
+        """Row counts by action and first failure, in one job over the staged rows.
+
+        With ``dup_keys`` the same job also finds whether two source rows share a key that meets a
+        target row: rows are first summed per key (partial aggregation), then over all keys.
+        """
+        reject = F.col("_action") == "reject"
+        sums = {"inserted": F.col("_action") == "insert", "updated": F.col("_action") == "update",
+                "rejected": reject, **{f"err_{c}": reject & (F.col("_err") == c) for c in CHECK_ORDER}}
+        mins = {f"col_{c}": F.when(reject & (F.col("_err") == c), F.col("_err_col")) for c in CHECK_ORDER}
+        per_row = [F.count_if(e).alias(n) for n, e in sums.items()] + [F.min(e).alias(n) for n, e in mins.items()]
+        if not dup_keys:
+            return staged.groupBy().agg(*per_row).collect()[0].asDict()
+        per_key = staged.groupBy(*dup_keys).agg(*per_row, F.count(F.lit(1)).alias("_n"),
+                                               F.max((F.col("_op") == "U").cast("int")).alias("_hit"))
+        row = per_key.groupBy().agg(*[F.sum(n).cast("bigint").alias(n) for n in sums],
+                                    *[F.min(n).alias(n) for n in mins],
+                                    F.max(F.when((F.col("_n") > 1) & (F.col("_hit") == 1), 1).otherwise(0))
+                                    .alias("_dup")).collect()[0].asDict()
+        return {k: (v or 0) if k in sums else v for k, v in row.items()}
+
+    @staticmethod
+    def _slim(classified: DataFrame, shared: list[str]) -> DataFrame:
+        """Drop per-column cast flags and keep the delivered text only on rejected rows."""
+        keep = []
+        for c in classified.columns:
+            if c.startswith("_bad_"):
+                continue
+            if c.startswith("_raw_"):
+                keep.append(F.when(F.col("_action") == "reject", F.col(c)).alias(c))
+            else:
+                keep.append(F.col(c))
+        return classified.select(*keep)
 
     def _write_rejects(self, reject_table: str | None, rejects: DataFrame) -> None:
         if reject_table:
@@ -193,7 +222,8 @@ class Loader:
         return report
 
     def prepare(self, source: DataFrame, spec: TargetSpec, mode: str, order_by: list[str] | None = None,
-                where: str | Column | None = None, hint: str | None = None) -> tuple[DataFrame, list[str]]:
+                where: str | Column | None = None, hint: str | None = None,
+                number_copies: bool = True) -> tuple[DataFrame, list[str]]:
         """Filter, align and type the source; add ``_err`` / ``_err_col`` for row-level checks.
 
         Rows get a copy number among identical ``order_by`` values so that repeated lines keep a
@@ -207,7 +237,9 @@ class Loader:
             q = q.where(where)
         if hint:
             q = q.hint(hint)
-        if order_by:
+        if not number_copies:
+            q = q.withColumn("_copy", F.lit(1))
+        elif order_by:
             q = q.withColumn("_copy", F.row_number().over(Window.partitionBy(*order_by).orderBy(*order_by)))
         else:
             q = q.withColumn("_copy", F.monotonically_increasing_id())
@@ -228,6 +260,11 @@ class Loader:
         aligned, shared = self.prepare(source, spec, "INSERT", order_by, where, hint)
         if not set(pk) <= set(shared):
             raise NoKeyError(f"source lacks primary key column(s) {pk}")
+        # The typed rows feed both the first-row-per-key aggregate and the join back to it; keep
+        # them (memory, spilling to disk) so the source is read and typed once. A lost block is
+        # recomputed from the source, which gives the same rows.
+        aligned = aligned.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(aligned)
         classified = self._unique_check(aligned, target, pk, list(order_by or []) + ["_copy"], F.lit(True))
         classified = (classified.withColumn("_op", F.lit("I"))
                       .withColumn("_action", F.when(F.col("_err").isNull(), "insert").otherwise("reject")))
@@ -245,7 +282,8 @@ class Loader:
         if mode in ("INSERT", "REPLACE"):
             classified, shared = self.classify_insert(t if mode == "INSERT" else None, source, spec, order_by,
                                                       where, hint)
-            staged = self.store.stage(f"{target}_{mode.lower()}", classified)
+            staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(classified, shared))
+            self.release()
             counts = self._counts(staged)
             if reject_table is None and counts["rejected"]:
                 self._raise_first(counts)
@@ -257,7 +295,9 @@ class Loader:
                 location = self.store.overwrite(target, new_rows)
             return LoadReport(mode, target, inserted=counts["inserted"], rejected=counts["rejected"],
                               location=location, staged=staged)
-        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint)
+        # Copy numbers only order inserts under a unique key that differs from the merge key.
+        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint,
+                                       number_copies=bool(keys) and list(keys) != pk)
         order = list(order_by) + ["_copy"]
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
                            entry_ts, insert_values, source_unique)
@@ -303,8 +343,6 @@ class Loader:
         tk = prefixed(tkeys, "_t_").withColumn("_matched", F.lit(True))
         rows = aligned.join(tk, key_condition(aligned, tk, pairs, null_safe), "left").drop(*[p[1] for p in pairs])
         matched = F.coalesce(F.col("_matched"), F.lit(False))
-        if not source_unique:
-            self._check_source_unique(aligned, t, keys, null_safe)
         passing = F.col("_err").isNull()
         if mode == "UPDATE":
             action = F.when(~matched, "ignore").when(passing, "update").otherwise("reject")
@@ -317,8 +355,10 @@ class Loader:
         if mode != "UPDATE" and set(pk) <= set(shared) and keys != pk:
             rows = self._unique_check(rows, t, pk, order, F.col("_action") == "insert")
             rows = rows.withColumn("_action", F.when(F.col("_err").isNotNull(), "reject").otherwise(F.col("_action")))
-        staged = self.store.stage(f"{target}_{mode.lower()}", rows.drop("_matched"))
-        counts = self._counts(staged)
+        staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched"), shared))
+        counts = self._counts(staged, None if source_unique else keys)
+        if counts.get("_dup"):
+            raise DuplicateSourceRowError("two source rows meet one target row")
         if reject_table is None and counts["rejected"]:
             self._raise_first(counts)
 
@@ -355,14 +395,6 @@ class Loader:
             report.deleted = deleted or 0
         return report
 
-    def _check_source_unique(self, aligned: DataFrame, t: DataFrame, keys: list[str], null_safe: bool) -> None:
-        """Raise when two source rows share a key that meets a target row."""
-        dup = aligned.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-        d = prefixed(dup, "_d_")
-        hit = t.join(d, key_condition(t, d, [(k, "_d_" + k) for k in keys], null_safe), "left_semi").limit(1)
-        if hit.count():
-            raise DuplicateSourceRowError("two source rows meet one target row")
-
     # ------------------------------------------------------------------ deletes
     def delete_data(self, target: str, source: DataFrame, spec: TargetSpec, *, keys: list[str] | None = None,
                     where: str | Column | None = None, not_in: bool = False, source_name: str = "source",
