@@ -26,14 +26,27 @@ DEFAULT_SINCE = "2024-03-01 00:00:00"
 BAD_PASSWORD = 1017
 
 
-def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session snapshot rows, one per (snapshot, instance, sid)."""
-    return read_table(spark, data_dir, "session_snapshots").dropDuplicates(["snapshot_id", "inst_id", "sid"])
+SESSION_KEY = ["snapshot_id", "inst_id", "sid"]
+
+
+def sessions(spark: SparkSession, data_dir: str, columns: list[str] | None = None, where=None) -> DataFrame:
+    """Session snapshot rows, one per (snapshot, instance, sid), with the named columns.
+
+    A session exported twice is an identical copy, so filtering and projecting before a
+    ``distinct`` keeps one row per session while the scan reads only the needed columns and the
+    de-duplication is a hash aggregate with partial aggregation.
+    """
+    df = read_table(spark, data_dir, "session_snapshots")
+    if where is not None:
+        df = df.where(where)
+    if columns is not None:
+        df = df.select(*SESSION_KEY, *[c for c in columns if c not in SESSION_KEY])
+    return df.distinct()
 
 
 def pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement text pieces, one per (sql_id, piece)."""
-    return read_table(spark, data_dir, "sql_texts").dropDuplicates(["sql_id", "piece"])
+    """Statement text pieces, one per (sql_id, piece) (repeated pieces are identical copies)."""
+    return read_table(spark, data_dir, "sql_texts").select("sql_id", "piece", "sql_text", "address").distinct()
 
 
 def texts_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +58,7 @@ def texts_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_values(spark: SparkSession, data_dir: str, name: str = OPEN_CURSORS) -> DataFrame:
     """One statistic per session and snapshot: ``(snapshot_id, inst_id, sid, value)``."""
     stats = read_table(spark, data_dir, "session_stats").where(F.col("name") == name)
-    return stats.dropDuplicates(["snapshot_id", "inst_id", "sid", "statistic_no"]).select(*SNAP, "sid", "value")
+    return stats.select(*SNAP, "sid", "statistic_no", "value").distinct().select(*SNAP, "sid", "value")
 
 
 def statement_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +78,7 @@ def statement_text_search(spark: SparkSession, data_dir: str, needle: str = "pos
 
 def running_queries(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH") -> DataFrame:
     """A user's sessions per snapshot with OS process and the text of the running statement."""
-    s = sessions(spark, data_dir).where(F.col("username") == user)
+    s = sessions(spark, data_dir, ["serial_no", "spid", "program", "username", "machine", "logon_time", "sql_address"], F.col("username") == user)
     t = texts_by_address(spark, data_dir).select(F.col("address").alias("sql_address"), "sql_fulltext")
     return s.join(t, "sql_address").select(*SNAP, "sid", "serial_no", "spid", "program", "username", "machine",
                                            "logon_time", "sql_fulltext")
@@ -83,7 +96,7 @@ def locked_objects(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH",
         locks = locks.where(F.col("object_name") == object_name)
     locks = (locks.groupBy(*SNAP, F.col("session_id").alias("sid"), "object_id")
              .agg(F.max("object_name").alias("object_name")))
-    s = sessions(spark, data_dir).where(F.col("username") == user)
+    s = sessions(spark, data_dir, ["serial_no", "spid", "program", "username", "machine", "logon_time", "sql_address"], F.col("username") == user)
     t = texts_by_address(spark, data_dir).select(F.col("address").alias("sql_address"), "sql_fulltext")
     return (locks.join(s, [*SNAP, "sid"]).join(t, "sql_address")
             .select(*SNAP, "sid", "object_id", "object_name", "serial_no", "spid", "program", "username", "machine",
@@ -92,7 +105,8 @@ def locked_objects(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH",
 
 def open_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions holding uncommitted work, with undo use and transaction start time."""
-    return (sessions(spark, data_dir).where(F.col("taddr").isNotNull())
+    cols = ["serial_no", "username", "machine", "status", "lockwait", "txn_used_ublk", "txn_used_urec", "txn_start_time"]
+    return (sessions(spark, data_dir, cols, F.col("taddr").isNotNull())
             .select(*SNAP, "sid", "serial_no", "username", "machine", "status", "lockwait",
                     F.col("txn_used_ublk").alias("used_ublk"), F.col("txn_used_urec").alias("used_urec"),
                     F.col("txn_start_time").alias("start_time")))
@@ -109,7 +123,7 @@ def table_blockers(spark: SparkSession, data_dir: str, table: str | None = "POSI
     locks = (locks.groupBy(*SNAP, F.col("session_id").alias("sid"), "object_id")
              .agg(F.max("object_name").alias("object_name"), F.max("owner").alias("owner"),
                   F.max("mode_held").alias("mode_held")))
-    s = sessions(spark, data_dir).select(*SNAP, "sid", "serial_no", "username", "status")
+    s = sessions(spark, data_dir, ["serial_no", "username", "status"])
     return (locks.join(s, [*SNAP, "sid"])
             .select(*SNAP, "sid", "object_id", "object_name", "owner", "serial_no", "username", "status", "mode_held",
                     F.concat_ws(",", F.col("sid").cast("string"), F.col("serial_no").cast("string")).alias("kill_spec")))
@@ -117,7 +131,9 @@ def table_blockers(spark: SparkSession, data_dir: str, table: str | None = "POSI
 
 def session_cursor_detail(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH") -> DataFrame:
     """Open-cursor count and wait state of a user's active sessions, ranked per snapshot."""
-    s = sessions(spark, data_dir).where((F.col("username") == user) & (F.col("status") == "ACTIVE"))
+    cols = ["username", "osuser", "command", "status", "machine", "program", "sql_id", "sql_exec_start", "sql_exec_id",
+            "module", "action", "blocking_session_status", "wait_class", "wait_time", "seconds_in_wait", "state"]
+    s = sessions(spark, data_dir, cols, (F.col("username") == user) & (F.col("status") == "ACTIVE"))
     joined = stat_values(spark, data_dir).withColumnRenamed("value", "num_cursor").join(s, [*SNAP, "sid"])
     detail = joined.select(*SNAP, "sid", "num_cursor", "username", "osuser", "command", "status", "machine", "program",
                            "sql_id", "sql_exec_start", "sql_exec_id", "module", "action", "blocking_session_status",
@@ -130,7 +146,8 @@ def session_cursor_detail(spark: SparkSession, data_dir: str, user: str = "ETL_B
 
 def active_user_cursors(spark: SparkSession, data_dir: str, users: tuple = ("ETL_BATCH", "POS_LOADER")) -> DataFrame:
     """Statement text of active sessions of listed users that hold at least one open cursor."""
-    s = sessions(spark, data_dir).where((F.col("status") == "ACTIVE") & F.col("username").isin(*users))
+    s = sessions(spark, data_dir, ["username", "sql_address"],
+                 (F.col("status") == "ACTIVE") & F.col("username").isin(*users))
     with_cursor = stat_values(spark, data_dir).where(F.col("value") > 0).select(*SNAP, "sid")
     s = s.join(with_cursor, [*SNAP, "sid"], "left_semi")
     t = texts_by_address(spark, data_dir).select(F.col("address").alias("sql_address"),
@@ -142,8 +159,8 @@ def active_user_cursors(spark: SparkSession, data_dir: str, users: tuple = ("ETL
 
 def cursors_by_user(spark: SparkSession, data_dir: str, excluded: tuple = ("SYS_MONITOR",)) -> DataFrame:
     """Total open cursors per user over active sessions in each snapshot, ranked per snapshot."""
-    s = sessions(spark, data_dir).where((F.col("status") == "ACTIVE") & F.col("username").isNotNull()
-                                        & ~F.col("username").isin(*excluded)).select(*SNAP, "sid", "username")
+    s = sessions(spark, data_dir, ["username"], (F.col("status") == "ACTIVE") & F.col("username").isNotNull()
+                 & ~F.col("username").isin(*excluded))
     totals = (stat_values(spark, data_dir).join(s, [*SNAP, "sid"])
               .groupBy("snapshot_id", "username").agg(F.sum("value").cast("bigint").alias("total_num_cursor")))
     return with_group_position(totals, ["snapshot_id"],
@@ -165,7 +182,7 @@ def session_keyed_lookup(spark: SparkSession, data_dir: str, sids: tuple = (5700
     cond = F.col("sid").isin(*sids)
     if sql_id is not None:
         cond = cond | (F.col("sql_id") == sql_id)
-    return (sessions(spark, data_dir).where(cond)
+    return (sessions(spark, data_dir, ["serial_no", "username", "status", "sql_id", "program"], cond)
             .select(*SNAP, "sid", "serial_no", "username", "status", "sql_id", "program"))
 
 
@@ -183,7 +200,7 @@ def blocking_chain_roots(spark: SparkSession, data_dir: str, max_rounds: int = 6
     from tablesync.session import checkpoint_root
     checkpoint_root(spark)
     node = ["snapshot_id", "inst_id", "sid"]
-    s = sessions(spark, data_dir).select(*node, "blocking_instance", "blocking_session")
+    s = sessions(spark, data_dir, ["blocking_instance", "blocking_session"])
     waiting = (s.where(F.col("blocking_session").isNotNull())
                .select(*node, F.coalesce(F.col("blocking_instance"), F.col("inst_id")).alias("p_inst"),
                        F.col("blocking_session").alias("p_sid")))
@@ -279,8 +296,8 @@ def slow_statement_investigation(spark: SparkSession, data_dir: str, sql_id: str
 
 
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Login audit rows, one per session id."""
-    return read_table(spark, data_dir, "login_audit").dropDuplicates(["sessionid"])
+    """Login audit rows, one per session id (a row exported twice is an identical copy)."""
+    return read_table(spark, data_dir, "login_audit").distinct()
 
 
 def failed_logins(spark: SparkSession, data_dir: str, since: str = DEFAULT_SINCE, user: str | None = None) -> DataFrame:

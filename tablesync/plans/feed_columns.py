@@ -33,8 +33,12 @@ LINE = ["batch_no", "line_no"]
 
 
 def feed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per distinct ``(batch_no, line_no)`` with the named columns."""
-    return read_feed(spark, data_dir).select(*LINE, *columns).dropDuplicates(LINE)
+    """One row per distinct ``(batch_no, line_no)`` with the named columns.
+
+    Lines delivered twice are identical copies, so a ``distinct`` over the projected columns keeps
+    one row per line; it runs as a hash aggregate with partial aggregation in each task.
+    """
+    return read_feed(spark, data_dir).select(*LINE, *columns).distinct()
 
 
 def exec_local() -> F.Column:

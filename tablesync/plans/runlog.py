@@ -20,8 +20,8 @@ PAIR = ["run_id", "action", "start_ts"]
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-log action rows, one per (run_id, seq)."""
-    return read_table(spark, data_dir, "load_actions").dropDuplicates(["run_id", "seq"])
+    """Run-log action rows, one per (run_id, seq) (a row written twice is an identical copy)."""
+    return read_table(spark, data_dir, "load_actions").distinct()
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_blocking_chain_roots_matches_brute_force(spark, workdir, monkeypatch):
     rows += [(2, 1, 300 + i, 1, 301 + i) for i in range(40)] + [(2, 1, 340, None, None)]
     df = spark.createDataFrame(rows, "snapshot_id bigint, inst_id bigint, sid bigint, blocking_instance bigint, "
                                      "blocking_session bigint")
-    monkeypatch.setattr(activity, "sessions", lambda s, d: df)
+    monkeypatch.setattr(activity, "sessions", lambda s, d, *args, **kwargs: df)
     got = {(r.snapshot_id, r.inst_id, r.sid): (r.root_inst_id, r.root_sid, r.hops)
            for r in activity.blocking_chain_roots(spark, "unused").collect()}
     assert got == brute_roots(rows)
