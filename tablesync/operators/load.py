@@ -432,15 +432,12 @@ class Loader:
             raise NoKeyError(f"source lacks key column(s) {missing}")
         skeys = q.select(*[to_target_type(F.col(by_lower[k.lower()]), q.schema[by_lower[k.lower()]].dataType,
                                           spec.field(k).dataType, spec.text_formats.get(k)).alias(k) for k in keys])
-        tag = uuid.uuid4().hex[:8]
-        before = Observation(f"delete_before_{target}_{tag}")
-        after = Observation(f"delete_after_{target}_{tag}")
-        t_obs = t.observe(before, F.count(F.lit(1)).alias("n"))
         if not_in:
-            survivors = not_in_survivors(t_obs, skeys, keys, target_keys_nullable=target_keys_nullable,
+            survivors = not_in_survivors(t, skeys, keys, target_keys_nullable=target_keys_nullable,
                                          source_keys_nullable=source_keys_nullable)
         else:
-            survivors = delete_matching(t_obs, skeys, keys)
-        survivors = survivors.observe(after, F.count(F.lit(1)).alias("n"))
+            survivors = delete_matching(t, skeys, keys)
         location = self.store.overwrite(target, survivors)
-        return LoadReport("DELETE", target, deleted=before.get["n"] - after.get["n"], location=location)
+        # Both counts read immutable snapshots (row counts come from the Parquet footers' row groups).
+        deleted = t.count() - self.store.read(target).count()
+        return LoadReport("DELETE", target, deleted=deleted, location=location)
