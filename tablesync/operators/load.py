@@ -33,8 +33,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablesync.operators.audit import RunLog, utc_now
@@ -110,12 +109,6 @@ class Loader:
     def __init__(self, store: TableStore, run_log: RunLog | None = None):
         self.store = store
         self.run_log = run_log
-        self._cached: list[DataFrame] = []
-
-    def release(self) -> None:
-        """Drop cached intermediate rows once the classified source is staged."""
-        while self._cached:
-            self._cached.pop().unpersist()
 
     # ------------------------------------------------------------------ helpers
     def insert_rows(self, df: DataFrame, spec: TargetSpec, insert_values: dict, prefix: str = "") -> DataFrame:
@@ -226,9 +219,11 @@ class Loader:
                 number_copies: bool = True) -> tuple[DataFrame, list[str]]:
         """Filter, align and type the source; add ``_err`` / ``_err_col`` for row-level checks.
 
-        Rows get a copy number among identical ``order_by`` values so that repeated lines keep a
-        fixed order; the window is partitioned by the full ``order_by`` identity, so each group is
-        one line's copies and no partition grows with a hot key.
+        With ``number_copies`` each row gets a distinct ``_copy`` id that breaks ties between
+        copies of one line (rows equal in ``order_by``), so the unique check can take exactly one
+        of them. The id is a row position computed inside each task, with no shuffle, so a line
+        repeated in a third of the source costs no more than any other; callers stage the rows
+        before using the id twice, which fixes it once even if a task is rerun.
         """
         pk = list(spec.keys)
         order_by = list(order_by or [])
@@ -237,12 +232,7 @@ class Loader:
             q = q.where(where)
         if hint:
             q = q.hint(hint)
-        if not number_copies:
-            q = q.withColumn("_copy", F.lit(1))
-        elif order_by:
-            q = q.withColumn("_copy", F.row_number().over(Window.partitionBy(*order_by).orderBy(*order_by)))
-        else:
-            q = q.withColumn("_copy", F.monotonically_increasing_id())
+        q = q.withColumn("_copy", F.monotonically_increasing_id() if number_copies else F.lit(1).cast("bigint"))
         aligned, shared = align_columns(q, spec, keep=order_by + ["_copy"])
         inserts = mode in ("INSERT", "REPLACE", "MERGE", "EQUALIZE")
         required = tuple(c for c in (*(pk if inserts else ()), *spec.required) if c in shared)
@@ -251,7 +241,7 @@ class Loader:
 
     def classify_insert(self, target: DataFrame | None, source: DataFrame, spec: TargetSpec,
                         order_by: list[str] | None = None, where: str | Column | None = None,
-                        hint: str | None = None) -> tuple[DataFrame, list[str]]:
+                        hint: str | None = None, name: str = "insert") -> tuple[DataFrame, list[str]]:
         """Source rows of an insert with ``_action`` ``insert`` or ``reject`` and the first failure.
 
         ``target`` is the table as it stands (None when it starts empty, as in a replace).
@@ -260,11 +250,9 @@ class Loader:
         aligned, shared = self.prepare(source, spec, "INSERT", order_by, where, hint)
         if not set(pk) <= set(shared):
             raise NoKeyError(f"source lacks primary key column(s) {pk}")
-        # The typed rows feed both the first-row-per-key aggregate and the join back to it; keep
-        # them (memory, spilling to disk) so the source is read and typed once. A lost block is
-        # recomputed from the source, which gives the same rows.
-        aligned = aligned.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(aligned)
+        # The typed rows feed both the first-row-per-key aggregate and the join back to it. Staging
+        # them reads and types the source once and fixes the copy ids, so both sides agree.
+        aligned = self.store.stage(f"{name}_typed", aligned)
         classified = self._unique_check(aligned, target, pk, list(order_by or []) + ["_copy"], F.lit(True))
         classified = (classified.withColumn("_op", F.lit("I"))
                       .withColumn("_action", F.when(F.col("_err").isNull(), "insert").otherwise("reject")))
@@ -281,9 +269,8 @@ class Loader:
         entry_ts = load_ts if load_ts is not None else utc_now()
         if mode in ("INSERT", "REPLACE"):
             classified, shared = self.classify_insert(t if mode == "INSERT" else None, source, spec, order_by,
-                                                      where, hint)
+                                                      where, hint, name=f"{target}_{mode.lower()}")
             staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(classified, shared))
-            self.release()
             counts = self._counts(staged)
             if reject_table is None and counts["rejected"]:
                 self._raise_first(counts)
@@ -295,9 +282,11 @@ class Loader:
                 location = self.store.overwrite(target, new_rows)
             return LoadReport(mode, target, inserted=counts["inserted"], rejected=counts["rejected"],
                               location=location, staged=staged)
-        # Copy numbers only order inserts under a unique key that differs from the merge key.
-        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint,
-                                       number_copies=bool(keys) and list(keys) != pk)
+        # Copy ids only order inserts under a unique key that differs from the merge key.
+        number_copies = mode != "UPDATE" and list(keys) != pk
+        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint, number_copies=number_copies)
+        if number_copies and set(pk) <= set(shared):
+            aligned = self.store.stage(f"{target}_{mode.lower()}_typed", aligned)
         order = list(order_by) + ["_copy"]
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
                            entry_ts, insert_values, source_unique)

@@ -178,3 +178,19 @@ def test_null_safe_merge_key_matches_null(spark, workdir):
     rep = Loader(store).add_data("UPDATE", "t", src, spec, keys=["grp", "code"], reject_table="err_t")
     got = {r.id: r.val for r in store.read("t").collect()}
     assert got == {1: "new", 2: "old"} and rep.updated == 1
+
+
+def test_hot_repeated_line_inserts_once(spark, workdir):
+    # One line repeated 300 times over 8 partitions, plus a NULL key, a bad number and a normal row.
+    store = TableStore(spark, workdir)
+    store.overwrite("t", spark.createDataFrame(TARGET, SCHEMA))
+    spec = TargetSpec(schema=SCHEMA, keys=("k",), defaults={"note": "d"})
+    lines = [("9", "hot", 1, 1)] * 300 + [(None, "n", 2, 1), ("x1", "bad", 3, 1), ("5", "ok", 4, 1)]
+    src = spark.createDataFrame(lines, "k string, v string, batch int, line int").repartition(8)
+    rep = Loader(store).add_data("INSERT", "t", src, spec, order_by=["batch", "line"], reject_table="err_t", run_id=3)
+    assert (rep.inserted, rep.rejected) == (2, 301)
+    assert [r for r in rows(store) if r[0] in (5, 9)] == [(5, "ok", "d"), (9, "hot", "d")]
+    codes = {}
+    for r in store.read("err_t").collect():
+        codes[r.err_code] = codes.get(r.err_code, 0) + 1
+    assert codes == {"unique": 299, "required": 1, "cast": 1}

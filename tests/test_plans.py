@@ -25,7 +25,6 @@ def test_insert_classification_plan(spark, sf001, workdir):
     classified, _ = loader.classify_insert(read_positions(spark, sf001), read_feed(spark, sf001), POSITIONS_SPEC,
                                            FEED_ORDER)
     assert_clean(classified)
-    loader.release()
 
 
 @pytest.mark.parametrize("fn", [feed.feed_latest_per_key, feed.feed_batch_quality, feed_columns.exec_time_format,
