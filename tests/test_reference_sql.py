@@ -1,4 +1,7 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables (sf0.01)."""
+"""Each query with reference SQL gives the same rows as DuckDB over the same tables.
+
+Run over sf0.01 and over the small odd copy of the tables (NULLs, repeated rows, repeated keys).
+"""
 
 import datetime as dt
 import decimal
@@ -39,20 +42,33 @@ def canon(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(data_root):
+def duck_views(data_root):
     import duckdb
-    con = duckdb.connect()
-    base = f"{data_root}/sf0.01"
-    for f in os.listdir(base):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base}/{f}')")
-    return con
+    cons = {}
+
+    def views(folder):
+        if folder not in cons:
+            base = f"{data_root}/{folder}"
+            if not os.path.isdir(base):
+                pytest.skip(f"no {folder} tables under {data_root}")
+            con = duckdb.connect()
+            for f in os.listdir(base):
+                if f.endswith(".parquet"):
+                    con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{base}/{f}')")
+            cons[folder] = con
+        return cons[folder]
+    return views
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("mod,name,sql", reference_cases())
-def test_matches_reference(spark, data_root, duck, mod, name, sql):
-    got = getattr(mod, name)(spark, f"{data_root}/sf0.01")
+def test_matches_reference(spark, data_root, duck_views, folder, mod, name, sql):
+    duck = duck_views(folder)
+    got = getattr(mod, name)(spark, f"{data_root}/{folder}")
     expected = duck.execute(sql).fetchall()
     rows = got.collect()
     assert len(rows) == len(expected)
