@@ -101,6 +101,18 @@ def positions_insert(spark: SparkSession, data_dir: str, run_id: int | None = No
     return job.positions()
 
 
+def positions_append(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                     load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Insert the whole feed with the ``APPEND`` operation, the bulk-write spelling of an insert.
+
+    The rows, checks and rejects are those of an insert; the run is logged as an append. Both
+    publish by adding files to the current snapshot, so no stored row is rewritten.
+    """
+    job = PositionsJob(spark, data_dir, "positions_append", run_id, load_ts)
+    job.load("APPEND", read_feed(spark, data_dir))
+    return job.positions()
+
+
 def feed_reject_capture(spark: SparkSession, data_dir: str, run_id: int | None = None,
                         load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """The reject rows an insert of the whole feed appends: error code, offered text, run tag."""

@@ -194,3 +194,11 @@ def test_hot_repeated_line_inserts_once(spark, workdir):
     for r in store.read("err_t").collect():
         codes[r.err_code] = codes.get(r.err_code, 0) + 1
     assert codes == {"unique": 299, "required": 1, "cast": 1}
+
+
+def test_positions_append_matches_insert(spark, sf001):
+    from tablesync.plans import positions
+    appended = positions.positions_append(spark, sf001)
+    inserted = positions.positions_insert(spark, sf001)
+    assert appended.count() == inserted.count()
+    assert appended.exceptAll(inserted).count() == 0
