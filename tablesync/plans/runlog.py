@@ -135,6 +135,37 @@ def failed_run_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.unionByName(opened)
 
 
+# The column a reject message names: the identifier after its last "column", "into", "on" or
+# "for" (database messages such as "cannot insert NULL into REVALDATE" and this library's
+# "<check> check failed on column <name>"); a composite key keeps its commas.
+REJECT_COLUMN_PATTERN = r".*\s(column|into|on|for)\s+([A-Za-z_][A-Za-z0-9_$#,]*)"
+
+
+def reject_column(message):
+    """The upper-cased column named in a reject message, NULL when it names none."""
+    return F.upper(F.nullif(F.regexp_extract(message, REJECT_COLUMN_PATTERN, 2), F.lit("")))
+
+
+def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per tag, failed check and column, with the run's name and operation.
+
+    Shows which checks and columns turn rows away in each load, and since when. Every reject row
+    counts, whatever its entry time; a tag that is no run in the log (a session id, or 0) keeps
+    NULL run fields. Rows are counted per (tag, check, column) first, a partial aggregate that
+    collapses a tag holding a large share of the rows before the shuffle; the run names are then
+    joined on the tag.
+    """
+    rejects = read_table(spark, data_dir, "reject_log")
+    per_cause = (rejects.groupBy("err_tag", "err_code", reject_column(F.col("err_message")).alias("err_column"))
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("rejects"),
+                      F.min("entry_ts").alias("first_entry_ts"), F.max("entry_ts").alias("last_entry_ts")))
+    named = runs(spark, data_dir).select(F.col("run_id").alias("err_tag"), F.col("name").alias("run_name"),
+                                         "operation")
+    return (per_cause.join(named, "err_tag", "left")
+            .select("err_tag", "run_name", "operation", "err_code", "err_column", "rejects",
+                    "first_entry_ts", "last_entry_ts"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the run-log reports.
 _ACTIONS = "(SELECT DISTINCT * FROM load_actions)"
 _UNFINISHED = f"""(SELECT b.* FROM {_ACTIONS} b WHERE b.end_ts IS NULL AND NOT EXISTS (
@@ -205,6 +236,17 @@ SELECT run_id, seq, 'open' AS kind, action, comment, start_ts FROM {_UNFINISHED}
 WHERE run_id IN (SELECT run_id FROM r)
 """
 
+REJECT_CAUSES_SQL = r"""
+SELECT c.err_tag, r.name AS run_name, r.operation, c.err_code, c.err_column, c.rejects, c.first_entry_ts,
+       c.last_entry_ts
+FROM (SELECT err_tag, err_code,
+             upper(nullif(regexp_extract(err_message, '.*\s(column|into|on|for)\s+([A-Za-z_][A-Za-z0-9_$#,]*)', 2), ''))
+               AS err_column,
+             count(*) AS rejects, min(entry_ts) AS first_entry_ts, max(entry_ts) AS last_entry_ts
+      FROM reject_log GROUP BY ALL) c
+LEFT JOIN load_runs r ON r.run_id = c.err_tag
+"""
+
 REFERENCE_SQL = {
     "action_timing": ACTION_TIMING_SQL,
     "unfinished_actions": UNFINISHED_ACTIONS_SQL,
@@ -216,4 +258,5 @@ REFERENCE_SQL = {
     "run_source_names": RUN_SOURCE_NAMES_SQL,
     "run_actions_concat": RUN_ACTIONS_CONCAT_SQL,
     "failed_run_actions": FAILED_RUN_ACTIONS_SQL,
+    "reject_causes": REJECT_CAUSES_SQL,
 }

@@ -91,3 +91,44 @@ def test_failure_closes_every_open_action(spark, workdir):
     actions = store.read("load_actions")
     assert unfinished(actions).count() == 0
     assert store.read("load_runs").collect()[0].result.startswith("Failed")
+
+
+def test_reject_column_from_messages(spark):
+    from tablesync.plans.runlog import reject_column
+    cases = [
+        ("cannot insert NULL into REVALDATE", "REVALDATE"),
+        ("value too large for column BONDID (actual: 35, maximum: 30)", "BONDID"),
+        ("unique key violated on TRADESELECTPOSITIONUID", "TRADESELECTPOSITIONUID"),
+        ("parent key not found for BOOKMAPID", "BOOKMAPID"),
+        ("unique check failed on column tradeid,sourcesystemuid", "TRADEID,SOURCESYSTEMUID"),
+        ("load aborted", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(m,) for m, _ in cases], "m string")
+    got = [r[0] for r in df.select(reject_column(F.col("m"))).collect()]
+    assert got == [c for _, c in cases]
+
+
+def test_reject_causes_counts_every_row_once(spark, workdir):
+    from tablesync.plans.runlog import reject_causes
+    # Made-up reject rows and runs: a hot run tag, a session tag that is no run, and a NULL message.
+    ts = dt.datetime(2024, 1, 2, 3, 4, 5)
+    rows = [("required", "cannot insert NULL into REVALDATE", 7, ts)] * 40 + [
+        ("length", "value too large for column BONDID (actual: 35, maximum: 30)", 7, ts + dt.timedelta(hours=1)),
+        ("cast", "invalid number in column NUMLOTS", 900001, ts),
+        ("cast", None, 0, ts),
+    ]
+    folder = f"{workdir}/tables"
+    spark.createDataFrame(rows, "err_code string, err_message string, err_tag bigint, entry_ts timestamp_ntz") \
+        .repartition(4).write.parquet(f"{folder}/reject_log.parquet")
+    spark.createDataFrame([(7, "POS_LOAD_MERGE", "MERGE"), (8, "POS_LOAD_INSERT", "INSERT")],
+                          "run_id bigint, name string, operation string").write.parquet(f"{folder}/load_runs.parquet")
+    got = {(r.err_tag, r.err_code, r.err_column): (r.run_name, r.operation, r.rejects)
+           for r in reject_causes(spark, folder).collect()}
+    assert got == {
+        (7, "required", "REVALDATE"): ("POS_LOAD_MERGE", "MERGE", 40),
+        (7, "length", "BONDID"): ("POS_LOAD_MERGE", "MERGE", 1),
+        (900001, "cast", "NUMLOTS"): (None, None, 1),
+        (0, "cast", None): (None, None, 1),
+    }
