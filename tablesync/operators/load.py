@@ -11,7 +11,8 @@ Modes (all declared with DataFrame joins, planned by Catalyst):
   inserted row (by ``order_by``), is a ``unique`` reject.
 * ``REPLACE``: validate and stage first, then publish only the new rows as the whole table.
 * ``UPDATE``: overwrite the shared non-key columns of matched rows; unmatched source rows are ignored.
-* ``MERGE``: update matched rows and insert new keys.
+* ``MERGE``: update matched rows and insert new keys; of several rows with one new key the first
+  (by ``order_by``) is inserted and the rest are ``unique`` rejects.
 * ``EQUALIZE``: delete target rows whose key is absent from the (filtered) source, then merge. The
   filter limits only the source, so a filtered equalize deletes every target row outside it, and
   rejected source rows still protect their target rows, which keep their old values.
@@ -198,7 +199,8 @@ class Loader:
         ``where`` filters the source (a SQL predicate or Column, the same in every mode); ``hint``
         is a Spark join hint for the source; ``order_by`` fixes the order in which source rows are
         offered (for ``unique`` checks); ``reject_table`` receives rejects, and without it the load
-        is strict. ``source_unique`` skips the check that no two source rows share a key.
+        is strict. ``source_unique`` declares that no two source rows share a key; it skips the
+        check that two source rows meet one target row and the first-copy check on new keys.
         """
         mode = parse_mode(operation)
         if mode == "APPEND":
@@ -282,8 +284,9 @@ class Loader:
                 location = self.store.overwrite(target, new_rows)
             return LoadReport(mode, target, inserted=counts["inserted"], rejected=counts["rejected"],
                               location=location, staged=staged)
-        # Copy ids only order inserts under a unique key that differs from the merge key.
-        number_copies = mode != "UPDATE" and list(keys) != pk
+        # Copy ids order the inserts of new keys, so the first copy of a key is kept; a source
+        # declared unique on the key it is matched by needs none.
+        number_copies = mode != "UPDATE" and (list(keys) != pk or not source_unique)
         aligned, shared = self.prepare(source, spec, mode, order_by, where, hint, number_copies=number_copies)
         if number_copies and set(pk) <= set(shared):
             aligned = self.store.stage(f"{target}_{mode.lower()}_typed", aligned)
@@ -341,8 +344,10 @@ class Loader:
             action = F.when(passing, F.when(matched, "update").otherwise("insert")).otherwise("reject")
         rows = (rows.withColumn("_op", F.when(matched, "U").otherwise("I"))
                 .withColumn("_action", action))
-        if mode != "UPDATE" and set(pk) <= set(shared) and keys != pk:
-            rows = self._unique_check(rows, t, pk, order, F.col("_action") == "insert")
+        if mode != "UPDATE" and set(pk) <= set(shared) and (keys != pk or not source_unique):
+            # New rows meet no target row when matched by the primary key, so only earlier
+            # inserted copies can clash with them.
+            rows = self._unique_check(rows, t if keys != pk else None, pk, order, F.col("_action") == "insert")
             rows = rows.withColumn("_action", F.when(F.col("_err").isNotNull(), "reject").otherwise(F.col("_action")))
         staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched"), shared))
         counts = self._counts(staged, None if source_unique else keys)
@@ -354,9 +359,21 @@ class Loader:
         base = t
         if mode == "EQUALIZE" and null_safe:
             base = not_in_survivors(t, staged.select(*keys), keys)
-        # Equalize keeps every target row that any source row (even a rejected one) meets.
-        s_rows = staged if mode == "EQUALIZE" else staged.where(F.col("_action") == "update")
-        s = prefixed(s_rows.select(*keys, *set_cols, "_action"), "_s_")
+        if mode == "EQUALIZE":
+            # Equalize keeps every target row that any source row (even a rejected one) meets. One
+            # row per source key carries that and the key's update values (at most one update row
+            # per key, by the duplicate check), so a key repeated in a third of the source is
+            # collapsed by partial aggregation before the join instead of landing in one task.
+            is_upd = F.col("_action") == "update"
+            agg = [F.max(is_upd.cast("int")).alias("_upd")]
+            if set_cols:
+                agg.append(F.first(F.when(is_upd, F.struct(*set_cols)), ignorenulls=True).alias("_u"))
+            per_key = staged.groupBy(*keys).agg(*agg)
+            s_rows = per_key.select(*keys, *[F.col("_u")[c].alias(c) for c in set_cols],
+                                    F.when(F.col("_upd") == 1, "update").otherwise("keep").alias("_action"))
+        else:
+            s_rows = staged.where(F.col("_action") == "update").select(*keys, *set_cols, "_action")
+        s = prefixed(s_rows, "_s_")
         j = base.join(s, key_condition(base, s, [(k, "_s_" + k) for k in keys], null_safe), "left")
         present = F.col("_s__action").isNotNull()
         upd = F.coalesce(F.col("_s__action") == "update", F.lit(False))

@@ -155,7 +155,7 @@ def positions_merge(spark: SparkSession, data_dir: str, run_id: int | None = Non
                     load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Upsert the latest feed line per key: update matched rows, insert new keys."""
     job = PositionsJob(spark, data_dir, "positions_merge", run_id, load_ts)
-    job.load("MERGE", keyed_source(spark, data_dir))
+    job.load("MERGE", keyed_source(spark, data_dir), source_unique=True)
     return job.positions()
 
 
@@ -163,7 +163,7 @@ def load_audit_log(spark: SparkSession, data_dir: str, run_id: int | None = None
                    load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """The begin and end rows a merge run appends to the run log for its load action."""
     job = PositionsJob(spark, data_dir, "load_audit_log", run_id, load_ts)
-    job.load("MERGE", keyed_source(spark, data_dir))
+    job.load("MERGE", keyed_source(spark, data_dir), source_unique=True)
     actions = job.store.read("load_actions")
     return (actions.where(F.col("action") == "Adding data: position_feed -> positions")
             .select("run_id", "seq", "action", "comment", "start_ts", "end_ts"))

@@ -202,3 +202,25 @@ def test_positions_append_matches_insert(spark, sf001):
     inserted = positions.positions_insert(spark, sf001)
     assert appended.count() == inserted.count()
     assert appended.exceptAll(inserted).count() == 0
+
+
+def test_equalize_with_hot_unmatched_key(spark, workdir):
+    # A key absent from the target repeated 300 times over 8 partitions, a matched key, a bad row.
+    store = TableStore(spark, workdir)
+    store.overwrite("t", spark.createDataFrame(TARGET, SCHEMA))
+    lines = [("9", "hot", 1, i) for i in range(300)] + [("2", "new", 2, 1), ("x", "bad", 3, 1), ("3", "c", 4, 1)]
+    src = spark.createDataFrame(lines, "k string, v string, batch int, line int").repartition(8)
+    rep = Loader(store).add_data("EQUALIZE", "t", src, SPEC, order_by=["batch", "line"], reject_table="err_t")
+    assert rows(store) == [(2, "new", "y"), (3, "c", "z"), (9, "hot", "d")]
+    assert (rep.inserted, rep.updated, rep.deleted, rep.rejected) == (1, 2, 1, 300)
+
+
+def test_merge_keeps_first_copy_of_new_key(spark, workdir):
+    store = TableStore(spark, workdir)
+    store.overwrite("t", spark.createDataFrame(TARGET, SCHEMA))
+    lines = [("4", "second", 2, 1), ("4", "first", 1, 5), ("2", "upd", 1, 1)]
+    src = spark.createDataFrame(lines, "k string, v string, batch int, line int").repartition(3)
+    rep = Loader(store).add_data("MERGE", "t", src, SPEC, order_by=["batch", "line"], reject_table="err_t")
+    assert rows(store) == [(1, "a", "x"), (2, "upd", "y"), (3, "c", "z"), (4, "first", "d")]
+    assert (rep.inserted, rep.updated, rep.rejected) == (1, 1, 1)
+    assert [(r.err_code, r.v) for r in store.read("err_t").collect()] == [("unique", "second")]
