@@ -65,3 +65,42 @@ def test_insert_loaded_plus_rejected_is_source(spark, workdir, target, source):
     rep = loader.add_data("INSERT", "t", src, spec, reject_table="err")
     assert rep.inserted + rep.rejected == len(source)
     assert len(rows(store)) == len(target) + rep.inserted
+
+
+def merge_model(target, source):
+    """Brute-force MERGE: matched keys take the source value; the first copy of a new key is inserted."""
+    table = {(a, b): v for a, b, v in target}
+    original = set(table)
+    inserted = updated = rejected = 0
+    for a, b, v, _ in sorted(source, key=lambda r: r[3]):
+        if (a, b) in original:
+            table[(a, b)] = v
+            updated += 1
+        elif (a, b) in table:
+            rejected += 1
+        else:
+            table[(a, b)] = v
+            inserted += 1
+    return sorted((a, b, v) for (a, b), v in table.items()), (inserted, updated, rejected)
+
+
+@SETTINGS
+@given(target=table, lines=st.lists(st.tuples(keys, st.sampled_from(["x", "y", None])), max_size=10),
+       order=st.randoms())
+def test_merge_with_repeated_new_keys_matches_model(spark, workdir, target, lines, order):
+    present = {(a, b) for a, b, _ in target}
+    seen, source = set(), []
+    for (a, b), v in lines:
+        if (a, b) in present and (a, b) in seen:
+            continue
+        seen.add((a, b))
+        source.append((a, b, v))
+    positions = list(range(len(source)))
+    order.shuffle(positions)
+    source = [(a, b, v, o) for (a, b, v), o in zip(source, positions)]
+    store, loader = fresh(spark, workdir, target)
+    src = spark.createDataFrame(source, "a bigint, b bigint, v string, o int").repartition(3)
+    rep = loader.add_data("MERGE", "t", src, SPEC, order_by=["o"], reject_table="err")
+    expected_rows, counts = merge_model(target, source)
+    assert rows(store) == expected_rows
+    assert (rep.inserted, rep.updated, rep.rejected) == counts
