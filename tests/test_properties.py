@@ -104,3 +104,28 @@ def test_merge_with_repeated_new_keys_matches_model(spark, workdir, target, line
     expected_rows, counts = merge_model(target, source)
     assert rows(store) == expected_rows
     assert (rep.inserted, rep.updated, rep.rejected) == counts
+
+
+@SETTINGS
+@given(target=table, lines=st.lists(st.tuples(keys, st.sampled_from(["x", "y", None])), max_size=10),
+       order=st.randoms())
+def test_equalize_with_repeated_new_keys_matches_model(spark, workdir, target, lines, order):
+    present = {(a, b) for a, b, _ in target}
+    seen, source = set(), []
+    for (a, b), v in lines:
+        if (a, b) in present and (a, b) in seen:
+            continue
+        seen.add((a, b))
+        source.append((a, b, v))
+    positions = list(range(len(source)))
+    order.shuffle(positions)
+    source = [(a, b, v, o) for (a, b, v), o in zip(source, positions)]
+    keys_in_source = {(a, b) for a, b, _, _ in source}
+    kept = [r for r in target if (r[0], r[1]) in keys_in_source]
+    store, loader = fresh(spark, workdir, target)
+    src = spark.createDataFrame(source, "a bigint, b bigint, v string, o int").repartition(3)
+    rep = loader.add_data("EQUALIZE", "t", src, SPEC, order_by=["o"], reject_table="err")
+    expected_rows, counts = merge_model(kept, source)
+    assert rows(store) == expected_rows
+    assert (rep.inserted, rep.updated, rep.rejected) == counts
+    assert rep.deleted == len(target) - len(kept)
