@@ -142,26 +142,40 @@ class Loader:
         cols.append(ntz_literal(entry_ts).alias("entry_ts"))
         return staged.where(F.col("_action") == "reject").select(*cols)
 
-    def _counts(self, staged: DataFrame, dup_keys: list[str] | None = None) -> dict:
-        """Row counts by action and first failure, in one job over the staged rows.
-
-        With ``dup_keys`` the same job also finds whether two source rows share a key that meets a
-        target row: rows are first summed per key (partial aggregation), then over all keys.
-        """
+    @staticmethod
+    def _row_counts() -> tuple[dict, list[Column]]:
+        """Per-row count expressions: rows by action and by first failure, and each failure's column."""
         reject = F.col("_action") == "reject"
         sums = {"inserted": F.col("_action") == "insert", "updated": F.col("_action") == "update",
                 "rejected": reject, **{f"err_{c}": reject & (F.col("_err") == c) for c in CHECK_ORDER}}
         mins = {f"col_{c}": F.when(reject & (F.col("_err") == c), F.col("_err_col")) for c in CHECK_ORDER}
         per_row = [F.count_if(e).alias(n) for n, e in sums.items()] + [F.min(e).alias(n) for n, e in mins.items()]
+        return sums, per_row
+
+    def _stage_counted(self, name: str, rows: DataFrame, dup_keys: list[str] | None = None) -> tuple[DataFrame, dict]:
+        """Stage the classified rows and count them by action and first failure.
+
+        Without ``dup_keys`` the counts are taken while the rows are written (an ``Observation``),
+        so no second pass reads them. With ``dup_keys`` one job over the staged rows also finds
+        whether two source rows share a key that meets a target row: rows are first summed per
+        key (partial aggregation), then over all keys.
+        """
+        sums, per_row = self._row_counts()
         if not dup_keys:
-            return staged.groupBy().agg(*per_row).collect()[0].asDict()
+            obs = Observation(f"counts_{name}_{uuid.uuid4().hex[:8]}")
+            staged = self.store.stage(name, rows.observe(obs, *per_row))
+            got = obs.get
+            return staged, {n: (got.get(n) or 0) if n in sums else got.get(n) for n in [*sums, *[
+                f"col_{c}" for c in CHECK_ORDER]]}
+        staged = self.store.stage(name, rows)
         per_key = staged.groupBy(*dup_keys).agg(*per_row, F.count(F.lit(1)).alias("_n"),
                                                F.max((F.col("_op") == "U").cast("int")).alias("_hit"))
+        mins = [f"col_{c}" for c in CHECK_ORDER]
         row = per_key.groupBy().agg(*[F.sum(n).cast("bigint").alias(n) for n in sums],
                                     *[F.min(n).alias(n) for n in mins],
                                     F.max(F.when((F.col("_n") > 1) & (F.col("_hit") == 1), 1).otherwise(0))
                                     .alias("_dup")).collect()[0].asDict()
-        return {k: (v or 0) if k in sums else v for k, v in row.items()}
+        return staged, {k: (v or 0) if k in sums else v for k, v in row.items()}
 
     @staticmethod
     def _slim(classified: DataFrame, shared: list[str]) -> DataFrame:
@@ -272,8 +286,7 @@ class Loader:
         if mode in ("INSERT", "REPLACE"):
             classified, shared = self.classify_insert(t if mode == "INSERT" else None, source, spec, order_by,
                                                       where, hint, name=f"{target}_{mode.lower()}")
-            staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(classified, shared))
-            counts = self._counts(staged)
+            staged, counts = self._stage_counted(f"{target}_{mode.lower()}", self._slim(classified, shared))
             if reject_table is None and counts["rejected"]:
                 self._raise_first(counts)
             self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
@@ -349,8 +362,8 @@ class Loader:
             # inserted copies can clash with them.
             rows = self._unique_check(rows, t if keys != pk else None, pk, order, F.col("_action") == "insert")
             rows = rows.withColumn("_action", F.when(F.col("_err").isNotNull(), "reject").otherwise(F.col("_action")))
-        staged = self.store.stage(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched"), shared))
-        counts = self._counts(staged, None if source_unique else keys)
+        staged, counts = self._stage_counted(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched"), shared),
+                                             None if source_unique else keys)
         if counts.get("_dup"):
             raise DuplicateSourceRowError("two source rows meet one target row")
         if reject_table is None and counts["rejected"]:
