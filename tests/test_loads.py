@@ -224,3 +224,12 @@ def test_merge_keeps_first_copy_of_new_key(spark, workdir):
     assert rows(store) == [(1, "a", "x"), (2, "upd", "y"), (3, "c", "z"), (4, "first", "d")]
     assert (rep.inserted, rep.updated, rep.rejected) == (1, 1, 1)
     assert [(r.err_code, r.v) for r in store.read("err_t").collect()] == [("unique", "second")]
+
+
+@pytest.mark.parametrize("mode,after", [("INSERT", 3), ("MERGE", 3), ("EQUALIZE", 0), ("REPLACE", 0)])
+def test_empty_source_counts_zero(spark, workdir, mode, after):
+    store, loader, src = setup(spark, workdir)
+    rep = loader.add_data(mode, "t", src.where("false"), SPEC, reject_table="err_t")
+    assert rep.as_dict() == {"inserted": 0, "updated": 0, "deleted": 3 if mode == "EQUALIZE" else 0,
+                             "rejected": 0, "added": 0}
+    assert len(rows(store)) == after
