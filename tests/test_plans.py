@@ -30,7 +30,7 @@ def test_insert_classification_plan(spark, sf001, workdir):
 @pytest.mark.parametrize("fn", [feed.feed_latest_per_key, feed.feed_batch_quality, feed_columns.exec_time_format,
                                 feed_columns.exec_zone_abbreviation, activity.running_queries,
                                 activity.locked_objects, activity.statement_history, activity.account_lockout_report,
-                                runlog.run_summary, key_sets.matched_keys_unrejected])
+                                runlog.run_summary, runlog.reject_causes, key_sets.matched_keys_unrejected])
 def test_report_plans(spark, sf001, fn):
     assert_clean(fn(spark, sf001))
 
