@@ -391,7 +391,9 @@ class Loader:
         present = F.col("_s__action").isNotNull()
         upd = F.coalesce(F.col("_s__action") == "update", F.lit(False))
         obs = Observation(f"load_{target}_{uuid.uuid4().hex[:8]}")
-        j = j.observe(obs, F.count_if(~present).alias("unmatched"), F.count_if(upd).alias("updated"))
+        # The source side has one row per key, so every kept target row appears once in the join.
+        j = j.observe(obs, F.count_if(~present).alias("unmatched"), F.count_if(upd).alias("updated"),
+                      F.count(F.lit(1)).alias("kept"))
         if mode == "EQUALIZE" and not null_safe:
             j = j.where(present)
         new_cols = [F.when(upd, F.col("_s_" + f.name)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
@@ -404,15 +406,12 @@ class Loader:
         metrics = obs.get
         deleted = 0
         if mode == "EQUALIZE":
-            deleted = metrics["unmatched"] if not null_safe else None
-        report = LoadReport(mode, target, inserted=counts["inserted"], updated=metrics["updated"],
-                            rejected=counts["rejected"], location=location, staged=staged)
-        if mode == "EQUALIZE" and null_safe:
-            before = t.count()
-            report.deleted = before - base.count()
-        else:
-            report.deleted = deleted or 0
-        return report
+            # Without NULL-safe keys the unmatched rows are the deleted ones; with them the NOT IN
+            # survivors were joined, and the snapshot's row count (from Parquet footers) less the
+            # survivors is what was deleted.
+            deleted = metrics["unmatched"] if not null_safe else t.count() - metrics["kept"]
+        return LoadReport(mode, target, inserted=counts["inserted"], updated=metrics["updated"], deleted=deleted,
+                          rejected=counts["rejected"], location=location, staged=staged)
 
     # ------------------------------------------------------------------ deletes
     def delete_data(self, target: str, source: DataFrame, spec: TargetSpec, *, keys: list[str] | None = None,

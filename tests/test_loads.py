@@ -233,3 +233,12 @@ def test_empty_source_counts_zero(spark, workdir, mode, after):
     assert rep.as_dict() == {"inserted": 0, "updated": 0, "deleted": 3 if mode == "EQUALIZE" else 0,
                              "rejected": 0, "added": 0}
     assert len(rows(store)) == after
+
+
+def test_equalize_on_nullable_key_counts_deletes(spark, workdir):
+    store, loader, _ = setup(spark, workdir, target=[(1, "a", "x"), (2, None, "y"), (3, "c", "z")])
+    src = spark.createDataFrame([(3, "c"), (4, "e")], "k bigint, v string")
+    rep = loader.add_data("EQUALIZE", "t", src, SPEC, keys=["v"], reject_table="err_t")
+    # v = 'a' is not in the source: deleted; a NULL v is UNKNOWN under NOT IN: kept.
+    assert rows(store) == [(2, None, "y"), (3, "c", "z"), (4, "e", "d")]
+    assert (rep.inserted, rep.updated, rep.deleted, rep.rejected) == (1, 1, 1, 0)
