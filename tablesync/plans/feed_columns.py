@@ -174,12 +174,16 @@ def stamp_load_time(spark: SparkSession, data_dir: str, as_of: str = "2024-04-01
 
 
 def normalized_times(lines: DataFrame) -> DataFrame:
-    """Parse, place in zone, convert to UTC and reformat every time field in one projection."""
-    local = exec_local()
-    return lines.select(*LINE, local.alias("exec_local"),
-                        Z.wall_to_utc(local, F.col("exec_zone")).alias("exec_utc"),
-                        Z.parse_zoned(F.col("booked_at"), BOOKED_AT_FORMAT)["utc"].alias("booked_utc"),
-                        Z.reformat_compact_stamp(F.col("feed_stamp")).alias("stamp_text"))
+    """Parse, place in zone, convert to UTC and reformat every time field in one pass.
+
+    The local execution time is parsed once, as its own column, and the UTC time is derived from
+    that column; Spark keeps the two projections apart rather than parse the text twice.
+    """
+    parsed = lines.withColumn("exec_local", exec_local())
+    return parsed.select(*LINE, "exec_local",
+                         Z.wall_to_utc(F.col("exec_local"), F.col("exec_zone")).alias("exec_utc"),
+                         Z.parse_zoned(F.col("booked_at"), BOOKED_AT_FORMAT)["utc"].alias("booked_utc"),
+                         Z.reformat_compact_stamp(F.col("feed_stamp")).alias("stamp_text"))
 
 
 def feed_time_normalization(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

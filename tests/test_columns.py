@@ -115,3 +115,17 @@ def test_zone_abbreviations(spark):
     assert sorted(got, key=str) == sorted([("Europe/London", "GMT"), ("Europe/London", "BST"),
                                            ("America/New_York", "EDT"), ("EST", "EST"), ("Europe/Berlin", "CET"),
                                            ("Asia/Tokyo", "JST"), ("UTC", None)], key=str)
+
+
+def test_normalized_times_agree_with_the_single_field_jobs(spark, sf001):
+    from tablesync.plans import feed_columns as fc
+    lines = fc.feed_lines(spark, sf001, "exec_time", "exec_zone", "booked_at", "feed_stamp")
+    got = {(r.batch_no, r.line_no): (r.exec_local, r.exec_utc, r.booked_utc, r.stamp_text)
+           for r in fc.normalized_times(lines).collect()}
+    local = {(r.batch_no, r.line_no): r.exec_local for r in fc.exec_time_parse(spark, sf001).collect()}
+    utc = {(r.batch_no, r.line_no): r.exec_utc for r in fc.exec_utc_lines(spark, sf001).collect()}
+    booked = {(r.batch_no, r.line_no): (r.booked.utc if r.booked else None)
+              for r in fc.booked_at_parse(spark, sf001).collect()}
+    stamp = {(r.batch_no, r.line_no): r.stamp_text for r in fc.feed_stamp_reformat(spark, sf001).collect()}
+    assert len(got) == len(local) > 0
+    assert got == {k: (local[k], utc[k], booked[k], stamp[k]) for k in local}
