@@ -123,8 +123,9 @@ def exec_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exec_time_convert_zone(spark: SparkSession, data_dir: str, target_zone: str = "America/New_York") -> DataFrame:
     """Each execution time, read in its own zone, shown as a wall time in ``target_zone``."""
-    lines = feed_lines(spark, data_dir, "exec_time", "exec_zone")
-    return lines.select(*LINE, Z.convert_zone(exec_local(), F.col("exec_zone"), F.lit(target_zone)).alias("exec_target"))
+    lines = feed_lines(spark, data_dir, "exec_time", "exec_zone").withColumn("_local", exec_local())
+    return lines.select(*LINE, Z.convert_zone(F.col("_local"), F.col("exec_zone"), F.lit(target_zone))
+                        .alias("exec_target"))
 
 
 def exec_time_fixed_zone_shift(spark: SparkSession, data_dir: str, target_code: str = "PST") -> DataFrame:
@@ -153,8 +154,8 @@ def exec_time_to_utc(spark: SparkSession, data_dir: str, root: str | None = None
 
 def exec_zone_abbreviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone abbreviation in force at each execution instant (GMT/BST, EST/EDT, ...)."""
-    lines = feed_lines(spark, data_dir, "exec_time", "exec_zone")
-    utc = lines.withColumn("_utc", Z.wall_to_utc(exec_local(), F.col("exec_zone")))
+    lines = feed_lines(spark, data_dir, "exec_time", "exec_zone").withColumn("_local", exec_local())
+    utc = lines.withColumn("_utc", Z.wall_to_utc(F.col("_local"), F.col("exec_zone")))
     return Z.label_zone_abbreviation(utc, "_utc", "exec_zone").select(*LINE, "abbreviation")
 
 

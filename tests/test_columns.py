@@ -129,3 +129,17 @@ def test_normalized_times_agree_with_the_single_field_jobs(spark, sf001):
     stamp = {(r.batch_no, r.line_no): r.stamp_text for r in fc.feed_stamp_reformat(spark, sf001).collect()}
     assert len(got) == len(local) > 0
     assert got == {k: (local[k], utc[k], booked[k], stamp[k]) for k in local}
+
+
+def test_convert_zone_job_agrees_with_the_parsed_local_time(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tablesync.functions import times as Z
+    from tablesync.plans import feed_columns as fc
+    zones = fc.feed_lines(spark, sf001, "exec_zone")
+    parsed = fc.exec_time_parse(spark, sf001).join(zones, fc.LINE)
+    expected = {(r.batch_no, r.line_no): r.t for r in parsed.select(
+        *fc.LINE, Z.convert_zone(F.col("exec_local"), F.col("exec_zone"), F.lit("America/New_York")).alias("t")
+    ).collect()}
+    got = {(r.batch_no, r.line_no): r.exec_target for r in fc.exec_time_convert_zone(spark, sf001).collect()}
+    assert len(got) > 0 and got == expected
