@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 26
+BITS = 1 << 25
 
 
 def key_bits(hashes: DataFrame, column: str) -> np.ndarray:

@@ -142,10 +142,13 @@ def _strings(mixed, hot):
                 row, share, offset = row[order], share[order], offset[order]
             cut = np.flatnonzero(np.concatenate((np.ones(min(1, len(row)), bool), (row[1:] != row[:-1]) | (share[1:] != share[:-1]))))
             first, bounds = row[cut], np.append(cut, len(row))
-            at = (offset - block.bounds[of[row]]).astype(np.uint32)
+            # Steps from one string to the next are mostly 1, which packs well.
+            at = offset - block.bounds[of[row]]
+            steps = np.diff(at, prepend=0)
+            steps[cut] = at[cut]
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("row").take(pa.array(of[first])), pa.array(gram[first].view(np.int64)), pa.array(share[cut]),
-                 binary(whole[offset], bounds), binary(at, bounds)], ["row", "gram", "share", "ids", "offsets"])
+                 binary(whole[offset], bounds), binary(steps.astype(np.uint32), bounds)], ["row", "gram", "share", "ids", "steps"])
     return run
 
 
@@ -161,9 +164,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte spans of strings that share a bucket; a gram's strings arrive together."""
     def found(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ids = np.concatenate([np.frombuffer(i, np.uint64) for b in held for i in b.column("ids").to_pylist()])
-        at = np.concatenate([np.frombuffer(i, np.uint32) for b in held for i in b.column("offsets").to_pylist()]).astype(np.int64)
+        steps = np.concatenate([np.frombuffer(i, np.uint32) for b in held for i in b.column("steps").to_pylist()]).astype(np.int64)
         rows = np.concatenate([b.column("row").to_numpy() for b in held])
         n = np.concatenate([[len(i) // 8 for i in b.column("ids").to_pylist()] for b in held]).astype(np.int64)
+        at, first = np.cumsum(steps), np.cumsum(n) - n
+        at -= np.repeat(at[first] - steps[first], n)
         ordered = np.sort(ids)
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         place = np.minimum(np.searchsorted(twice, ids), max(0, len(twice) - 1))
@@ -225,7 +230,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hot = hot.assign(gram=hot["gram"].to_numpy(np.int64).view(np.uint64)).sort_values("gram")
     frequent = hot["gram"].to_numpy(np.uint64), -(-hot["kinds"].to_numpy(np.int64) // MOST_RUNS)
     close = (texts.select("row", "text").mapInArrow(_strings(share(key_bits(mixed, "gram")), share(frequent)),
-                                                    "row long, gram long, share long, ids binary, offsets binary")
+                                                    "row long, gram long, share long, ids binary, steps binary")
              .repartition("gram", "share").sortWithinPartitions("gram", "share").mapInArrow(_repeats, "row long, start long, end long"))
     spans = equal.unionByName(close).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select(
         "row", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))

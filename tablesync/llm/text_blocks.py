@@ -44,7 +44,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 8 << 20) -> Iterator[Block]:
+def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[Block]:
     """Cut batches into blocks of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
