@@ -36,15 +36,16 @@ class Block:
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without gaps, and the bounds of its values."""
     kind = pa.large_string() if pa.types.is_string(column.type) else column.type
-    column = pc.fill_null(column, "" if pa.types.is_large_string(kind) else b"").cast(kind)
-    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = pc.fill_null(column, "" if pa.types.is_large_string(kind) else b"")
+    column = column.cast(kind).cast(pa.large_binary())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if column.buffers()[2] is None or not len(bounds):
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[Block]:
+def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 1 << 20) -> Iterator[Block]:
     """Cut batches into blocks of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
