@@ -56,7 +56,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and a digest of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = bpe.decode(bpe.encode(docs, path), path)
+    coded = bpe.encode(docs, path, decoded=True)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

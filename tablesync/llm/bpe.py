@@ -85,46 +85,57 @@ def binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.binary()
         None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+class Pieces:
+    """The vocabulary by id, to turn ids into text."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(path)
+        size = max(self.library.get_vocab(with_added_tokens=True).values()) + 1
+        self.by_id = pa.array([f" {self.library.id_to_token(i) or ''}".encode() for i in range(size)], pa.large_binary())
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Each document's pieces joined by a space, or as the tokenizer's own decoder joins them."""
+        if self.library.decoder is not None:
+            return pa.array([self.library.decode(ids[a:b].tolist(), skip_special_tokens=False)
+                             for a, b in zip(bounds, bounds[1:])], pa.string())
+        joined = self.by_id.take(pa.array(ids))
+        data, ends = np.frombuffer(joined.buffers()[2] or b"", np.uint8), np.frombuffer(joined.buffers()[1], np.int64)
+        ends = ends[bounds] if len(ids) else np.zeros(len(bounds), np.int64)
+        keep = np.ones(ends[-1], bool)
+        keep[ends[:-1][ends[:-1] < ends[1:]]] = False  # the space before a document's first piece
+        return binary(data[:len(keep)][keep], np.concatenate(([0], np.cumsum(keep)))[ends], pa.string())
+
+
+def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """``key`` and ``ids``: the text's ids as little-endian unsigned 32-bit integers.
 
-    ``tokenizer`` is the path of a tokenizer file that every executor can open.
+    With ``decoded`` the same tasks turn the ids back into text. ``tokenizer`` is the path of a
+    tokenizer file that every executor can open.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer)
+        table, vocabulary = WordTable(tokenizer), Pieces(tokenizer) if decoded else None
         for block in blocks(batches, "text"):
             ids, bounds = table.encode(block)
-            yield pa.RecordBatch.from_arrays([block.rows.column("key"), binary(ids, bounds)], ["key", "ids"])
+            columns = {"key": block.rows.column("key"), "ids": binary(ids, bounds)}
+            if vocabulary:
+                columns["decoded"] = vocabulary.decode(ids, bounds)
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    out = rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids binary")
-    return out.withColumnRenamed("key", key)
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids binary" + ", decoded string" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the text that the tokenizer makes of ``ids``: its pieces by id, joined by a
-    space where the tokenizer has no decoder of its own."""
+    """Add ``decoded``, the text of ``ids``, to all columns."""
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(tokenizer)
-        size = max(library.get_vocab(with_added_tokens=True).values()) + 1
-        vocabulary = pa.array([f" {library.id_to_token(i) or ''}".encode() for i in range(size)], pa.large_binary())
+        vocabulary = Pieces(tokenizer)
         for block in blocks(batches, "ids"):
-            ids, bounds = block.data.view(np.uint32), block.bounds // 4
-            if library.decoder is None:
-                joined = vocabulary.take(pa.array(ids))
-                data, ends = np.frombuffer(joined.buffers()[2] or b"", np.uint8), np.frombuffer(joined.buffers()[1], np.int64)
-                ends = ends[bounds] if len(ids) else np.zeros(len(bounds), np.int64)
-                keep = np.ones(ends[-1], bool)
-                keep[ends[:-1][ends[:-1] < ends[1:]]] = False  # the space before a document's first piece
-                ends = np.concatenate(([0], np.cumsum(keep)))[ends]
-                texts = binary(data[:len(keep)][keep], ends, pa.string())
-            else:
-                texts = pa.array([library.decode(ids[a:b].tolist(), skip_special_tokens=False)
-                                  for a, b in zip(bounds, bounds[1:])], pa.string())
+            texts = vocabulary.decode(block.data.view(np.uint32), block.bounds // 4)
             yield pa.RecordBatch.from_arrays([*block.rows.columns, texts], [*block.rows.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
@@ -133,6 +144,6 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; number of ids, and digests of the ids and the decoded text."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet"), path), path)
+    coded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), path, decoded=True)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -36,7 +36,7 @@ MISS = 1e-15
 #: A shingle is common from so many documents on; so many of the most common ones are put last.
 COMMON, MOST_COMMON = 8, 1 << 20
 #: Shingles in a block of a cluster.
-BLOCK = 1_500_000
+BLOCK = 500_000
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -45,16 +45,17 @@ def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            ordered = np.sort(np.concatenate(held))
+            ordered = np.concatenate(held)
+            held.clear()
+            ordered.sort()
             at = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
             often = np.diff(at) >= 3
             return pa.RecordBatch.from_arrays([pa.array(ordered[at[:-1][often]].view(np.int64)), pa.array(np.diff(at)[often])], ["shingle", "n"])
 
         for block in blocks(batches):
             held += shingle_sets(block, size)
-            if sum(map(len, held)) > 8_000_000:
+            if sum(map(len, held)) > 4_000_000:
                 yield counted()
-                held.clear()
         if held:
             yield counted()
 

@@ -58,6 +58,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 1
             yield Block(batch.slice(first, last - first), data[bounds[first]:bounds[last]],
                         bounds[first:last + 1] - bounds[first])
             first = last
+    pa.default_memory_pool().release_unused()  # the worker may sit idle after this task
 
 
 def pieces(data: np.ndarray, starts: np.ndarray) -> pa.LargeBinaryArray:
