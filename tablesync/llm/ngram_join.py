@@ -152,7 +152,8 @@ def _link(least: int):
         sets = [np.frombuffer(s, np.uint64) for s in part.shingles]
         sides = [np.flatnonzero(part.own == block) for block in (part.i[0], part.j[0])]
         root = np.arange(len(part))
-        for i, found in similar_sets(*[[sets[k] for k in side] for side in sides], least):
+        pairs = similar_sets(*[[sets[k] for k in side] for side in sides], least) if min(map(len, sides)) else ()
+        for i, found in pairs:
             roots = np.unique(np.append(root[sides[0][found]], root[sides[1][i]]))
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
