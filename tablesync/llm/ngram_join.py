@@ -8,7 +8,8 @@
 3. Sets that share such a shingle form clusters. Only their shingles are shuffled. A task
    stores the sets of a cluster in a trie, most frequent shingle first, and walks it with all sets at
    once: a shared beginning is compared once, and a branch is left when the shingles that remain can't
-   lift any set over the bound. Clusters too large for a task are cut into blocks, compared in pairs.
+   lift any set over the bound. Clusters too large for a task are parted by the size of their sets,
+   each part with the next, as similar sets have similar sizes, and then cut into blocks compared in pairs.
 
 Tasks pass on a tree of each linked group and never its pairs. A document without words, NULL or empty,
 has an empty set and links with nothing. Rows that share a key count as one document; rows with a
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.bpe import binary
@@ -36,7 +37,7 @@ MISS = 1e-15
 #: A shingle is common from so many documents on; so many of the most common ones are put last.
 COMMON, MOST_COMMON = 8, 1 << 20
 #: Shingles in a block of a cluster.
-BLOCK = 500_000
+BLOCK = 1_000_000
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -54,7 +55,7 @@ def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
         for block in blocks(batches):
             held += shingle_sets(block, size)
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 8_000_000:
                 yield counted()
         if held:
             yield counted()
@@ -176,15 +177,18 @@ def similar_documents(docs: DataFrame, least: int = 80, size: int = 5, key: str
     shared = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     clusters = connected_components(postings.join(shared, "shingle").select(F.col("id").alias("a"), F.col("first").alias("b")))
     members = clusters.join(sets.select(F.col("id").alias("node"), "n"), "node").checkpoint()
-    blocks_of = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    step = F.floor(F.log("n") / (np.log(100 / min(least, 99)) + 1e-9))
+    parts = F.when(F.sum("n").over(Window.partitionBy("component")) > BLOCK, F.array(step, step + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    placed = members.withColumn("parts", parts).withColumn("part", F.explode("parts")).drop("parts").checkpoint()
+    sizes = placed.groupBy("component", "part").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    own = placed.join(sizes, ["component", "part"]).select(
+        F.col("node").alias("key"), F.col("component").alias("cluster"), "part", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
     wanted = spark.sparkContext.broadcast(key_bits(members.select(F.xxhash64("node").alias("hash")), "hash"))
-    own = members.join(blocks_of, "component").select(
-        F.col("node").alias("key"), F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
-    # Each block meets every block of its cluster once, itself included.
+    # Each block meets every block of its part once, itself included.
     dealt = (texts.mapInArrow(_sets_of(wanted, size), "key long, shingles binary").join(own, "key")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "shingles", "cluster", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = dealt.groupBy("cluster", "i", "j").applyInPandas(_link(least), "a long, b long")
+             .select("key", "shingles", "cluster", "part", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    links = dealt.groupBy("cluster", "part", "i", "j").applyInPandas(_link(least), "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "id")
     known = sets.join(groups, "id", "left").select("d1", "d2", F.coalesce("component", "id").alias("component")).checkpoint()
     found = rows.join(known, ["d1", "d2"], "left")
