@@ -27,7 +27,7 @@ def regexp_nth_match(text: Column, pattern: str, occurrence: int = 1, group: int
     ``i`` (ignore case). NULL when there is no such match or the capture is empty.
     """
     rx = f"(?{flags}){pattern}" if flags else pattern
-    tail = F.substring(text, position, 1 << 30) if position > 1 else text
+    tail = text.substr(F.lit(position), F.length(text)) if position > 1 else text
     return _non_empty(F.try_element_at(F.regexp_extract_all(tail, F.lit(rx), F.lit(group)), F.lit(occurrence)))
 
 

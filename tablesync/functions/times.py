@@ -61,7 +61,7 @@ def _compile(pattern: str) -> tuple[str, tuple[str, ...]]:
         else:
             rx += re.escape(pattern[i])
             i += 1
-    return rx + "$", tuple(roles)
+    return rx + r"\z", tuple(roles)
 
 
 def _parts(text: Column, pattern: str) -> tuple[Column, dict[str, Column]]:
@@ -143,9 +143,15 @@ def zoned_wall(zoned: Column) -> Column:
     return F.timestamp_add("MINUTE", offset_text_minutes(zoned["zone"]), zoned["utc"])
 
 
+@lru_cache(maxsize=None)
+def _region_names() -> tuple[str, ...]:
+    """Zone regions that Spark's JVM knows."""
+    return tuple(sorted(SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds()))
+
+
 def zone_id(zone: Column) -> Column:
-    """A zone name Spark can use: legacy fixed codes become their fixed offsets."""
-    expr = zone
+    """A zone name Spark can use: legacy fixed codes become their fixed offsets, unknown names NULL."""
+    expr = F.when(zone.isin(*_region_names()) | zone.rlike(r"^[+-](0[0-9]|1[0-7]):[0-5][0-9]\z"), zone)
     for code, hours in FIXED_ZONE_OFFSETS.items():
         expr = F.when(zone == code, F.lit(f"{'-' if hours < 0 else '+'}{abs(hours):02d}:00")).otherwise(expr)
     return expr
@@ -188,16 +194,21 @@ def format_offset(minutes: Column) -> Column:
                     F.lpad((m % 60).cast("string"), 2, "0"))
 
 
-def format_with_region(local: Column, zone: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def wall_text(local: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` as the clock showed it, whatever the session's zone."""
+    return F.substring(local.cast("timestamp_ntz").cast("string"), 1, 19)
+
+
+def format_with_region(local: Column, zone: Column) -> Column:
     """Wall time, a space and the zone region in upper case (``... AMERICA/NEW_YORK``)."""
     return F.when(local.isNotNull() & zone.isNotNull(),
-                  F.concat(F.date_format(local, fmt), F.lit(" "), F.upper(zone)))
+                  F.concat(wall_text(local), F.lit(" "), F.upper(zone)))
 
 
-def format_with_offset(local: Column, zone: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def format_with_offset(local: Column, zone: Column) -> Column:
     """Wall time, a space and the UTC offset in force (``... -04:00``)."""
     return F.when(local.isNotNull() & zone.isNotNull(),
-                  F.concat(F.date_format(local, fmt), F.lit(" "), format_offset(offset_minutes(local, zone))))
+                  F.concat(wall_text(local), F.lit(" "), format_offset(offset_minutes(local, zone))))
 
 
 def floor_day(ts: Column) -> Column:

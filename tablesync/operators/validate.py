@@ -23,7 +23,7 @@ from tablesync.functions.times import parse_wall_time
 CHECK_ORDER = ("cast", "required", "length", "check", "unique", "parent")
 
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 class LoadError(Exception):
@@ -92,7 +92,13 @@ def text_to_integer(text: Column, dtype: str = "bigint") -> Column:
 
 def text_to_decimal(text: Column, dtype: DecimalType) -> Column:
     """A number in plain or exponent form, rounded half up to the scale; NULL on overflow."""
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(dtype.simpleString()))
+    kind = dtype.simpleString()
+    written = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    exponent = F.when(written != "", F.coalesce(written.try_cast("bigint"), F.when(written.startswith("-"), -1 << 62).otherwise(1 << 62)))
+    beyond = F.length(text) + 40  # no digits of the number reach a decimal's range from there
+    tiny = (exponent < -beyond) | ((exponent > beyond) & text.rlike(r"^[+-]?[0.]+[eE]"))
+    number = F.when(tiny, F.lit(0).cast(kind)).when(exponent > beyond, None).otherwise(text.try_cast(kind))
+    return F.when(text.rlike(NUMBER_TEXT), number)
 
 
 def to_target_type(value: Column, source_type: DataType, target: DataType, pattern: str | None) -> Column:

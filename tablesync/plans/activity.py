@@ -186,7 +186,7 @@ def session_keyed_lookup(spark: SparkSession, data_dir: str, sids: tuple = (5700
             .select(*SNAP, "sid", "serial_no", "username", "status", "sql_id", "program"))
 
 
-def blocking_chain_roots(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
+def blocking_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each waiting session, the session at the head of its blocking chain, and the hops to it.
 
     Pointer jumping: every waiting session holds a pointer to a session further along its chain,
@@ -202,7 +202,7 @@ def blocking_chain_roots(spark: SparkSession, data_dir: str, max_rounds: int = 6
     node = ["snapshot_id", "inst_id", "sid"]
     s = sessions(spark, data_dir, ["blocking_instance", "blocking_session"])
     waiting = (s.where(F.col("blocking_session").isNotNull())
-               .select(*node, F.coalesce(F.col("blocking_instance"), F.col("inst_id")).alias("p_inst"),
+               .select(*node, F.col("blocking_instance").alias("p_inst"),
                        F.col("blocking_session").alias("p_sid")))
     sizes = s.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_size"))
     waiters = waiting.select("snapshot_id", F.col("inst_id").alias("p_inst"), F.col("sid").alias("p_sid"),
@@ -212,7 +212,7 @@ def blocking_chain_roots(spark: SparkSession, data_dir: str, max_rounds: int = 6
                    F.coalesce(F.col("final"), F.lit(True)).alias("final"))
            .join(sizes, "snapshot_id")
            .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         moving = F.col("c.final") == F.lit(False)
         live = moving & (F.col("c.hops") <= F.col("c._size"))
         if cur.where((F.col("final") == F.lit(False)) & (F.col("hops") <= F.col("_size"))).limit(1).count() == 0:
@@ -273,7 +273,7 @@ def statement_history(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH
 
 def distinct_plans(spark: SparkSession, data_dir: str, sql_id: str | None = None) -> DataFrame:
     """Distinct recorded plans per statement with the time each was first seen."""
-    h = _history(spark, data_dir).where(F.col("sql_id").isNotNull() & (F.col("sql_plan_hash_value") != 0))
+    h = _history(spark, data_dir).where(F.col("sql_id").isNotNull() & ~F.col("sql_plan_hash_value").eqNullSafe(0))
     if sql_id is not None:
         h = h.where(F.col("sql_id") == sql_id)
     return h.groupBy("dbid", "sql_id", F.col("sql_plan_hash_value").alias("plan_hash_value")).agg(
@@ -455,7 +455,7 @@ FROM d
 
 DISTINCT_PLANS_SQL = """
 SELECT dbid, sql_id, sql_plan_hash_value AS plan_hash_value, min(sample_time) AS first_seen
-FROM sql_history WHERE sql_id IS NOT NULL AND sql_plan_hash_value <> 0 GROUP BY ALL
+FROM sql_history WHERE sql_id IS NOT NULL AND sql_plan_hash_value IS DISTINCT FROM 0 GROUP BY ALL
 """
 
 SLOW_STATEMENT_INVESTIGATION_SQL = f"""

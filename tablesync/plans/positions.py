@@ -22,7 +22,7 @@ from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_KEY_SQL, FEED_LATEST_PER
                                   POSITIONS_SCHEMA, POSITIONS_SPEC, first_failure_sql,
                                   feed_key, latest_per_key, read_feed, read_positions)
 from tablesync.session import new_work_dir
-from tablesync.sources.rejects import reject_schema
+from tablesync.sources.rejects import reject_schema, stored_reject_schema
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_table
 
@@ -72,7 +72,7 @@ class PositionsJob:
     def rejects(self) -> DataFrame:
         if not self.store.exists(REJECT_TABLE):
             return self.spark.createDataFrame([], reject_schema(POSITIONS_SCHEMA))
-        return self.store.read(REJECT_TABLE).select(*REJECT_COLUMNS)
+        return self.store.read(REJECT_TABLE, stored_reject_schema(POSITIONS_SCHEMA)).select(*REJECT_COLUMNS)
 
 
 def next_run_id(spark: SparkSession, data_dir: str) -> int:

@@ -28,6 +28,11 @@ def reject_schema(target: StructType) -> StructType:
     return StructType(fields)
 
 
+def stored_reject_schema(target: StructType) -> StructType:
+    """The reject columns and ``hi``, the partition; an empty reject table has no file to tell them."""
+    return StructType([*reject_schema(target).fields, StructField("hi", LongType())])
+
+
 def reject_layout(spark: SparkSession, target: StructType) -> DataFrame:
     """One row per reject-table column: position, name, type and nullability."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
@@ -37,7 +42,10 @@ def reject_layout(spark: SparkSession, target: StructType) -> DataFrame:
 
 def value_as_text(c: Column, dtype) -> Column:
     """Text form of a stored value, timestamps with six fraction digits."""
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+    if isinstance(dtype, TimestampNTZType):  # formatting it would go through the session's zone
+        text = c.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    if isinstance(dtype, TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 

@@ -57,7 +57,7 @@ def scan_by_name(spark: SparkSession, data_dir: str, name: str, known: list[str]
     A name with ``@link`` refers to another database (use ``scan_remote``); an unknown name fails.
     """
     schema, table, link = split_qualified_name(name.strip())
-    if link is not None:
+    if link is not None or "@" in name:
         raise UnknownNameError(f"{name.strip()!r} names a remote table; read it with scan_remote")
     tables = known if known is not None else list_tables(spark, data_dir)
     by_lower = {t.lower(): t for t in tables}

@@ -16,7 +16,7 @@ def brute_roots(rows):
         if b_sid is None:
             continue
         seen = {(inst, sid)}
-        cur = (b_inst if b_inst is not None else inst, b_sid)
+        cur = (b_inst, b_sid)
         hops = 1
         while True:
             if cur in seen:
