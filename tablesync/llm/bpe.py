@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablesync.llm.text_blocks import IS_SPACE, Block, blocks, pieces
 
 #: Words that a task remembers at most.
-TABLE_LIMIT = 250_000
+TABLE_LIMIT = 500_000
 
 
 def cut_points(block: Block) -> np.ndarray:
