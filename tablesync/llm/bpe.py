@@ -25,16 +25,25 @@ from tablesync.llm.text_blocks import IS_SPACE, Block, blocks, pieces
 #: Words that a task remembers at most.
 TABLE_LIMIT = 500_000
 
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+#: Marks before which a run of letters ends for every tokenizer.
+CLOSES = np.zeros(256, bool)
+CLOSES[list(b",.;:!?#&%*$+=/()")] = True
+
 
 def cut_points(block: Block) -> np.ndarray:
-    """Where white space follows a visible character, and where documents begin.
+    """Where white space follows a visible character, where closing marks follow a letter, and where
+    documents begin.
 
     White space goes with the word after it, as byte-level tokenizers take it. After a character
-    beyond Latin-1 letters there is no cut: it might itself be white space.
+    beyond Latin-1 letters there is no cut: it might itself be white space. Marks that occur in
+    contractions or special tokens stay with their word.
     """
     data = block.data
     cut = np.zeros(len(data), bool)
     cut[1:] = IS_SPACE[data[1:]] & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    cut[1:] |= CLOSES[data[1:]] & IS_LETTER[data[:-1]]
     cut[2:] |= IS_SPACE[data[2:]] & (data[:-2] == 0xC3) & (data[1:-1] >= 0x80)
     cut[block.bounds[:-1][block.bounds[:-1] < block.bounds[1:]]] = True
     return np.flatnonzero(cut)
