@@ -3,12 +3,17 @@
 A run is opened, actions begin and end (nesting like a stack), and the run is closed with its
 result. Logging does nothing while no run is open; a second open or close is ignored; an end
 closes the latest open action. On failure every open action is closed with the error text, not
-only the innermost one. Rows are buffered on the driver (a handful per run) and appended to the
-``load_runs`` and ``load_actions`` tables of a store when the run closes or on ``flush``.
+only the innermost one.
+
+The run's row is written to ``load_runs`` when the run opens and again, with result and end time, when
+it closes, so a run that is killed stays visible as unfinished. Each opened run has a partition of its
+own (``entry``), so closing one rewrites no other. Action rows are buffered on the driver (a handful
+per run) and appended to ``load_actions`` when the run closes or on ``flush``.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 from typing import Callable
 
@@ -56,8 +61,22 @@ class RunLog:
                     "result": None, "start_ts": self.clock(), "end_ts": None}
         self.run.update({k: v for k, v in attrs.items() if k in self.run})
         self._seq = 0
+        self._entry = uuid.uuid4().hex
+        self._write_run()
         return run_id
 
+    def _write_run(self) -> None:
+        cols = [c.split()[0] for c in RUNS_SCHEMA.split(", ")]
+        row = (*[self.run[c] for c in cols], self._entry)
+        frame = self.spark.createDataFrame([row], f"{RUNS_SCHEMA}, entry string").coalesce(1)
+        self.store.replace_partitions(self.runs_table, frame, ["entry"])
+
+    def write_line(self, action: str, comment: str) -> None:
+        """Log something that takes no time of its own as a single row with equal start and end."""
+        if self.run is not None:
+            now = self.clock()
+            self._row(action, comment, now, now)
+
     def _row(self, action: str, comment: str, start: datetime, end: datetime | None) -> None:
         self._seq += 1
         step = self.run["name"]
@@ -77,12 +96,21 @@ class RunLog:
         action, start = self._stack.pop()
         self._row(action, comment, start, max(self.clock(), start))
 
+    @property
+    def depth(self) -> int:
+        """How many actions are open."""
+        return len(self._stack)
+
+    def end_actions(self, comment: str, depth: int = 0) -> None:
+        """Close the latest open actions until ``depth`` are left."""
+        while len(self._stack) > depth:
+            self.end_action(comment)
+
     def fail(self, error: str) -> None:
         """Close every open action with the error text, then close the run as failed."""
         if self.run is None:
             return
-        while self._stack:
-            self.end_action(error)
+        self.end_actions(error)
         self.close_run(f"Failed: {error}")
 
     def close_run(self, result: str = "Successfully completed") -> None:
@@ -102,10 +130,7 @@ class RunLog:
         """Append buffered action rows (and the run row when closing) to the store."""
         if self._actions:
             self.store.append(self.actions_table, self.actions_frame())
-            self._written = list(self._actions)
             self._actions = []
         if close and self.run is not None:
-            cols = [c.split()[0] for c in RUNS_SCHEMA.split(", ")]
-            run_row = tuple(self.run[c] for c in cols)
-            self.store.append(self.runs_table, self.spark.createDataFrame([run_row], RUNS_SCHEMA))
+            self._write_run()
             self.run = None

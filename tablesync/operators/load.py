@@ -20,7 +20,9 @@ Modes (all declared with DataFrame joins, planned by Catalyst):
 Matched rows are updated (and counted) whether or not anything changes, and a NULL source value
 overwrites the target value. Target-only columns keep their values on update and take
 ``insert_values`` or the declared defaults on insert. Keys given by the caller replace the primary
-key for matching; the primary key stays the table's unique constraint for inserts.
+key for matching; the primary key stays the table's unique constraint, for inserts and for updates that change
+it: such an update is a ``unique`` reject when a stored row has the new key, an earlier source row takes
+it, or several target rows would get it. A key given up in the same load does not become free.
 
 Scale: the source is classified and staged once, so the new table, the reject rows and the counts
 all see the same rows. The target is joined once, with the staged source, by key; Spark shuffles
@@ -219,13 +221,14 @@ class Loader:
         mode = parse_mode(operation)
         if mode == "APPEND":
             mode = "INSERT"
+        depth = self.run_log.depth if self.run_log else 0
         self._log_begin(f"Adding data: {source_name} -> {target}")
         try:
             report = self._add_data(mode, target, source, spec, keys, where, hint, order_by or [], reject_table,
                                     run_id, load_ts, dict(insert_values or {}), source_unique)
         except Exception as exc:
             if self.run_log:
-                self.run_log.end_action(f"ERR-{type(exc).__name__}: {exc}")
+                self.run_log.end_actions(f"ERR-{type(exc).__name__}: {exc}", depth)
             raise
         self._log_end(f"{report.added} rows added; {report.rejected} errors found")
         return report
@@ -250,10 +253,24 @@ class Loader:
             q = q.hint(hint)
         q = q.withColumn("_copy", F.monotonically_increasing_id() if number_copies else F.lit(1).cast("bigint"))
         aligned, shared = align_columns(q, spec, keep=order_by + ["_copy"])
-        inserts = mode in ("INSERT", "REPLACE", "MERGE", "EQUALIZE")
-        required = tuple(c for c in (*(pk if inserts else ()), *spec.required) if c in shared)
-        code, col = first_failure(shared, spec, required=required)
-        return aligned.withColumn("_err", code).withColumn("_err_col", col), shared
+        code, col = first_failure(shared, spec, required=tuple(c for c in (*pk, *spec.required) if c in shared))
+        return self._parent_check(aligned.withColumn("_err", code).withColumn("_err_col", col), spec, shared), shared
+
+    def _parent_check(self, rows: DataFrame, spec: TargetSpec, shared: list[str]) -> DataFrame:
+        """Mark ``parent`` rejects: passing rows with a value that its parent table does not hold.
+
+        The parent's distinct values are staged, so that a value shared by many rows can be split.
+        """
+        for column, (table, parent_column) in spec.parents.items():
+            if column not in shared:
+                continue
+            values = self.store.read(table).select(F.col(parent_column).alias("_parent")).where("_parent IS NOT NULL").distinct()
+            values = self.store.stage(f"parents_{table}", values)
+            rows = rows.join(values, F.col(column) == F.col("_parent"), "left")
+            orphan = F.col("_err").isNull() & F.col(column).isNotNull() & F.col("_parent").isNull()
+            rows = (rows.withColumn("_err_col", F.when(orphan, F.lit(column)).otherwise(F.col("_err_col")))
+                    .withColumn("_err", F.when(orphan, F.lit("parent")).otherwise(F.col("_err"))).drop("_parent"))
+        return rows
 
     def classify_insert(self, target: DataFrame | None, source: DataFrame, spec: TargetSpec,
                         order_by: list[str] | None = None, where: str | Column | None = None,
@@ -299,10 +316,8 @@ class Loader:
                               location=location, staged=staged)
         # Copy ids order the inserts of new keys, so the first copy of a key is kept; a source
         # declared unique on the key it is matched by needs none.
-        number_copies = mode != "UPDATE" and (list(keys) != pk or not source_unique)
+        number_copies = list(keys) != pk or (mode != "UPDATE" and not source_unique)
         aligned, shared = self.prepare(source, spec, mode, order_by, where, hint, number_copies=number_copies)
-        if number_copies and set(pk) <= set(shared):
-            aligned = self.store.stage(f"{target}_{mode.lower()}_typed", aligned)
         order = list(order_by) + ["_copy"]
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
                            entry_ts, insert_values, source_unique)
@@ -312,21 +327,24 @@ class Loader:
         """Mark ``unique`` rejects: offered rows whose key is in the target or in an earlier offered row.
 
         The first passing row per key is found with a grouped ``min`` (partially aggregated before
-        the shuffle, so a hot key costs one row per task), then joined back by key.
+        the shuffle, so a hot key costs one row per task). One staged row per key says which row that
+        is and whether the target has the key; the offered rows meet it in a plain join, which Spark
+        splits where a key is hot. All other rows go past the join. The target's keys are first
+        reduced to those offered, so a small source is broadcast and the target is not shuffled.
         """
         passing = F.col("_err").isNull() & offered
-        firsts = (rows.where(passing).groupBy(*pk)
-                  .agg(F.min(F.struct(*order)).alias("_first")))
-        out = rows.join(firsts, pk, "left")
+        firsts = rows.where(passing).groupBy(*pk).agg(F.min(F.struct(*order)).alias("_first"))
         if target is not None:
-            present = target.select(*pk).withColumn("_in_target", F.lit(True))
-            out = out.join(present, pk, "left")
+            present = target.select(*pk).join(firsts.select(*pk), pk, "left_semi").distinct().withColumn("_in_target", F.lit(True))
+            firsts = firsts.join(present, pk, "left")
         else:
-            out = out.withColumn("_in_target", F.lit(False))
-        dup = passing & (F.coalesce(F.col("_in_target"), F.lit(False)) | (F.struct(*order) != F.col("_first")))
-        return (out.withColumn("_err", F.when(dup, F.lit("unique")).otherwise(F.col("_err")))
-                .withColumn("_err_col", F.when(dup, F.lit(",".join(pk))).otherwise(F.col("_err_col")))
-                .drop("_first", "_in_target"))
+            firsts = firsts.withColumn("_in_target", F.lit(False))
+        firsts = self.store.stage("first_rows", firsts)
+        offers = rows.where(passing).join(firsts, pk, "left")
+        dup = F.coalesce(F.col("_in_target"), F.lit(False)) | (F.struct(*order) != F.col("_first"))
+        offers = (offers.withColumn("_err", F.when(dup, F.lit("unique")))
+                  .withColumn("_err_col", F.when(dup, F.lit(",".join(pk)))).select(*rows.columns))
+        return offers.unionByName(rows.where(~passing))
 
     def _raise_first(self, counts: dict) -> None:
         for c in CHECK_ORDER:
@@ -341,13 +359,28 @@ class Loader:
         if mode == "UPDATE" and not set_cols:
             raise NoSharedColumnError("UPDATE needs a shared non-key column")
         null_safe = keys != pk
+        rekeys = bool(set(pk) & set(set_cols))  # updates write the primary key
+        if rekeys and not set(pk) <= set(shared):
+            raise NoKeyError(f"source has only a part of the primary key {pk}")
         pairs = [(k, "_t_" + k) for k in keys]
-        tkeys = t.select(*keys)
-        if null_safe:
+        # Only target rows that a source row could meet take part, so a small source is broadcast.
+        wanted = prefixed(aligned.select(*keys).distinct(), "_q_")
+        near = t.join(wanted, key_condition(t, wanted, [(k, "_q_" + k) for k in keys], null_safe), "left_semi")
+        tkeys = near.select(*keys)
+        if rekeys:
+            tkeys = near.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*pk)).alias("_pk"))
+        elif null_safe:
             tkeys = tkeys.distinct()
         tk = prefixed(tkeys, "_t_").withColumn("_matched", F.lit(True))
         rows = aligned.join(tk, key_condition(aligned, tk, pairs, null_safe), "left").drop(*[p[1] for p in pairs])
         matched = F.coalesce(F.col("_matched"), F.lit(False))
+        moved = F.lit(False)
+        if rekeys:
+            several = matched & F.col("_err").isNull() & (F.col("_t__rows") > 1)
+            rows = (rows.withColumn("_err_col", F.when(several, F.lit(",".join(pk))).otherwise(F.col("_err_col")))
+                    .withColumn("_err", F.when(several, F.lit("unique")).otherwise(F.col("_err")))
+                    .withColumn("_moved", matched & ~F.struct(*pk).eqNullSafe(F.col("_t__pk"))).drop("_t__rows", "_t__pk"))
+            moved = F.col("_moved")
         passing = F.col("_err").isNull()
         if mode == "UPDATE":
             action = F.when(~matched, "ignore").when(passing, "update").otherwise("reject")
@@ -357,12 +390,14 @@ class Loader:
             action = F.when(passing, F.when(matched, "update").otherwise("insert")).otherwise("reject")
         rows = (rows.withColumn("_op", F.when(matched, "U").otherwise("I"))
                 .withColumn("_action", action))
-        if mode != "UPDATE" and set(pk) <= set(shared) and (keys != pk or not source_unique):
+        if (mode != "UPDATE" or rekeys) and set(pk) <= set(shared) and (keys != pk or not source_unique):
             # New rows meet no target row when matched by the primary key, so only earlier
-            # inserted copies can clash with them.
-            rows = self._unique_check(rows, t if keys != pk else None, pk, order, F.col("_action") == "insert")
-            rows = rows.withColumn("_action", F.when(F.col("_err").isNotNull(), "reject").otherwise(F.col("_action")))
-        staged, counts = self._stage_counted(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched"), shared),
+            # inserted copies can clash with them. Staging fixes the copy ids.
+            rows = self.store.stage(f"{target}_{mode.lower()}_matched", rows)
+            rows = self._unique_check(rows, t if keys != pk else None, pk, order, (F.col("_action") == "insert") | moved)
+            rows = rows.withColumn("_action", F.when(F.col("_err").isNotNull() & (F.col("_action") != "ignore"), "reject")
+                                   .otherwise(F.col("_action")))
+        staged, counts = self._stage_counted(f"{target}_{mode.lower()}", self._slim(rows.drop("_matched", "_moved"), shared),
                                              None if source_unique else keys)
         if counts.get("_dup"):
             raise DuplicateSourceRowError("two source rows meet one target row")
@@ -402,6 +437,8 @@ class Loader:
         if mode != "UPDATE":
             table = table.unionByName(self.insert_rows(staged.where(F.col("_action") == "insert"), spec, insert_values))
         self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
+        if mode == "EQUALIZE":
+            self._log_begin(f"Deleting extra data from {target}")
         location = self.store.overwrite(target, table)
         metrics = obs.get
         deleted = 0
@@ -410,6 +447,7 @@ class Loader:
             # survivors were joined, and the snapshot's row count (from Parquet footers) less the
             # survivors is what was deleted.
             deleted = metrics["unmatched"] if not null_safe else t.count() - metrics["kept"]
+            self._log_end(f"{deleted} rows deleted")
         return LoadReport(mode, target, inserted=counts["inserted"], updated=metrics["updated"], deleted=deleted,
                           rejected=counts["rejected"], location=location, staged=staged)
 

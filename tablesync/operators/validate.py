@@ -2,9 +2,9 @@
 
 A Parquet target enforces no constraints, so the checks a database would run on insert are ours:
 ``cast`` (text that does not type), ``required`` (NULL in a key or NOT NULL column), ``length``
-(text over a byte limit), ``check`` (a declared predicate), ``unique`` (key already present; done by
-the loader) and ``parent`` (no parent row). A row is reported for its first failure in that order.
-All checks are native column expressions evaluated inside one projection.
+(text over a byte limit), ``check`` (a declared predicate), ``parent`` (no parent row) and ``unique``
+(key already present). A row is reported for its first failure in that order. The loader does the last
+two with joins; the others are native column expressions evaluated inside one projection.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import (DataType, DecimalType, IntegralType, StringType,
 from tablesync.functions.times import parse_wall_time
 
 # Order in which checks are reported; a row carries the first one it fails.
-CHECK_ORDER = ("cast", "required", "length", "check", "unique", "parent")
+CHECK_ORDER = ("cast", "required", "length", "check", "parent", "unique")
 
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -66,6 +66,7 @@ class TargetSpec:
     ``text_formats`` gives the pattern for text landing in a timestamp column (default
     ``yyyy-MM-dd``, a day start). ``max_bytes`` limits text columns in UTF-8 bytes. ``checks`` are
     named boolean predicates over the typed row. ``defaults`` fill target-only columns on insert.
+    ``parents`` maps a column to the ``(table, column)`` of the store that must hold its value.
     """
 
     schema: StructType
@@ -75,6 +76,7 @@ class TargetSpec:
     text_formats: dict = field(default_factory=dict)
     checks: dict = field(default_factory=dict)
     defaults: dict = field(default_factory=dict)
+    parents: dict = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:

@@ -86,6 +86,14 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> str:
+        """Put ``df`` in the place of the partitions it holds rows of; all others stay as they are."""
+        if not self.exists(name):
+            return self.overwrite(name, df, partition_by)
+        path = self.location(name)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        return path
+
     def truncate(self, name: str) -> str:
         """Publish an empty snapshot with the same schema."""
         current = self.read(name)

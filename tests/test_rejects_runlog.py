@@ -62,23 +62,36 @@ def test_retention_ranks_bounds_as_numbers(spark, workdir):
     assert left == [1, 90001, 100001]
 
 
-def test_nested_logging_demo(spark, workdir):
+def test_uneven_nesting_with_a_failure_inside(spark, workdir):
     store = TableStore(spark, workdir)
     log = RunLog(store)
-    log.open_run(1, "DEMO", "nested actions")
-    for i in range(1, 10):
-        log.begin_action("Calculating row")
-        for j in range(1, 10):
-            log.begin_action("Calculating cell")
-            log.end_action(f"Result={i * j}")
-        log.end_action("Done")
-    log.close_run("Successfully completed")
+    log.open_run(1, "nightly sync", None)
+    log.write_line("source size", "12 rows")
+    log.begin_action("copy")
+    log.end_action()
+    log.begin_action("merge")
+    log.begin_action("check keys")
+    log.begin_action("read parent")
+    log.end_actions("ERR: gone", depth=1)
+    assert log.depth == 1
+    log.end_action("3 rows added")
+    log.close_run()
     actions = store.read("load_actions")
-    assert actions.count() == 180 and store.read("load_runs").count() == 1
-    depth = with_depth(actions)
-    assert depth.agg(F.max("depth")).collect()[0][0] == 2
-    assert unfinished(actions).count() == 0
-    assert unfinished(actions.where(F.col("seq") != 180)).count() == 1
+    ends = {r.action: r.comment for r in actions.where("end_ts IS NOT NULL").collect()}
+    assert ends == {"source size": "12 rows", "copy": "Done", "read parent": "ERR: gone", "check keys": "ERR: gone",
+                    "merge": "3 rows added"}
+    assert with_depth(actions.where("seq > 1")).agg(F.max("depth")).first()[0] == 3
+    assert unfinished(actions.where("seq > 1")).count() == 0
+
+
+def test_a_killed_run_stays_visible(spark, workdir):
+    store = TableStore(spark, workdir)
+    RunLog(store).open_run(7, "killed", None)
+    other = RunLog(store)
+    other.open_run(8, "finished", None)
+    other.close_run("fine")
+    rows = {r.run_id: (r.result, r.end_ts is None) for r in store.read("load_runs").collect()}
+    assert rows == {7: (None, True), 8: ("fine", False)}
 
 
 def test_failure_closes_every_open_action(spark, workdir):
