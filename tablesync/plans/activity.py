@@ -12,7 +12,7 @@ splits skewed partitions. Ordered reports number their rows without a single-tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.text import concat_ordered, contains_ignore_case
@@ -234,6 +234,28 @@ def blocking_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(ok, F.col("hops")).cast("bigint").alias("hops"))
 
 
+def head_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per head of a wait chain: how many sessions it holds up, for how long, what it locks and runs.
+
+    Sessions that wait in, or on, a cycle have no head and do not count.
+    """
+    node = ["snapshot_id", "inst_id", "sid"]
+    waits = sessions(spark, data_dir, ["seconds_in_wait"])
+    heads = (blocking_chain_roots(spark, data_dir).where(F.col("hops").isNotNull()).join(waits, node)
+             .groupBy("snapshot_id", F.col("root_inst_id").alias("inst_id"), F.col("root_sid").alias("sid"))
+             .agg(F.count(F.lit(1)).alias("waiting_sessions"), F.count_if(F.col("hops") == 1).alias("direct_waiters"),
+                  F.max("seconds_in_wait").cast("bigint").alias("longest_wait")))
+    named = _locks(spark, data_dir).select(*SNAP, F.col("session_id").alias("sid"),
+                                           F.concat_ws(".", "owner", "object_name").alias("name")).distinct()
+    locks = concat_ordered(named, node, "name", ["name"], ",", "locked_objects")
+    words = read_table(spark, data_dir, "sql_texts").select("sql_id", "piece", "sql_text").distinct()
+    texts = concat_ordered(words, ["sql_id"], "sql_text", ["piece"], "", "statement")
+    return (heads.join(sessions(spark, data_dir, ["serial_no", "username", "sql_id"]), node, "left")
+            .join(locks, node, "left").join(texts, "sql_id", "left")
+            .select(*node, "serial_no", "username", "waiting_sessions", "direct_waiters", "longest_wait", "locked_objects",
+                    "statement"))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sql_history")
 
@@ -280,6 +302,24 @@ def distinct_plans(spark: SparkSession, data_dir: str, sql_id: str | None = None
         F.min("sample_time").alias("first_seen"))
 
 
+def plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans each statement has used: executions, mean duration, and how much slower than its best plan.
+
+    Durations are summed in whole microseconds, so the means do not depend on the order of the rows.
+    """
+    plan = ["dbid", "sql_id", "plan_hash_value"]
+    samples = _history(spark, data_dir).withColumnRenamed("sql_plan_hash_value", "plan_hash_value").where(
+        F.col("sql_id").isNotNull() & F.col("sql_exec_start").isNotNull() & (F.col("plan_hash_value") != 0))
+    executions = samples.groupBy(*plan, "instance_number", "sql_exec_start", "sql_exec_id").agg(
+        F.min("sample_time").alias("first"), F.max("sample_time").alias("last"))
+    plans = executions.groupBy(*plan).agg(
+        F.count(F.lit(1)).alias("executions"),
+        (F.avg(F.timestamp_diff("MICROSECOND", F.col("sql_exec_start"), F.col("last"))) / 1e6).alias("avg_seconds"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    best = F.min("avg_seconds").over(Window.partitionBy("dbid", "sql_id"))
+    return plans.withColumn("slowdown", F.when(best > 0, F.col("avg_seconds") / best))
+
+
 def slow_statement_investigation(spark: SparkSession, data_dir: str, sql_id: str = "6cckcgdg7qzxk",
                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """For one statement, per database: first recent snapshot, executions and samples since, plans."""
@@ -458,6 +498,15 @@ SELECT dbid, sql_id, sql_plan_hash_value AS plan_hash_value, min(sample_time) AS
 FROM sql_history WHERE sql_id IS NOT NULL AND sql_plan_hash_value IS DISTINCT FROM 0 GROUP BY ALL
 """
 
+PLAN_COMPARISON_SQL = """
+WITH e AS (SELECT dbid, sql_id, sql_plan_hash_value AS plan, sql_exec_start, min(sample_time) AS a, max(sample_time) AS z
+           FROM sql_history WHERE sql_id IS NOT NULL AND sql_exec_start IS NOT NULL AND sql_plan_hash_value <> 0
+           GROUP BY dbid, instance_number, sql_id, sql_plan_hash_value, sql_exec_start, sql_exec_id),
+p AS (SELECT dbid, sql_id, plan, count(*) AS executions, avg(date_diff('microsecond', sql_exec_start, z)) / 1e6 AS s,
+             min(a) AS first_seen, max(z) AS last_seen FROM e GROUP BY dbid, sql_id, plan)
+SELECT *, CASE WHEN min(s) OVER w > 0 THEN s / min(s) OVER w END FROM p WINDOW w AS (PARTITION BY dbid, sql_id)
+"""
+
 SLOW_STATEMENT_INVESTIGATION_SQL = f"""
 WITH f AS ({FIRST_RECENT_SNAPSHOT_SQL}),
 m AS (SELECT h.*, f.first_snap_id, (f.first_snap_id IS NOT NULL AND h.snap_id >= f.first_snap_id) AS recent
@@ -501,6 +550,7 @@ FROM a LEFT JOIN h ON a.username = h.username
 """
 
 REFERENCE_SQL = {
+    "plan_comparison": PLAN_COMPARISON_SQL,
     "statement_text": STATEMENT_TEXT_SQL,
     "statement_text_search": STATEMENT_TEXT_SEARCH_SQL,
     "running_queries": RUNNING_QUERIES_SQL,

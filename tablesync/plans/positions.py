@@ -11,13 +11,15 @@ time, so repeated runs give the same rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import parse_wall_time
 from tablesync.operators.audit import RunLog
 from tablesync.operators.load import Loader, LoadReport
-from tablesync.operators.validate import RejectedRowsError
+from tablesync.operators.validate import RejectedRowsError, TargetSpec
 from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_KEY_SQL, FEED_LATEST_PER_KEY_SQL, FEED_ORDER, FEED_TARGET_COLUMNS,
                                   POSITIONS_SCHEMA, POSITIONS_SPEC, first_failure_sql,
                                   feed_key, latest_per_key, read_feed, read_positions)
@@ -60,9 +62,9 @@ class PositionsJob:
         return report
 
     def load(self, operation: str, source: DataFrame, *, reject: bool = True, keys=None, where=None,
-             source_unique: bool = False) -> LoadReport:
+             source_unique: bool = False, spec: TargetSpec = POSITIONS_SPEC) -> LoadReport:
         return self.run(f"positions_{operation.lower()}", operation, lambda: self.loader.add_data(
-            operation, "positions", source, POSITIONS_SPEC, keys=keys, where=where, order_by=FEED_ORDER,
+            operation, "positions", source, spec, keys=keys, where=where, order_by=FEED_ORDER,
             reject_table=REJECT_TABLE if reject else None, run_id=self.run_id, load_ts=self.load_ts,
             insert_values=self.insert_values(), source_unique=source_unique, source_name="position_feed"))
 
@@ -169,6 +171,37 @@ def load_audit_log(spark: SparkSession, data_dir: str, run_id: int | None = None
             .select("run_id", "seq", "action", "comment", "start_ts", "end_ts"))
 
 
+def positions_load_outcomes(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                            load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge the feed with a parent check on the book; what became of every source key, and why.
+
+    The books are those that positions named before the load.
+    """
+    job = PositionsJob(spark, data_dir, "positions_load_outcomes", run_id, load_ts)
+    job.store.overwrite("books", job.positions().select("bookmapid").where("bookmapid IS NOT NULL").distinct())
+    spec = replace(POSITIONS_SPEC, parents={"bookmapid": ("books", "bookmapid")})
+    lines = job.load("MERGE", keyed_source(spark, data_dir), source_unique=True, spec=spec).staged
+    outcome = F.when(F.col("_action") == "insert", "inserted").when(F.col("_action") == "update", "updated").otherwise("rejected")
+    return lines.select("tradeselectpositionuid", outcome.alias("outcome"), F.col("_err").alias("err_code"),
+                        F.when(F.col("_err") == "parent", F.col("bookmapid")).alias("missing_book"))
+
+
+def equalize_run_log(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                     load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """The run-log rows of an equalize: its source size, and the begin and end of the load and its deletes."""
+    job = PositionsJob(spark, data_dir, "equalize_run_log", run_id, load_ts)
+    source = job.store.stage("source", keyed_source(spark, data_dir))
+
+    def body() -> LoadReport:
+        job.run_log.write_line("Source rows", f"{source.count()} rows")
+        return job.loader.add_data("EQUALIZE", "positions", source, POSITIONS_SPEC, order_by=FEED_ORDER,
+                                   reject_table=REJECT_TABLE, run_id=job.run_id, load_ts=job.load_ts,
+                                   insert_values=job.insert_values(), source_unique=True, source_name="position_feed")
+
+    job.run("equalize_run_log", "EQUALIZE", body)
+    return job.store.read("load_actions").select("run_id", "seq", "action", "comment", "start_ts", "end_ts")
+
+
 def positions_merge_keys_only(spark: SparkSession, data_dir: str, run_id: int | None = None,
                               load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge the distinct typed (key, revaldate) pairs under that composite key.
@@ -289,6 +322,18 @@ FROM c
 FEED_KEYS_SQL = rf"""SELECT {FEED_KEY_SQL} AS k FROM position_feed
 WHERE regexp_full_match(tradeselectpositionuid, '\s*[+-]?[0-9]+\s*') AND {FEED_KEY_SQL} IS NOT NULL"""
 
+POSITIONS_LOAD_OUTCOMES_SQL = f"""
+WITH s AS ({FEED_LATEST_PER_KEY_SQL}),
+c AS (SELECT *, {first_failure_sql('revaldate IS NULL', key_is_text=False)} AS err,
+             TRY_CAST(trim(bookmapid) AS BIGINT) AS book FROM s),
+d AS (SELECT *, coalesce(err, CASE WHEN book NOT IN (SELECT bookmapid FROM positions WHERE bookmapid IS NOT NULL)
+                              THEN 'parent' END) AS code FROM c)
+SELECT tradeselectpositionuid, CASE WHEN code IS NOT NULL THEN 'rejected'
+         WHEN tradeselectpositionuid IN (SELECT tradeselectpositionuid FROM positions) THEN 'updated' ELSE 'inserted' END,
+       code, CASE WHEN code = 'parent' THEN book END
+FROM d
+"""
+
 POSITIONS_DELETE_MATCHING_SQL = f"""
 SELECT * FROM positions WHERE tradeselectpositionuid NOT IN ({FEED_KEYS_SQL})
 """
@@ -298,6 +343,7 @@ SELECT * FROM positions WHERE tradeselectpositionuid IN ({FEED_KEYS_SQL})
 """
 
 REFERENCE_SQL = {
+    "positions_load_outcomes": POSITIONS_LOAD_OUTCOMES_SQL,
     "positions_equalize_counts": POSITIONS_EQUALIZE_COUNTS_SQL,
     "positions_delete_matching": POSITIONS_DELETE_MATCHING_SQL,
     "positions_delete_not_matching": POSITIONS_DELETE_NOT_MATCHING_SQL,

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-MODULES = ["orders", "positions", "feed", "feed_columns", "activity", "runlog", "partitions", "key_sets", "catalog"]
+MODULES = ["orders", "positions", "feed", "feed_columns", "activity", "runlog", "partitions", "key_sets", "catalog", "reconcile"]
 
 
 def reference_cases():
