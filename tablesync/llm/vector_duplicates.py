@@ -1,13 +1,13 @@
-"""Group near-duplicate vectors by cosine, comparing only within cells.
+"""Group near-duplicate vectors by cosine, comparing all pairs that can be near.
 
 Equal vectors are first folded into one. Spherical k-means on a bounded sample then gives cell
-centres, and every vector has a home cell: the one whose centre is nearest. It also visits the cells
-whose border it is close to, since a partner may live there. Close means that the distance from the
-plane midway between the two centres is at most ``reach`` times what a difference of the greatest
-length allowed has along one direction on average; a ``reach`` of the square root of the number of
-components finds every pair, at the price of many more visits. Cells are cut into blocks of bounded
-size; a task compares two blocks with one matrix product, counts links and passes on only a tree of
-each connected group, not its pairs.
+centres, and every vector has a home cell: the one whose centre is nearest. Two near vectors with
+different homes lie on either side of the plane midway between the two centres, so neither is
+further from it than their difference is long. A vector meets the cells for which that holds, which
+leaves out no pair. Tight groups meet few cells; vectors spread evenly meet nearly all of them, and
+the work then grows with the square of their number. Cells are cut into blocks of bounded size; a
+task compares two blocks with matrix products, counts links for both ends and passes on only a tree
+of each connected group, not its pairs.
 
 Vectors that are NULL, zero, hold NULL or non-finite components, or have fewer components than the
 longest of the table link with nothing. Repeated rows are linked with each other. An empty
@@ -27,7 +27,11 @@ from tablesync.llm.components import connected_components
 from tablesync.session import checkpoint_root
 
 #: Vectors that the centres are fitted on, vectors a cell should hold, cells, and vectors in a block.
-SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 1000, 2048, 2048
+SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 8192, 256, 8192
+#: From so many blocks on they grow, up to so many times, so that vectors are sent to fewer tasks.
+MANY_BLOCKS, MOST_GROWTH = 64, 8
+#: Vectors on each side of a matrix product.
+TILE = 2048
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -48,9 +52,9 @@ def centres(x: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
     return found
 
 
-def _cells(c: np.ndarray, least: float, reach: float):
-    """A row for each cell that a vector is in; ``home`` says which one is its own."""
-    border = np.sqrt(2 - 2 * least) * min(1, reach / np.sqrt(c.shape[1])) + 1e-9
+def _cells(c: np.ndarray, least: float, reach: float | None):
+    """Adds each vector's home cell, and all cells that may hold a partner."""
+    border = np.sqrt(2 - 2 * least) * (1 if reach is None else min(1, reach / np.sqrt(c.shape[1])))
     apart = np.linalg.norm(c[:, None] - c[None], axis=2)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,33 +63,51 @@ def _cells(c: np.ndarray, least: float, reach: float):
                 some = part.iloc[at:at + 4096]
                 near = unit(some.vector) @ c.T
                 home = near.argmax(1)
-                row, cell = np.nonzero(near.max(1)[:, None] - near <= border * apart[home])
-                yield some.iloc[row].assign(cell=cell, home=home[row] == cell)
+                meets = near.max(1)[:, None] - near <= border * apart[home] + 1e-9
+                yield some.assign(cell=home, meets=[np.flatnonzero(m) for m in meets])
     return run
 
 
 def _compare(least: float):
+    """Compares two blocks, or one with itself: each pair once, counted for both ends."""
     def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        left, right = part[part.side == 0], part[part.side == 1]
-        a, b = left.id.to_numpy(), right.id.to_numpy()
-        near = (unit(left.vector) @ unit(right.vector).T >= least) & (a[:, None] != b[None])
-        links = near @ right.copies.to_numpy().astype(float)
-        of_left, of_right = a.copy(), b.copy()
-        rows, columns = np.nonzero(near)
-        while True:  # the smallest id spreads through each group
-            before = of_left.sum(dtype=float), of_right.sum(dtype=float)
-            np.minimum.at(of_right, columns, of_left[rows])
-            np.minimum.at(of_left, rows, of_right[columns])
-            if before == (of_left.sum(dtype=float), of_right.sum(dtype=float)):
-                break
-        return pd.concat([pd.DataFrame({"id": a, "links": links.astype(np.int64), "root": of_left}),
-                          pd.DataFrame({"id": b, "links": 0, "root": of_right})]).query("links > 0 or id != root")
+        same = key[0] == key[1]
+        sides = [part[~part.second], part if same else part[part.second]]
+        ids, copies = [s.id.to_numpy() for s in sides], [s.copies.to_numpy() for s in sides]
+        x = [unit(s.vector) for s in sides]
+        links = [np.zeros(len(i)) for i in ids]
+        trees = []
+        for s in range(0, len(ids[0]), TILE):
+            for t in range(s if same else 0, len(ids[1]), TILE):
+                a, b = slice(s, s + TILE), slice(t, t + TILE)
+                near = x[0][a] @ x[1][b].T >= least
+                rows, columns = np.nonzero(np.triu(near, 1) if same and s == t else near)
+                if not len(rows):
+                    continue
+                of_a, of_b = ids[0][a].copy(), ids[1][b].copy()
+                links[0][a] += np.bincount(rows, copies[1][b][columns], len(of_a))
+                links[1][b] += np.bincount(columns, copies[0][a][rows], len(of_b))
+                while True:  # the smallest id spreads through each group
+                    before = of_a.copy(), of_b.copy()
+                    np.minimum.at(of_b, columns, of_a[rows])
+                    np.minimum.at(of_a, rows, of_b[columns])
+                    if (before[0] == of_a).all() and (before[1] == of_b).all():
+                        break
+                trees += [pd.DataFrame({"id": ids[0][a], "links": 0, "root": of_a}), pd.DataFrame({"id": ids[1][b], "links": 0, "root": of_b})]
+        counted = [pd.DataFrame({"id": i, "links": n.astype(np.int64), "root": i}) for i, n in zip(ids, links)]
+        edges = pd.concat([counted[0][:0], *trees]).query("id != root").drop_duplicates()
+        return pd.concat([*(c[c.links > 0] for c in counted), edges])
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float = 1.0, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = None, key: str = "vec_id",
+                 vector: str = "embedding") -> DataFrame:
     """``key``, ``n_links`` (other vectors with a cosine of ``least`` or more), ``component_id`` (the
-    smallest key within reach) and ``kept`` (that key's own row)."""
+    smallest key that links lead to) and ``kept`` (that key's own row).
+
+    All links are found, unless a ``reach`` below the square root of the number of components narrows the
+    border in which vectors meet other cells: less work, for links that may be missed.
+    """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -96,17 +118,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float = 1.0, key
     total = distinct.count()
     alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if total:
+        growth = min(MOST_GROWTH, max(1, total // (MANY_BLOCKS * PER_CELL)))
         sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
-        c = centres(unit(sample.vector), max(1, min(MOST_CELLS, total // PER_CELL)))
-        placed = distinct.mapInPandas(_cells(c, least, reach), "vector array<double>, id long, copies long, cell int, home boolean").checkpoint()
+        c = centres(unit(sample.vector), max(1, min(MOST_CELLS, total // (PER_CELL * growth))))
+        placed = distinct.mapInPandas(
+            _cells(c, least, reach), "vector array<double>, id long, copies long, cell int, meets array<int>").checkpoint()
         # At most as many rows as there are cells.
-        sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        dealt = placed.join(F.broadcast(sizes), "cell").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        sides = [dealt.filter("home").withColumns({"i": F.col("own"), "side": F.lit(0)}).withColumn("j", other),
-                 dealt.withColumns({"j": F.col("own"), "side": F.lit(1)}).withColumn("i", other)]
-        found = (sides[0].unionByName(sides[1]).select("cell", "i", "j", "side", "id", "copies", "vector")
-                 .groupBy("cell", "i", "j").applyInPandas(_compare(least), "id long, links long, root long").checkpoint())
+        sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (BLOCK * growth)).cast("int").alias("blocks")).checkpoint()
+        block = lambda cell, place: F.shiftleft(F.col(cell).cast("long"), 32) + place
+        own = placed.join(F.broadcast(sizes), "cell").withColumn("own", block("cell", F.pmod(F.xxhash64("id"), F.col("blocks")))).drop("blocks")
+        met = (own.withColumn("met", F.explode("meets")).join(F.broadcast(sizes.withColumnRenamed("cell", "met")), "met")
+               .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("other", block("met", F.col("place"))))
+        found = (met.select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).alias("second"),
+                            "id", "copies", "vector")
+                 .groupBy("i", "j").applyInPandas(_compare(least), "id long, links long, root long").checkpoint())
         groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
         linked = found.groupBy("id").agg(F.sum("links").alias("links"))
         known = (distinct.join(linked, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -35,6 +35,19 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_links_across_cell_borders_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "PER_CELL", 50)
+    rng = np.random.default_rng(4)
+    x, aside = rng.normal(size=(2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.901, 0.92, (1500, 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine ** 2) * aside])
+    found = vector_duplicates.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(i, 1, i % 1500) for i in range(3000)}
+
+
 def test_archives_survive_record_starts_inside_payloads(spark, workdir):
     fake = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     rows = [(1, "u", "x" * 1200 + fake * 3), (2, None, None), (3, "a b", "é"), (4, "a", fake), (5, "a", "y" * 1000), (6, "a", "y" * 1000), (7, "a", "é")]
