@@ -28,13 +28,18 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a hash of the whole row: ids can be missing or shared by different documents."""
+    return docs.withColumn("_row", F.xxhash64(*[part for c in docs.columns for part in (F.col(c).isNull(), F.col(c))]))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and repeated rows once."""
-    groups = ngram_join.similar_documents(docs)
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    # Documents without an id are told apart by their text.
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return kept.dropDuplicates(["doc_id", "_unnamed"]).select(docs.columns)
+    rows = with_row_key(docs)
+    groups = ngram_join.similar_documents(rows, key="_row").select("_row", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,12 +49,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come near their targets.
-
-    Rows that share an id are taken as often as the one of them that is taken least.
-    """
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies")).filter("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """Repeat or leave out documents so that the sources come near their targets."""
+    rows = with_row_key(docs)
+    copies = (mixing.mix(rows, key="_row").groupBy("_row").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_equal"))
+              .filter("_copies > 0").checkpoint())
+    taken = rows.join(copies.filter("_equal = 1"), "_row")
+    repeated = copies.filter("_equal > 1")
+    if not repeated.isEmpty():  # one of the equal rows stands for all of them
+        taken = taken.unionByName(rows.join(repeated, "_row").dropDuplicates(["_row"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(docs.columns)
 
 

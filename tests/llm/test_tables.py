@@ -87,3 +87,20 @@ def test_pipeline_keeps_whole_documents(spark, docs, workdir):
             assert {1, 4, 8, 16} <= {r.doc_id for r in stored.collect()} and stored.filter("doc_id IN (2, 3, 9)").count() == 0
             assert stored.filter("doc_id = 16").count() == 1
     assert corpus_pipeline.run(spark, workdir).columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
+
+
+def test_documents_that_share_an_id_or_have_none_are_kept(spark, workdir):
+    """Made-up documents of 20 to 29 words, all different but for one near copy and one repeated row."""
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(20 + i % 10))
+    rows = [([None, 7, i][i % 3], text(i), "en", f"s{i % 2}", 0) for i in range(300)]
+    extra = [(None, "", "en", "s0", 0), (7, "", "en", "s1", 0), (1000, text(9) + " more", "en", "s0", 0), rows[0]]
+    docs = spark.createDataFrame(rows + extra, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, workdir)
+    near = {text(9), text(9) + " more"}
+    found = [r.text for r in kept.collect()]
+    assert len(found) == 302 and {t for _, t, *_ in rows} - near < set(found) and len(near & set(found)) == 1
+    mixed = [tuple(r) for r in corpus_pipeline.target_mix(spark, docs, workdir).collect()]
+    assert set(mixed) <= set(rows + extra) and {None, 7} < {r[0] for r in mixed}
+    words = lambda some, source: sum(len(r[1].split()) for r in some if r[3] == source)
+    total = sum(words(rows + extra, s) for s in ("s0", "s1"))
+    assert abs(words(mixed, "s0") - total / 3) <= 15 and abs(words(mixed, "s1") - total * 2 / 3) <= 15
