@@ -9,8 +9,8 @@ the work then grows with the square of their number. Cells are cut into blocks o
 task compares two blocks with matrix products, counts links for both ends and passes on only a tree
 of each connected group, not its pairs.
 
-Vectors that are NULL, zero, hold NULL or non-finite components, or have fewer components than the
-longest of the table link with nothing. Repeated rows are linked with each other. An empty
+Vectors that are NULL, zero, or hold NULL or non-finite components link with nothing. Vectors with
+different numbers of components are never near; each number is compared for itself. Repeated rows are linked with each other. An empty
 table gives an empty result.
 """
 
@@ -59,9 +59,9 @@ def _cells(c: np.ndarray, least: float, reach: float | None):
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for at in range(0, len(part), 4096):
-                some = part.iloc[at:at + 4096]
-                near = unit(some.vector) @ c.T
+            for _, some in part.groupby([part.vector.map(len), np.arange(len(part)) // 4096]):
+                x = unit(some.vector)[:, :c.shape[1]]  # leaving out components brings vectors no further apart
+                near = x @ c[:, :x.shape[1]].T
                 home = near.argmax(1)
                 meets = near.max(1)[:, None] - near <= border * apart[home] + 1e-9
                 yield some.assign(cell=home, meets=[np.flatnonzero(m) for m in meets])
@@ -110,8 +110,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    fine = (F.size("vector") == size) & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(
+    fine = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(
         "vector", lambda v: v != 0)
     usable = F.coalesce(fine & F.col("id").isNotNull(), F.lit(False))
     distinct = rows.filter(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
@@ -119,7 +118,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
     alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if total:
         growth = min(MOST_GROWTH, max(1, total // (MANY_BLOCKS * PER_CELL)))
-        sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
+        usual = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()["size"]
+        sample = distinct.filter(F.size("vector") == usual).orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
         c = centres(unit(sample.vector), max(1, min(MOST_CELLS, total // (PER_CELL * growth))))
         placed = distinct.mapInPandas(
             _cells(c, least, reach), "vector array<double>, id long, copies long, cell int, meets array<int>").checkpoint()
@@ -131,7 +131,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
                .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("other", block("met", F.col("place"))))
         found = (met.select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).alias("second"),
                             "id", "copies", "vector")
-                 .groupBy("i", "j").applyInPandas(_compare(least), "id long, links long, root long").checkpoint())
+                 .groupBy("i", "j", F.size("vector")).applyInPandas(_compare(least), "id long, links long, root long").checkpoint())
         groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
         linked = found.groupBy("id").agg(F.sum("links").alias("links"))
         known = (distinct.join(linked, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

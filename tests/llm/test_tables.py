@@ -48,6 +48,13 @@ def test_links_across_cell_borders_are_all_found(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(i, 1, i % 1500) for i in range(3000)}
 
 
+def test_vectors_of_each_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "PER_CELL", 2)
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0, None, 0.0, 0.0])]
+    found = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)}
+
+
 def test_archives_survive_record_starts_inside_payloads(spark, workdir):
     fake = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     rows = [(1, "u", "x" * 1200 + fake * 3), (2, None, None), (3, "a b", "é"), (4, "a", fake), (5, "a", "y" * 1000), (6, "a", "y" * 1000), (7, "a", "é")]
