@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -252,7 +251,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame, segment: int | None
              .groupBy("after").agg(F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved")))
 
     rows = _shards(distinct.join(below, "after", "left").fillna(0, ["leaves", "saved"]), shard_rows)
-    nodes = rows.groupBy("shard").applyInPandas(partial(_nodes, segment=segment), NODE_FIELDS).checkpoint()
+    nodes = rows.groupBy("shard").applyInPandas(lambda shard: _nodes(shard, segment), NODE_FIELDS).checkpoint()
     lowest, sums = ("conv_id", "parent_conv_id", "parent", "ends_sha256"), ("n_convs", "n_children", "n_leaves", "saved_tokens")
     shared = (nodes.where("node IS NOT NULL").groupBy("node")
               .agg(F.min("depth").alias("depth"), *[F.min(c).alias(c) for c in lowest], *[F.sum(c).alias(c) for c in sums]).checkpoint())

@@ -15,8 +15,6 @@ stop at the largest or smallest value. Other columns are ignored, and an empty t
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -86,7 +84,8 @@ def _top(rows: DataFrame, anchors: DataFrame, k: int, blocks: tuple[int, int]) -
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
 
     grid = [dealt(rows, "i", "j", *blocks), dealt(anchors, "j", "i", *blocks[::-1])]
-    found = grid[0].groupBy("size", "i", "j").cogroup(grid[1].groupBy("size", "i", "j")).applyInPandas(partial(_search, k=k), FOUND)
+    sides = [side.groupBy("size", "i", "j") for side in grid]
+    found = sides[0].cogroup(sides[1]).applyInPandas(lambda block, wanted: _search(block, wanted, k), FOUND)
     # Spark cuts each task's rows down to k before it shuffles them.
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
