@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.sources.store import TableStore
 
@@ -32,6 +33,14 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def log_rows(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows as literals of one task, which needs no Python worker."""
+    fields = [c.split() for c in columns.split(", ")]
+    text = lambda v: v.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(v, datetime) else v
+    items = [F.struct(*[F.lit(text(v)).cast(kind).alias(name) for v, (name, kind) in zip(row, fields)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*items))) if rows else spark.createDataFrame([], columns)
+
+
 class RunLog:
     """Buffered writer of run and action rows for one run at a time."""
 
@@ -67,8 +76,7 @@ class RunLog:
 
     def _write_run(self) -> None:
         cols = [c.split()[0] for c in RUNS_SCHEMA.split(", ")]
-        row = (*[self.run[c] for c in cols], self._entry)
-        frame = self.spark.createDataFrame([row], f"{RUNS_SCHEMA}, entry string").coalesce(1)
+        frame = log_rows(self.spark, [(*[self.run[c] for c in cols], self._entry)], f"{RUNS_SCHEMA}, entry string")
         self.store.replace_partitions(self.runs_table, frame, ["entry"])
 
     def write_line(self, action: str, comment: str) -> None:
@@ -124,7 +132,7 @@ class RunLog:
         self.flush(close=True)
 
     def actions_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(self._actions, ACTIONS_SCHEMA)
+        return log_rows(self.spark, self._actions, ACTIONS_SCHEMA)
 
     def flush(self, close: bool = False) -> None:
         """Append buffered action rows (and the run row when closing) to the store."""

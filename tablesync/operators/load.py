@@ -319,6 +319,8 @@ class Loader:
         number_copies = list(keys) != pk or (mode != "UPDATE" and not source_unique)
         aligned, shared = self.prepare(source, spec, mode, order_by, where, hint, number_copies=number_copies)
         order = list(order_by) + ["_copy"]
+        # The source says which target rows take part and is then joined to them: read and type it once.
+        aligned = self.store.stage(f"{target}_{mode.lower()}_typed", aligned)
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
                            entry_ts, insert_values, source_unique)
 

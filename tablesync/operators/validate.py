@@ -142,15 +142,13 @@ def align_columns(source: DataFrame, spec: TargetSpec, keep: list[str] | None =
     cols = []
     for name in shared:
         src_name = by_lower[name.lower()]
-        src_type = source.schema[src_name].dataType
         raw = F.col(src_name)
-        typed = to_target_type(raw, src_type, spec.field(name).dataType, spec.text_formats.get(name))
-        cols += [typed.alias(name), raw.cast("string").alias(f"_raw_{name}"),
-                 (raw.isNotNull() & typed.isNull()).alias(f"_bad_{name}")]
-    for k in keep or []:
-        if k not in shared:
-            cols.append(F.col(k))
-    return source.select(*cols), shared
+        typed = to_target_type(raw, source.schema[src_name].dataType, spec.field(name).dataType, spec.text_formats.get(name))
+        cols += [typed.alias(name), raw.cast("string").alias(f"_raw_{name}")]
+    cols += [F.col(k) for k in keep or [] if k not in shared]
+    # A projection of its own, so that each value is typed once and not again for its flag.
+    flags = [(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()).alias(f"_bad_{name}") for name in shared]
+    return source.select(*cols).select("*", *flags), shared
 
 
 def first_failure(shared: list[str], spec: TargetSpec, required: tuple[str, ...] | None = None) -> tuple[Column, Column]:

@@ -22,25 +22,25 @@ from tablesync.operators.load import Loader, LoadReport
 from tablesync.operators.validate import RejectedRowsError, TargetSpec
 from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_KEY_SQL, FEED_LATEST_PER_KEY_SQL, FEED_ORDER, FEED_TARGET_COLUMNS,
                                   POSITIONS_SCHEMA, POSITIONS_SPEC, first_failure_sql,
-                                  feed_key, latest_per_key, read_feed, read_positions)
+                                  feed_key, latest_per_key, read_feed)
 from tablesync.session import new_work_dir
 from tablesync.sources.rejects import reject_schema, stored_reject_schema
 from tablesync.sources.store import TableStore
-from tablesync.sources.tables import read_table
+from tablesync.sources.tables import read_table, table_path
 
 REJECT_TABLE = "err_positions"
 REJECT_COLUMNS = [f.name for f in reject_schema(POSITIONS_SCHEMA).fields]
 
 
 class PositionsJob:
-    """A store holding a working copy of ``positions``, a run log and a loader for one run."""
+    """A store whose ``positions`` begin with the data folder's, a run log and a loader for one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str, run_id: int | None = None,
                  load_ts: str = DEFAULT_LOAD_TS, root: str | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.store = TableStore(spark, root or new_work_dir(spark, job))
         if not self.store.exists("positions"):
-            self.store.overwrite("positions", read_positions(spark, data_dir))
+            self.store.adopt("positions", table_path(data_dir, "positions"))
         self.run_id = run_id if run_id is not None else next_run_id(spark, data_dir)
         self.load_ts = load_ts
         self.run_log = RunLog(self.store)

@@ -6,6 +6,9 @@ construction: the new snapshot is written next to the current one and only becom
 write commits. A failed write leaves the previous snapshot current and untouched. Appends add files
 to the current snapshot through Spark's commit protocol, so a failed append adds nothing.
 
+A table can also begin with Parquet files that lie elsewhere (``adopt``): its first snapshot names their folder
+and holds only what is added to them, so nothing is copied and the adopted files are only ever read.
+
 Listing goes through Hadoop's FileSystem API, so the root may be on HDFS, S3 or a local disk.
 """
 
@@ -14,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Names the adopted files in a snapshot; Spark doesn't read files that begin with an underscore.
+BASE = "_base"
+
 
 class TableStore:
     """Named tables under one root folder, read and written as whole DataFrames."""
@@ -60,11 +66,31 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
         return f"{self._table_dir(name)}/v{versions[-1]:06d}"
 
+    def adopt(self, name: str, path: str) -> str:
+        """Begin a table with the Parquet files at ``path``, without copying them."""
+        folder = self._next_version_dir(name)
+        for leaf, text in ((BASE, path), ("_SUCCESS", "")):
+            out = self._fs.create(self._Path(folder, leaf))
+            out.write(bytearray(text.encode()))
+            out.close()
+        return folder
+
+    def _base(self, folder: str) -> list[str]:
+        """The adopted files that a snapshot adds to, if any."""
+        if not self._fs.exists(self._Path(folder, BASE)):
+            return []
+        source = self._fs.open(self._Path(folder, BASE))
+        try:
+            return [bytes(source.readAllBytes()).decode()]
+        finally:
+            source.close()
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.location(name))
+        folder = self.location(name)
+        return reader.parquet(*self._base(folder), folder)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new snapshot; it becomes current only when the write commits."""
