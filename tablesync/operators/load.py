@@ -45,7 +45,8 @@ from tablesync.operators.validate import (CHECK_ORDER, DuplicateSourceRowError,
                                           NoSharedColumnError, RejectedRowsError, TargetSpec,
                                           UnknownNameError, UnknownOperationError, align_columns,
                                           error_message, first_failure, to_target_type)
-from tablesync.sources.rejects import REJECT_ERROR_FIELDS, route_to_partitions, value_as_text
+from tablesync.sources.partitions import IntervalTables
+from tablesync.sources.rejects import route_to_partitions, value_as_text
 from tablesync.sources.store import TableStore
 
 MODES = ("INSERT", "APPEND", "REPLACE", "UPDATE", "MERGE", "EQUALIZE")
@@ -109,9 +110,10 @@ def _check_names(names, spec: TargetSpec, what: str) -> list[str]:
 class Loader:
     """Runs loads and deletes against tables of a store, logging to a run log when given one."""
 
-    def __init__(self, store: TableStore, run_log: RunLog | None = None):
+    def __init__(self, store: TableStore, run_log: RunLog | None = None, reject_tables: IntervalTables | None = None):
         self.store = store
         self.run_log = run_log
+        self.reject_tables = reject_tables  # where reject tables are kept, if not in the store
 
     # ------------------------------------------------------------------ helpers
     def insert_rows(self, df: DataFrame, spec: TargetSpec, insert_values: dict, prefix: str = "") -> DataFrame:
@@ -193,7 +195,9 @@ class Loader:
         return classified.select(*keep)
 
     def _write_rejects(self, reject_table: str | None, rejects: DataFrame) -> None:
-        if reject_table:
+        if reject_table and self.reject_tables:
+            self.reject_tables.append(reject_table, rejects)
+        elif reject_table:
             self.store.append(reject_table, route_to_partitions(rejects), partition_by=["hi"])
 
     def _log_begin(self, action: str) -> None:

@@ -1,20 +1,18 @@
 """The reject table's layout, its interval partitions, their listing and their retention.
 
-The reject table is range-partitioned on ``err_tag`` in intervals 10,000 wide from 1 (folder
-``hi=<exclusive bound>``), with tags below 1 in a seed partition that is never listed or dropped.
+The reject table is range-partitioned on ``err_tag`` in intervals 10,000 wide from 1 (``hi`` is the exclusive
+bound), with tags below 1 in a seed partition that is never listed or dropped.
 The run log's actions table can be partitioned the same way on ``run_id``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablesync.operators.audit import RunLog
 from tablesync.plans.feed import POSITIONS_SCHEMA
 from tablesync.session import new_work_dir
-from tablesync.sources.partitions import (drop_list, drop_old_partitions, interval_partitions, parse_table_list,
-                                          register_partitioned)
+from tablesync.sources.partitions import IntervalTables, parse_table_list
 from tablesync.sources.rejects import partition_counts, reject_layout, reject_schema, route_to_partitions
 from tablesync.sources.store import TableStore
 from tablesync.sources.tables import read_table
@@ -27,60 +25,55 @@ RUN_LOG_TABLE = "load_actions"
 def reject_table_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Derive the reject table of ``positions`` and create it, empty and partitioned on the tag."""
     positions = read_table(spark, data_dir, "positions")
-    store = TableStore(spark, root or new_work_dir(spark, "reject_table_layout"))
-    empty = spark.createDataFrame([], reject_schema(positions.schema))
-    store.overwrite("err_positions", route_to_partitions(empty), partition_by=["hi"])
+    tables = IntervalTables(spark, root or new_work_dir(spark, "reject_table_layout"))
+    tables.create("err_positions", reject_schema(positions.schema), "err_tag")
     return reject_layout(spark, positions.schema)
 
 
-def partitioned_store(spark: SparkSession, data_dir: str, tables: list[str], job: str,
-                      root: str | None = None) -> tuple[TableStore, dict[str, str]]:
-    """Write each listed table partitioned by its interval bound and register it in the catalog."""
-    store = TableStore(spark, root or new_work_dir(spark, job))
-    catalog = {}
-    for name in tables:
-        df = route_to_partitions(read_table(spark, data_dir, name), PARTITION_COLUMNS[name])
-        location = store.overwrite(name, df, partition_by=["hi"])
-        catalog[name] = register_partitioned(spark, location, df.schema)
-    return store, catalog
+def stored_tables(spark: SparkSession, data_dir: str, names: list[str], root: str) -> IntervalTables:
+    """The listed tables, stored in partitions by interval."""
+    tables = IntervalTables(spark, root)
+    for name in names:
+        tables.store(name, read_table(spark, data_dir, name), PARTITION_COLUMNS[name])
+    return tables
 
 
 def reject_partition_routing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every reject row with ``hi``, its partition's upper bound, written partitioned by ``hi``."""
-    store, catalog = partitioned_store(spark, data_dir, ["reject_log"], "reject_partition_routing", root)
-    return spark.table(catalog["reject_log"])
+    """Every reject row with ``hi``, its partition's upper bound, stored partitioned by ``hi``."""
+    return stored_tables(spark, data_dir, ["reject_log"], root or new_work_dir(spark, "reject_partition_routing")).read("reject_log")
+
 
+def reject_partition_info(spark: SparkSession, data_dir: str, tables: str = "reject_log") -> DataFrame:
+    """Non-empty interval partitions of the listed tables with their bounds and row counts.
 
-def reject_partition_info(spark: SparkSession, data_dir: str, tables: str = "reject_log",
-                          root: str | None = None) -> DataFrame:
-    """Non-empty interval partitions of the listed tables with their bounds and row counts."""
-    names = parse_table_list(tables)
-    _, catalog = partitioned_store(spark, data_dir, names, "reject_partition_info", root)
+    The bound follows from one column, so that column is all that is read, and nothing is written.
+    """
     out = None
-    for name in names:
-        part = partition_counts(name, spark.table(catalog[name]))
+    for name in parse_table_list(tables):
+        part = partition_counts(name, route_to_partitions(read_table(spark, data_dir, name), PARTITION_COLUMNS[name]))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def partition_drop_list(spark: SparkSession, data_dir: str, tables: str = "reject_log, load_actions",
-                        keep: int = 2) -> DataFrame:
-    """The interval partitions retention would drop, with the run log's table ordered last."""
-    parts = None
-    for name in parse_table_list(tables):
-        p = interval_partitions(name, route_to_partitions(read_table(spark, data_dir, name), PARTITION_COLUMNS[name]))
-        parts = p if parts is None else parts.unionByName(p)
-    return drop_list(parts, keep, RUN_LOG_TABLE)
+def _retention(spark: SparkSession, data_dir: str, names: list[str], keep: int, root: str) -> tuple[IntervalTables, DataFrame]:
+    """Store the tables, drop their old partitions in a logged run, and return the tables and the drop list."""
+    tables = stored_tables(spark, data_dir, names, root)
+    log = RunLog(TableStore(spark, root))
+    log.open_run(0, "drop_old_partitions", f"retention of {', '.join(names)}")
+    dropped = tables.drop_old(keep, RUN_LOG_TABLE, log)
+    log.close_run()
+    return tables, dropped
+
+
+def partition_drop_list(spark: SparkSession, data_dir: str, tables: str = "reject_log, load_actions", keep: int = 2,
+                        root: str | None = None) -> DataFrame:
+    """The interval partitions that retention dropped, in order, with the run log's table last."""
+    return _retention(spark, data_dir, parse_table_list(tables), keep, root or new_work_dir(spark, "partition_drop_list"))[1]
 
 
 def reject_partition_retention(spark: SparkSession, data_dir: str, keep: int = 2, root: str | None = None) -> DataFrame:
     """Keep the newest ``keep`` interval partitions and the seed; drop the rest; return survivors."""
-    store, catalog = partitioned_store(spark, data_dir, ["reject_log"], "reject_partition_retention", root)
-    log = RunLog(store)
-    log.open_run(0, "drop_old_partitions", "retention of reject_log")
-    drop_old_partitions(spark, catalog, keep, RUN_LOG_TABLE, log)
-    log.close_run()
-    return spark.table(catalog["reject_log"])
+    return _retention(spark, data_dir, ["reject_log"], keep, root or new_work_dir(spark, "reject_partition_retention"))[0].read("reject_log")
 
 
 # Reference SQL (DuckDB) for partition routing, listing and retention (width 10,000 from 1).

@@ -1,10 +1,9 @@
-"""Interval-partitioned tables in Spark's catalog: listing partitions and dropping old ones.
+"""Interval-partitioned tables in Spark's catalog: storing rows, listing partitions and dropping old ones.
 
-A table written with ``partitionBy('hi')`` is registered as an external catalog table over its
-folder. ``partition_info`` lists its partitions with counts; ``drop_old_partitions`` ranks the
-interval partitions of each table by their upper bound as a number (not as text: 100001 is newer
-than 90001), keeps the newest N and the seed, and runs one ``ALTER TABLE ... DROP PARTITION`` per
-older partition. Dropping changes only the catalog, so kept partitions are never rewritten.
+``IntervalTables`` keeps managed tables that are partitioned by ``hi``, the upper bound of each row's interval. Retention
+ranks the interval partitions of each table by their bound as a number (not as text: 100001 is newer than 90001), keeps
+the newest N and the seed, and runs one ``ALTER TABLE ... DROP PARTITION`` for each older one. That takes the partition out
+of the table and removes its files; kept partitions are never rewritten.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablesync.operators.audit import RunLog
 from tablesync.operators.ordering import with_position
-from tablesync.sources.rejects import PARTITION_START
+from tablesync.sources.rejects import PARTITION_START, route_to_partitions
 
 
 def parse_table_list(text: str) -> list[str]:
@@ -26,21 +25,64 @@ def parse_table_list(text: str) -> list[str]:
     return [t for t in re.sub(r"\s+", "", text or "").lower().split(",") if t]
 
 
-def register_partitioned(spark: SparkSession, location: str, schema: StructType, name: str | None = None,
-                         partition_column: str = "hi") -> str:
-    """Register a ``partition_column``-partitioned Parquet folder as an external catalog table."""
-    name = name or f"tablesync_{uuid.uuid4().hex[:10]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition_column)
-    spark.sql(f"CREATE TABLE `{name}` ({cols}, `{partition_column}` bigint) USING parquet "
-              f"PARTITIONED BY (`{partition_column}`) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-    return name
+class IntervalTables:
+    """Managed tables in a database of their own, whose files lie under ``root``.
 
+    The database and its tables are made here, so dropping a partition only removes files that this object wrote.
+    """
 
-def interval_partitions(table_name: str, partitioned: DataFrame, start: int = PARTITION_START) -> DataFrame:
-    """Distinct non-seed interval partitions of a table: ``(table_name, hi)``."""
-    return (partitioned.where(F.col("hi") > F.lit(start)).select("hi").distinct()
-            .select(F.lit(table_name.lower()).alias("table_name"), F.col("hi").cast("bigint").alias("hi")))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.database = f"tablesync_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{root.rstrip('/')}/{self.database}'")
+        self._columns: dict[str, str] = {}
+
+    def _name(self, table: str) -> str:
+        return f"{self.database}.`{table.lower()}`"
+
+    def create(self, table: str, schema: StructType, column: str) -> None:
+        """An empty table whose rows go to partitions by the value of ``column``."""
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {self._name(table)} ({fields}, hi bigint) USING parquet PARTITIONED BY (hi)")
+        self._columns[table.lower()] = column
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows, whose columns are matched by name. Rebalancing gives a partition few files and splits large ones."""
+        routed = route_to_partitions(rows, self._columns[table.lower()])
+        routed.select(self.read(table).columns).hint("rebalance", "hi").write.insertInto(self._name(table))
+
+    def store(self, table: str, rows: DataFrame, column: str) -> None:
+        """Create a table from its first rows."""
+        self.create(table, rows.schema, column)
+        self.append(table, rows)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self._name(table))
+
+    def partitions(self, table: str) -> DataFrame:
+        """``(table_name, hi)`` of the interval partitions, from the catalog alone."""
+        bound = F.regexp_extract("partition", r"^hi=(\d+)$", 1).try_cast("bigint")
+        return (self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").select(F.lit(table.lower()).alias("table_name"), bound.alias("hi"))
+                .where(F.col("hi") > PARTITION_START))
+
+    def drop_old(self, keep: int = 2, last_table: str | None = None, run_log: RunLog | None = None) -> DataFrame:
+        """Drop all but the newest ``keep`` interval partitions of each table; returns the drop list.
+
+        Each drop is one logged action, in the order of the list, with ``last_table`` after all others.
+        """
+        parts = None
+        for table in self._columns:
+            found = self.partitions(table)
+            parts = found if parts is None else parts.unionByName(found)
+        # The list is bounded by the number of partitions; its position is written down before they go.
+        rows = drop_list(parts, keep, last_table).orderBy("position").collect()
+        for row in rows:
+            if run_log:
+                run_log.begin_action(f"Dropping partition hi={row['hi']} of {row['table_name']}")
+            self.spark.sql(f"ALTER TABLE {self._name(row['table_name'])} DROP PARTITION (hi={row['hi']})")
+            if run_log:
+                run_log.end_action("Done")
+        return self.spark.createDataFrame(rows, "position bigint, table_name string, hi bigint, rnk bigint")
 
 
 def drop_list(partitions: DataFrame, keep: int = 2, last_table: str | None = None) -> DataFrame:
@@ -54,26 +96,3 @@ def drop_list(partitions: DataFrame, keep: int = 2, last_table: str | None = Non
     last = F.when(F.col("table_name") == F.lit((last_table or "").lower()), 2).otherwise(1)
     ranked = with_position(old, [last.asc(), F.col("table_name").asc(), F.col("hi").asc()], "position")
     return ranked.select("position", "table_name", "hi", "rnk")
-
-
-def drop_old_partitions(spark: SparkSession, catalog_tables: dict[str, str], keep: int = 2,
-                        last_table: str | None = None, run_log: RunLog | None = None) -> DataFrame:
-    """Drop all but the newest ``keep`` interval partitions of each catalog table.
-
-    ``catalog_tables`` maps a table's name in the list to its catalog name. Returns the drop
-    list; each drop is one logged action, in list order, with ``last_table`` processed last.
-    """
-    parts = None
-    for name, cat in catalog_tables.items():
-        p = interval_partitions(name, spark.table(f"`{cat}`"))
-        parts = p if parts is None else parts.unionByName(p)
-    plan = drop_list(parts, keep, last_table)
-    # The drop list is bounded by the number of partitions: collecting it is metadata, not data.
-    for row in plan.orderBy("position").collect():
-        action = f"Dropping partition hi={row['hi']} of {row['table_name']}"
-        if run_log:
-            run_log.begin_action(action)
-        spark.sql(f"ALTER TABLE `{catalog_tables[row['table_name']]}` DROP IF EXISTS PARTITION (hi={int(row['hi'])})")
-        if run_log:
-            run_log.end_action("Done")
-    return plan

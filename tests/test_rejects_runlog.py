@@ -1,6 +1,7 @@
 """Reject capture, interval partitions and retention, and the run log's nesting."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -8,8 +9,8 @@ from tablesync import Loader, TableStore
 from tablesync.operators.audit import RunLog
 from tablesync.plans.feed import POSITIONS_SCHEMA, POSITIONS_SPEC
 from tablesync.plans.runlog import unfinished, with_depth
-from tablesync.sources.partitions import drop_old_partitions, register_partitioned
-from tablesync.sources.rejects import interval_upper_bound, reject_schema, route_to_partitions
+from tablesync.sources.partitions import IntervalTables
+from tablesync.sources.rejects import interval_upper_bound, reject_schema
 
 FEED_COLS = ["tradeselectpositionuid", "revaldate", "bookmapid", "sourcesystemuid", "portfolioname",
              "bondidtypeuid", "bondid", "numlots", "tradeid"]
@@ -52,14 +53,34 @@ def test_interval_bounds(spark):
 
 
 def test_retention_ranks_bounds_as_numbers(spark, workdir):
-    store = TableStore(spark, workdir)
+    tables = IntervalTables(spark, workdir)
     rows = spark.createDataFrame([(t, "x") for t in [0, 5, 15000, 85000, 90001, 95000]], "err_tag bigint, v string")
-    loc = store.overwrite("rej", route_to_partitions(rows), partition_by=["hi"])
-    name = register_partitioned(spark, loc, route_to_partitions(rows).schema)
-    plan = drop_old_partitions(spark, {"rej": name}, keep=2)
-    assert [r.hi for r in plan.orderBy("position").collect()] == [10001, 20001]
-    left = sorted({r.hi for r in spark.table(name).collect()})
-    assert left == [1, 90001, 100001]
+    tables.store("rej", rows, "err_tag")
+    tables.store("runs", rows.withColumnRenamed("err_tag", "run_id"), "run_id")
+    files = {f: Path(f.removeprefix("file:")).stat().st_mtime_ns for f in tables.read("rej").where("hi IN (1, 90001, 100001)").inputFiles()}
+    store = TableStore(spark, workdir)
+    log = RunLog(store)
+    log.open_run(1, "retention", None)
+    plan = tables.drop_old(keep=2, last_table="rej", run_log=log)
+    log.close_run()
+    order = [("runs", 10001), ("runs", 20001), ("rej", 10001), ("rej", 20001)]
+    assert [(r.table_name, r.hi) for r in plan.orderBy("position").collect()] == order
+    actions = store.read("load_actions").where("end_ts IS NOT NULL").orderBy("seq").collect()
+    assert [r.action for r in actions] == [f"Dropping partition hi={hi} of {table}" for table, hi in order]
+    left = tables.read("rej")
+    assert sorted(r.err_tag for r in left.collect()) == [0, 85000, 90001, 95000]
+    # The files of dropped partitions are gone, and those of kept ones are as they were.
+    assert {f: Path(f.removeprefix("file:")).stat().st_mtime_ns for f in left.inputFiles()} == files
+    assert {p.name for p in Path(workdir).glob("*/rej/*")} >= {"hi=1"} and not list(Path(workdir).glob("*/rej/hi=10001"))
+
+
+def test_an_empty_reject_table_can_be_read_and_filled(spark, workdir):
+    tables = IntervalTables(spark, workdir)
+    tables.create("err_positions", reject_schema(POSITIONS_SCHEMA), "err_tag")
+    assert tables.read("err_positions").columns == [*reject_schema(POSITIONS_SCHEMA).names, "hi"] and tables.read("err_positions").count() == 0
+    row = {f.name: None for f in reject_schema(POSITIONS_SCHEMA).fields} | {"err_tag": 7, "entry_ts": dt.datetime(2024, 1, 1)}
+    tables.append("err_positions", spark.createDataFrame([tuple(row.values())], reject_schema(POSITIONS_SCHEMA)))
+    assert [(r.err_tag, r.hi) for r in tables.read("err_positions").collect()] == [(7, 10001)]
 
 
 def test_uneven_nesting_with_a_failure_inside(spark, workdir):
