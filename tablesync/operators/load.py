@@ -24,6 +24,9 @@ key for matching; the primary key stays the table's unique constraint, for inser
 it: such an update is a ``unique`` reject when a stored row has the new key, an earlier source row takes
 it, or several target rows would get it. A key given up in the same load does not become free.
 
+A target partitioned by its key (``partition_by``) is read and rewritten only in the partitions that an update or merge
+has rows for: Spark replaces those and leaves the files of all others as they are.
+
 Scale: the source is classified and staged once, so the new table, the reject rows and the counts
 all see the same rows. The target is joined once, with the staged source, by key; Spark shuffles
 both sides on the key (or broadcasts the source when AQE measures it small) and AQE splits a
@@ -35,6 +38,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -208,6 +213,22 @@ class Loader:
         if self.run_log:
             self.run_log.end_action(comment)
 
+    @staticmethod
+    def _partitioned(rows: DataFrame, spec: TargetSpec) -> DataFrame:
+        return rows.withColumns({name: F.expr(e) for name, e in spec.partition_by.items()})
+
+    def _in_partitions(self, table: DataFrame, rows: DataFrame, spec: TargetSpec) -> DataFrame:
+        """The part of ``table`` in the partitions of ``rows``.
+
+        Their values are collected (there are no more of them than partitions), so Spark lists and reads no other folders.
+        """
+        names = list(spec.partition_by)
+        found = self._partitioned(rows, spec).select(*names).distinct().collect()
+        wanted = [reduce(and_, [F.col(n).eqNullSafe(F.lit(r[n])) for n in names]) for r in found]
+        if len(names) == 1 and all(r[0] is not None for r in found):
+            return table.where(F.col(names[0]).isin([r[0] for r in found]))
+        return table.where(reduce(or_, wanted, F.lit(False)))
+
     # ------------------------------------------------------------------ loads
     def add_data(self, operation: str, target: str, source: DataFrame, spec: TargetSpec, *,
                  keys: list[str] | None = None, where: str | Column | None = None, hint: str | None = None,
@@ -312,10 +333,8 @@ class Loader:
                 self._raise_first(counts)
             self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
             new_rows = self.insert_rows(staged.where(F.col("_action") == "insert"), spec, insert_values)
-            if mode == "INSERT":
-                location = self.store.append(target, new_rows)
-            else:
-                location = self.store.overwrite(target, new_rows)
+            publish = self.store.append if mode == "INSERT" else self.store.overwrite
+            location = publish(target, self._partitioned(new_rows, spec), list(spec.partition_by))
             return LoadReport(mode, target, inserted=counts["inserted"], rejected=counts["rejected"],
                               location=location, staged=staged)
         # Copy ids order the inserts of new keys, so the first copy of a key is kept; a source
@@ -369,10 +388,14 @@ class Loader:
         if rekeys and not set(pk) <= set(shared):
             raise NoKeyError(f"source has only a part of the primary key {pk}")
         pairs = [(k, "_t_" + k) for k in keys]
+        part = bool(spec.partition_by) and mode in ("UPDATE", "MERGE") and not null_safe
+        if part:
+            t = self._in_partitions(t, aligned, spec)
+        versions = [v for v in spec.versions if v in shared] if not null_safe else []
         # Only target rows that a source row could meet take part, so a small source is broadcast.
         wanted = prefixed(aligned.select(*keys).distinct(), "_q_")
         near = t.join(wanted, key_condition(t, wanted, [(k, "_q_" + k) for k in keys], null_safe), "left_semi")
-        tkeys = near.select(*keys)
+        tkeys = near.select(*keys, *versions)
         if rekeys:
             tkeys = near.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*pk)).alias("_pk"))
         elif null_safe:
@@ -387,6 +410,9 @@ class Loader:
                     .withColumn("_err", F.when(several, F.lit("unique")).otherwise(F.col("_err")))
                     .withColumn("_moved", matched & ~F.struct(*pk).eqNullSafe(F.col("_t__pk"))).drop("_t__rows", "_t__pk"))
             moved = F.col("_moved")
+        if versions:
+            older = matched & (F.struct(*["_t_" + v for v in versions]) > F.struct(*versions))
+            rows = rows.withColumn("_older", older).drop(*["_t_" + v for v in versions])
         passing = F.col("_err").isNull()
         if mode == "UPDATE":
             action = F.when(~matched, "ignore").when(passing, "update").otherwise("reject")
@@ -394,8 +420,10 @@ class Loader:
             action = F.when(matched, "ignore").when(passing, "insert").otherwise("reject")
         else:
             action = F.when(passing, F.when(matched, "update").otherwise("insert")).otherwise("reject")
+        if versions:
+            action = F.when(F.col("_older") & passing, "ignore").otherwise(action)
         rows = (rows.withColumn("_op", F.when(matched, "U").otherwise("I"))
-                .withColumn("_action", action))
+                .withColumn("_action", action)).drop("_older")
         if (mode != "UPDATE" or rekeys) and set(pk) <= set(shared) and (keys != pk or not source_unique):
             # New rows meet no target row when matched by the primary key, so only earlier
             # inserted copies can clash with them. Staging fixes the copy ids.
@@ -410,7 +438,7 @@ class Loader:
         if reject_table is None and counts["rejected"]:
             self._raise_first(counts)
 
-        base = t
+        base = self._in_partitions(t, staged.where("_action IN ('insert', 'update')"), spec) if part else t
         if mode == "EQUALIZE" and null_safe:
             base = not_in_survivors(t, staged.select(*keys), keys)
         if mode == "EQUALIZE":
@@ -445,7 +473,8 @@ class Loader:
         self._write_rejects(reject_table, self.reject_rows(staged, spec, shared, insert_values, run_id, entry_ts))
         if mode == "EQUALIZE":
             self._log_begin(f"Deleting extra data from {target}")
-        location = self.store.overwrite(target, table)
+        publish = self.store.replace_partitions if part else self.store.overwrite
+        location = publish(target, self._partitioned(table, spec), list(spec.partition_by))
         metrics = obs.get
         deleted = 0
         if mode == "EQUALIZE":
