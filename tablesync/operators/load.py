@@ -9,6 +9,7 @@ Modes (all declared with DataFrame joins, planned by Catalyst):
 
 * ``INSERT`` / ``APPEND``: append the passing rows; a key already in the target, or in an earlier
   inserted row (by ``order_by``), is a ``unique`` reject.
+  Further unique keys (``TargetSpec.unique``) are checked with it: a rejected row holds no key.
 * ``REPLACE``: validate and stage first, then publish only the new rows as the whole table.
 * ``UPDATE``: overwrite the shared non-key columns of matched rows; unmatched source rows are ignored.
 * ``MERGE``: update matched rows and insert new keys; of several rows with one new key the first
@@ -46,6 +47,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.audit import RunLog, utc_now
 from tablesync.operators.keys import delete_matching, key_condition, not_in_survivors, prefixed
+from tablesync.operators.unique_keys import first_come
 from tablesync.operators.validate import (CHECK_ORDER, DuplicateSourceRowError, LoadError, NoKeyError,
                                           NoSharedColumnError, RejectedRowsError, TargetSpec,
                                           UnknownNameError, UnknownOperationError, align_columns,
@@ -310,8 +312,17 @@ class Loader:
             raise NoKeyError(f"source lacks primary key column(s) {pk}")
         # The typed rows feed both the first-row-per-key aggregate and the join back to it. Staging
         # them reads and types the source once and fixes the copy ids, so both sides agree.
-        aligned = self.store.stage(f"{name}_typed", aligned)
-        classified = self._unique_check(aligned, target, pk, list(order_by or []) + ["_copy"], F.lit(True))
+        order = list(order_by or []) + ["_copy"]
+        if spec.unique:
+            aligned = self.store.stage(f"{name}_typed", aligned.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+            keys = {"primary": tuple(pk), **spec.unique}
+            refused = first_come(self.store, aligned.where("_err IS NULL"), target, keys)
+            columns = F.create_map(*[F.lit(x) for n, c in keys.items() for x in (n, ",".join(c))])
+            classified = (aligned.join(refused, "_at", "left").withColumn("_err_col", F.coalesce("_err_col", columns[F.col("_clash")]))
+                          .withColumn("_err", F.coalesce("_err", F.when(F.col("_clash").isNotNull(), "unique"))))
+        else:
+            aligned = self.store.stage(f"{name}_typed", aligned)
+            classified = self._unique_check(aligned, target, pk, order, F.lit(True))
         classified = (classified.withColumn("_op", F.lit("I"))
                       .withColumn("_action", F.when(F.col("_err").isNull(), "insert").otherwise("reject")))
         return classified, shared

@@ -67,6 +67,7 @@ class TargetSpec:
     ``yyyy-MM-dd``, a day start). ``max_bytes`` limits text columns in UTF-8 bytes. ``checks`` are
     named boolean predicates over the typed row. ``defaults`` fill target-only columns on insert.
     ``parents`` maps a column to the ``(table, column)`` of the store that must hold its value.
+    ``unique`` maps the names of further unique keys to their columns; inserts check them along with the primary key.
     ``partition_by`` maps the columns that the stored table is partitioned by to SQL expressions over its key, so a row
     never changes its partition. ``versions`` are columns that say how new a row is: an update by an older one is ignored.
     """
@@ -79,6 +80,7 @@ class TargetSpec:
     checks: dict = field(default_factory=dict)
     defaults: dict = field(default_factory=dict)
     parents: dict = field(default_factory=dict)
+    unique: dict = field(default_factory=dict)
     partition_by: dict = field(default_factory=dict)
     versions: tuple[str, ...] = ()
 

@@ -103,6 +103,18 @@ def positions_insert(spark: SparkSession, data_dir: str, run_id: int | None = No
     return job.positions()
 
 
+def positions_insert_all_keys(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                              load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Insert the feed while the position key and the trade key both stay unique; what became of every line, and why.
+
+    A line delivered twice is offered once. Of a unique reject, ``clash`` names the key that was held.
+    """
+    job = PositionsJob(spark, data_dir, "positions_insert_all_keys", run_id, load_ts)
+    spec = replace(POSITIONS_SPEC, unique={"trade": ("sourcesystemuid", "tradeid")})
+    lines = job.load("INSERT", read_feed(spark, data_dir).dropDuplicates(FEED_ORDER), spec=spec).staged
+    return lines.select(*FEED_ORDER, F.col("_err").alias("err_code"), F.col("_clash").alias("clash"))
+
+
 def positions_append(spark: SparkSession, data_dir: str, run_id: int | None = None,
                      load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Insert the whole feed with the ``APPEND`` operation, the bulk-write spelling of an insert.
