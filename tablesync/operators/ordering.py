@@ -45,21 +45,42 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column], na
     return out.select(*df.columns, (F.col("_gpos") - F.col("_start") + 1).cast("bigint").alias(name))
 
 
-def running_sum(df: DataFrame, group: list[str], order: list[str], value: Column, name: str) -> DataFrame:
-    """Add the running sum of ``value`` per group in ``order`` (rows up to and including this one).
-
-    The rows are sorted globally and checkpointed, so a group larger than one task spreads over
-    several sorted partitions. Each partition sums its own slice of a group; the totals of the
-    slices in earlier partitions (one small row per partition and group) are added as an offset.
-    """
+def _slices(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """The rows sorted over all tasks, with ``_pid``, so that a group larger than one task has several slices."""
     checkpoint_root(df.sparkSession)
+    return df.orderBy(*group, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def _running(df: DataFrame, group: list[str], order: list[str], value: Column, name: str, total, combine) -> DataFrame:
+    """Each slice of a group is summed up on its own; what the slices before it hold (one small row each) is added."""
     cols = df.columns
-    ranked = (df.withColumn("_v", value).orderBy(*group, *order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    ranked = _slices(df.withColumn("_v", value), group, order)
     local_w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranked.withColumn("_local", F.sum("_v").over(local_w))
-    slices = ranked.groupBy("_pid", *group).agg(F.sum("_v").alias("_tot"))
+    local = ranked.withColumn("_local", total("_v").over(local_w))
+    slices = ranked.groupBy("_pid", *group).agg(total("_v").alias("_tot"))
     prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *group, F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_pid", *group])
-            .select(*cols, (F.col("_local") + F.col("_off")).alias(name)))
+    offsets = slices.select("_pid", *group, total("_tot").over(prior).alias("_off"))
+    return local.join(offsets, ["_pid", *group]).select(*cols, combine(F.col("_local"), F.col("_off")).alias(name))
+
+
+def running_sum(df: DataFrame, group: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add the running sum of ``value`` per group in ``order`` (rows up to and including this one)."""
+    return _running(df, group, order, value, name, F.sum, lambda here, before: here + F.coalesce(before, F.lit(0)))
+
+
+def running_min(df: DataFrame, group: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add the least ``value`` per group up to and including each row in ``order``."""
+    return _running(df, group, order, value, name, F.min, F.least)
+
+
+def with_neighbours(df: DataFrame, group: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Add ``previous`` and ``next``, the named columns of the rows before and after each row of its group."""
+    ranked = _slices(df, group, order)
+    near, place = F.struct(*columns), F.struct(*order)
+    local_w = Window.partitionBy("_pid", *group).orderBy(*order)
+    slices = ranked.groupBy("_pid", *group).agg(F.min_by(near, place).alias("_first"), F.max_by(near, place).alias("_last"))
+    by_pid = Window.partitionBy(*group).orderBy("_pid")
+    borders = slices.select("_pid", *group, F.lag("_last").over(by_pid).alias("_before"), F.lead("_first").over(by_pid).alias("_after"))
+    local = ranked.withColumn("_lag", F.lag(near).over(local_w)).withColumn("_lead", F.lead(near).over(local_w))
+    return local.join(borders, ["_pid", *group]).select(
+        *df.columns, F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("next"))

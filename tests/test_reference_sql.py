@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-MODULES = ["orders", "positions", "feed", "feed_columns", "activity", "runlog", "partitions", "key_sets", "catalog", "reconcile", "nightly", "daily_states", "reject_reload"]
+MODULES = ["orders", "positions", "feed", "feed_columns", "activity", "runlog", "partitions", "key_sets", "catalog", "reconcile", "nightly", "daily_states", "reject_reload", "trends"]
 
 
 def reference_cases():
