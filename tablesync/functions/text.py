@@ -39,16 +39,15 @@ def trim_spaces(c: Column) -> Column:
 def split_qualified_name(name: Column) -> Column:
     """``[schema.]name[@link]`` upper-cased into ``struct<schema, table, link>``; link keeps its ``@``.
 
-    With a ``.``, the schema is the text before the first ``.`` and the table runs from there to the
-    first ``@`` after it; without one the schema is NULL. No trimming.
+    The link begins at the first ``@``. With a ``.``, the schema is all text before the first one, and the table the text from
+    there to the link: NULL if the link begins before that ``.``. Without one the schema is NULL. No trimming.
     """
     u = F.upper(name)
-    dot = F.instr(u, ".")
-    rest = F.when(dot > 0, u.substr(dot + 1, F.length(u))).otherwise(u)
-    at = F.instr(rest, "@")
+    dot, at = F.instr(u, "."), F.instr(u, "@")
+    end = F.when(at > 0, at).otherwise(F.length(u) + 1)
     return F.struct(F.when(dot > 0, u.substr(F.lit(1), dot - 1)).alias("schema_name"),
-                    F.when(at > 0, rest.substr(F.lit(1), at - 1)).otherwise(rest).alias("table_name"),
-                    F.when(at > 0, rest.substr(at, F.length(rest))).alias("link"))
+                    F.when(dot < end, u.substr(dot + 1, end - dot - 1)).alias("table_name"),
+                    F.when(at > 0, u.substr(at, F.length(u))).alias("link"))
 
 
 def normalize_name(text: Column) -> Column:

@@ -16,9 +16,13 @@ matches only when the whole of it has the pattern's shape and every field is a v
 
 from __future__ import annotations
 
+import os
 import re
-from datetime import datetime, timezone
+import struct
+import zoneinfo
+from datetime import datetime, timedelta, timezone
 from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,60 +243,70 @@ def reformat_compact_stamp(text: Column) -> Column:
                                   F.substring(text, 15, 3)))
 
 
-def zone_abbreviation_table(spark: SparkSession, year: int = 2024) -> DataFrame:
-    """``(zone, std_abbr, dst_abbr)`` for every zone of the tz database, plus the fixed codes.
+def _zone_file(name: str) -> bytes:
+    for folder in zoneinfo.TZPATH:
+        if os.path.isfile(path := os.path.join(folder, name)):
+            with open(path, "rb") as source:
+                return source.read()
+    return resources.files("tzdata").joinpath("zoneinfo", name).read_bytes()
 
-    Built once from Python's ``zoneinfo``: the name in force in January and in July of ``year``;
-    the one with the smaller UTC offset is standard time. The table is bounded by the size of the
-    tz database (a few hundred rows), so it is safe to broadcast.
+
+def zone_names(name: str) -> list[tuple[int, datetime, str]]:
+    """``(offset in seconds, since, abbreviation)``: which name each offset of a zone had from when on.
+
+    Read from the tz database's file of the zone (RFC 8536), whose second part lists all changes with 64-bit times.
+    Rules that go on after the last change are asked for a winter and a summer.
     """
-    import zoneinfo
+    data, sizes = _zone_file(name), struct.Struct(">20x6l")
+    ut, std, leap, times, types, chars = sizes.unpack_from(data)
+    start = 44 + times * 5 + types * 6 + chars + leap * 8 + std + ut
+    *_, times, types, chars = sizes.unpack_from(data, start)
+    start += 44
+    changes = struct.unpack_from(f">{times}q", data, start)
+    kinds = struct.unpack_from(f">{times}B", data, start + times * 8)
+    start += times * 9
+    texts = data[start + types * 6:start + types * 6 + chars]
+    offsets = [struct.unpack_from(">lBB", data, start + i * 6) for i in range(types)]
+    named = [(offset, texts[at:texts.index(b"\0", at)].decode()) for offset, _, at in offsets]
+
+    epoch = datetime(1970, 1, 1)
+    states = [(datetime.min, *named[0])] + [(epoch + timedelta(seconds=max(t, -5 * 10 ** 10)), *named[k]) for t, k in zip(changes, kinds)]
+    for month in (1, 7):
+        later = datetime(2050, month, 1, tzinfo=timezone.utc).astimezone(zoneinfo.ZoneInfo(name))
+        states.append((states[-1][0], int(later.utcoffset().total_seconds()), later.tzname()))
+    found, latest = [], {}
+    for since, offset, text in states:
+        if latest.get(offset) != text:
+            found.append((offset, since if offset in latest else datetime.min, text))
+            latest[offset] = text
+    return found
 
+
+@lru_cache(maxsize=None)
+def _all_zone_names() -> list[tuple[str, int, list]]:
     rows = []
-    jan = datetime(year, 1, 15, 12, tzinfo=timezone.utc)
-    jul = datetime(year, 7, 15, 12, tzinfo=timezone.utc)
-    for name in sorted(zoneinfo.available_timezones()):
-        try:
-            tz = zoneinfo.ZoneInfo(name)
-        except Exception:
-            continue
-        a, b = jan.astimezone(tz), jul.astimezone(tz)
-        std, dst = (a, b) if a.utcoffset() <= b.utcoffset() else (b, a)
-        rows.append((name, std.tzname(), dst.tzname()))
-    known = {r[0] for r in rows}
-    for code in FIXED_ZONE_OFFSETS:
-        if code not in known:
-            rows.append((code, code, code))
-    rows = [(z, s, d) if z not in FIXED_ZONE_OFFSETS else (z, z, z) for z, s, d in rows]
-    return spark.createDataFrame(rows, "zone string, std_abbr string, dst_abbr string")
-
-
-def is_summer_time(utc: Column, zone: Column) -> Column:
-    """True when the zone's offset at ``utc`` is above its standard (smaller) offset of that year."""
-    def offset_at(instant: Column) -> Column:
-        return F.timestamp_diff("MINUTE", instant, utc_to_wall(instant, zone))
-    y = F.year(utc)
-    jan = F.make_timestamp_ntz(y, F.lit(1), F.lit(15), F.lit(12), F.lit(0), F.lit(0))
-    jul = F.make_timestamp_ntz(y, F.lit(7), F.lit(15), F.lit(12), F.lit(0), F.lit(0))
-    return offset_at(utc) > F.least(offset_at(jan), offset_at(jul))
+    for zone in sorted(zoneinfo.available_timezones() - set(FIXED_ZONE_OFFSETS)):
+        by_offset: dict[int, list] = {}
+        for offset, since, text in zone_names(zone):
+            by_offset.setdefault(offset, []).append((since.isoformat(" "), text))
+        rows += [(zone, offset, names) for offset, names in by_offset.items()]
+    return rows
 
 
 def label_zone_abbreviation(df: DataFrame, utc_col: str, zone_col: str, out: str = "abbreviation") -> DataFrame:
-    """Add the zone abbreviation in force at each instant (GMT or BST, EST or EDT, ...).
+    """Add the zone abbreviation in force at each instant (GMT or BST, EST or EDT, ...), also in earlier years.
 
-    Daylight saving is decided by Spark's zone rules; the names come from a broadcast lookup of
-    bounded size. Fixed codes (EST, PST, ...) are their own abbreviation all year.
+    Spark's zone rules give the offset. The name of that offset comes from a lookup of a few thousand rows, bounded by the
+    tz database and so safe to broadcast, which says since when an offset has had a name (+4 hours in Moscow were MSD in
+    the summer of 2010 and MSK from 2011 on). Fixed codes (EST, PST, ...) are their own abbreviation all year.
     """
-    spark = df.sparkSession
-    names = F.broadcast(zone_abbreviation_table(spark).withColumnRenamed("zone", "_abbr_zone"))
-    joined = df.join(names, df[zone_col] == names["_abbr_zone"], "left")
-    summer = is_summer_time(F.col(utc_col), F.col(zone_col))
-    fixed = F.col(zone_col).isin(*FIXED_ZONE_OFFSETS)
-    label = (F.when(F.col(utc_col).isNull() | F.col(zone_col).isNull(), F.lit(None))
-             .when(fixed, F.col(zone_col))
-             .when(summer, F.col("dst_abbr"))
-             .otherwise(F.col("std_abbr")))
-    return joined.withColumn(out, label).drop("_abbr_zone", "std_abbr", "dst_abbr")
+    names = F.broadcast(df.sparkSession.createDataFrame(_all_zone_names(), "_zone string, _offset long, _names array<struct<since:string,name:string>>"))
+    utc, zone = F.col(utc_col), F.col(zone_col)
+    rows = df.withColumn("_seconds", F.timestamp_diff("SECOND", utc, utc_to_wall(utc, zone)))
+    rows = rows.join(names, (rows[zone_col] == names["_zone"]) & (rows["_seconds"] == names["_offset"]), "left")
+    begun = F.filter("_names", lambda n: n["since"] <= utc.cast("string"))
+    label = F.when(utc.isNotNull() & zone.isin(*FIXED_ZONE_OFFSETS), zone).otherwise(F.try_element_at(begun, F.lit(-1))["name"])
+    return rows.withColumn(out, label).drop("_seconds", "_zone", "_offset", "_names")
 
 
 def stamp_time(as_of: str, zone: str) -> tuple[Column, Column, Column]:

@@ -28,7 +28,7 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
 
 def delete_matching(target: DataFrame, source_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Rows that survive ``DELETE WHERE (keys) IN (source)``: a row with a NULL key never matches."""
-    s = prefixed(source_keys.select(*keys), "_k_")
+    s = prefixed(source_keys.select(*keys).distinct(), "_k_")
     return target.join(s, key_condition(target, s, [(k, "_k_" + k) for k in keys], False), "left_anti")
 
 
@@ -52,7 +52,7 @@ def not_in_survivors(target: DataFrame, source_keys: DataFrame, keys: list[str],
     s_pats = _null_patterns(source_keys, keys) if source_keys_nullable else [tuple(False for _ in keys)]
     t_pats = _null_patterns(target, keys) if target_keys_nullable else [tuple(False for _ in keys)]
     if not source_keys_nullable and not target_keys_nullable:
-        s = prefixed(source_keys.select(*keys), "_k_")
+        s = prefixed(source_keys.select(*keys).distinct(), "_k_")
         return target.join(s, key_condition(target, s, [(k, "_k_" + k) for k in keys], False), "left_semi")
 
     def with_pattern(df: DataFrame, pat: tuple[bool, ...]) -> DataFrame:

@@ -240,8 +240,8 @@ class Loader:
         """Load ``source`` into store table ``target`` by ``operation``; see the module docstring.
 
         ``where`` filters the source (a SQL predicate or Column, the same in every mode); ``hint``
-        is a Spark join hint for the source; ``order_by`` fixes the order in which source rows are
-        offered (for ``unique`` checks); ``reject_table`` receives rejects, and without it the load
+        is a Spark join hint for the source where a keyed load joins it to the target; ``order_by``
+        fixes the order in which source rows are offered (for ``unique`` checks); ``reject_table`` receives rejects, and without it the load
         is strict. ``source_unique`` declares that no two source rows share a key; it skips the
         check that two source rows meet one target row and the first-copy check on new keys.
         """
@@ -261,8 +261,7 @@ class Loader:
         return report
 
     def prepare(self, source: DataFrame, spec: TargetSpec, mode: str, order_by: list[str] | None = None,
-                where: str | Column | None = None, hint: str | None = None,
-                number_copies: bool = True) -> tuple[DataFrame, list[str]]:
+                where: str | Column | None = None, number_copies: bool = True) -> tuple[DataFrame, list[str]]:
         """Filter, align and type the source; add ``_err`` / ``_err_col`` for row-level checks.
 
         With ``number_copies`` each row gets a distinct ``_copy`` id that breaks ties between
@@ -276,8 +275,6 @@ class Loader:
         q = source
         if where is not None:
             q = q.where(where)
-        if hint:
-            q = q.hint(hint)
         q = q.withColumn("_copy", F.monotonically_increasing_id() if number_copies else F.lit(1).cast("bigint"))
         aligned, shared = align_columns(q, spec, keep=order_by + ["_copy"])
         code, col = first_failure(shared, spec, required=tuple(c for c in (*pk, *spec.required) if c in shared))
@@ -300,14 +297,13 @@ class Loader:
         return rows
 
     def classify_insert(self, target: DataFrame | None, source: DataFrame, spec: TargetSpec,
-                        order_by: list[str] | None = None, where: str | Column | None = None,
-                        hint: str | None = None, name: str = "insert") -> tuple[DataFrame, list[str]]:
+                        order_by: list[str] | None = None, where: str | Column | None = None, name: str = "insert") -> tuple[DataFrame, list[str]]:
         """Source rows of an insert with ``_action`` ``insert`` or ``reject`` and the first failure.
 
         ``target`` is the table as it stands (None when it starts empty, as in a replace).
         """
         pk = list(spec.keys)
-        aligned, shared = self.prepare(source, spec, "INSERT", order_by, where, hint)
+        aligned, shared = self.prepare(source, spec, "INSERT", order_by, where)
         if not set(pk) <= set(shared):
             raise NoKeyError(f"source lacks primary key column(s) {pk}")
         # The typed rows feed both the first-row-per-key aggregate and the join back to it. Staging
@@ -338,7 +334,7 @@ class Loader:
         entry_ts = load_ts if load_ts is not None else utc_now()
         if mode in ("INSERT", "REPLACE"):
             classified, shared = self.classify_insert(t if mode == "INSERT" else None, source, spec, order_by,
-                                                      where, hint, name=f"{target}_{mode.lower()}")
+                                                      where, name=f"{target}_{mode.lower()}")
             staged, counts = self._stage_counted(f"{target}_{mode.lower()}", self._slim(classified, shared))
             if reject_table is None and counts["rejected"]:
                 self._raise_first(counts)
@@ -351,12 +347,12 @@ class Loader:
         # Copy ids order the inserts of new keys, so the first copy of a key is kept; a source
         # declared unique on the key it is matched by needs none.
         number_copies = list(keys) != pk or (mode != "UPDATE" and not source_unique)
-        aligned, shared = self.prepare(source, spec, mode, order_by, where, hint, number_copies=number_copies)
+        aligned, shared = self.prepare(source, spec, mode, order_by, where, number_copies=number_copies)
         order = list(order_by) + ["_copy"]
         # The source says which target rows take part and is then joined to them: read and type it once.
         aligned = self.store.stage(f"{target}_{mode.lower()}_typed", aligned)
         return self._keyed(mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id,
-                           entry_ts, insert_values, source_unique)
+                           entry_ts, insert_values, source_unique, hint)
 
     def _unique_check(self, rows: DataFrame, target: DataFrame | None, pk: list[str], order: list[str],
                       offered: Column) -> DataFrame:
@@ -388,7 +384,7 @@ class Loader:
                 raise RejectedRowsError(c, counts.get(f"col_{c}"), counts["rejected"])
 
     def _keyed(self, mode, target, t, aligned, shared, spec, keys, pk, order, reject_table, run_id, entry_ts,
-               insert_values, source_unique) -> LoadReport:
+               insert_values, source_unique, hint=None) -> LoadReport:
         if not set(keys) <= set(shared):
             raise NoKeyError(f"source lacks key column(s) {sorted(set(keys) - set(shared))}")
         set_cols = [c for c in shared if c not in keys]
@@ -467,6 +463,8 @@ class Loader:
         else:
             s_rows = staged.where(F.col("_action") == "update").select(*keys, *set_cols, "_action")
         s = prefixed(s_rows, "_s_")
+        if hint:
+            s = s.hint(hint)
         j = base.join(s, key_condition(base, s, [(k, "_s_" + k) for k in keys], null_safe), "left")
         present = F.col("_s__action").isNotNull()
         upd = F.coalesce(F.col("_s__action") == "update", F.lit(False))

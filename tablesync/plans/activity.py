@@ -12,6 +12,9 @@ splits skewed partitions. Ordered reports number their rows without a single-tas
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -267,6 +270,16 @@ def first_snapshots(history: DataFrame, as_of: str = DEFAULT_AS_OF, lookback_hou
         F.min(F.when(F.col("snap_begin_time") > start, F.col("snap_id"))).cast("bigint").alias("first_snap_id"))
 
 
+def since_first_snapshot(history: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The samples of each database from its first recent snapshot on.
+
+    The bounds (one row for each database) are found first, from two columns, so that Spark can push them into the scan.
+    """
+    bounds = first_snapshots(history, as_of).where("first_snap_id IS NOT NULL").collect()
+    recent = [(F.col("dbid") == b["dbid"]) & (F.col("snap_id") >= b["first_snap_id"]) for b in bounds]
+    return history.where(reduce(or_, recent, F.lit(False)))
+
+
 def first_recent_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                           lookback_hours: int = 24) -> DataFrame:
     """Lowest snapshot id begun within the look-back before ``as_of``, per database."""
@@ -282,10 +295,9 @@ def statement_history(spark: SparkSession, data_dir: str, user: str = "ETL_BATCH
     """Distinct recent executions by one user since the first snapshot of the look-back, by start."""
     h = _history(spark, data_dir)
     users = read_table(spark, data_dir, "db_users").where(F.col("username") == user).select("user_id", "username")
-    rows = h.join(users, "user_id")
+    rows = since_first_snapshot(h, as_of).join(users, "user_id")
     if sql_id is not None:
         rows = rows.where(F.col("sql_id") == sql_id)
-    rows = rows.join(first_snapshots(h, as_of), "dbid").where(F.col("snap_id") >= F.col("first_snap_id"))
     distinct = rows.select(*HISTORY_COLUMNS).distinct()
     order = [F.col("sql_exec_start").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in HISTORY_COLUMNS
                                                           if c != "sql_exec_start"]

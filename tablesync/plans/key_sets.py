@@ -32,7 +32,8 @@ def matched_keys_unrejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in both target and feed that no reject row names: (T INTERSECT F) MINUS R."""
     tgt = read_positions(spark, data_dir).select(KEY)
     rejected = read_table(spark, data_dir, "reject_log").select(feed_key().alias(KEY)).where(F.col(KEY).isNotNull())
-    return tgt.intersect(_feed_keys(spark, data_dir)).subtract(rejected)
+    # One row per key on each side, so that a key repeated in the feed stays small.
+    return tgt.intersect(_feed_keys(spark, data_dir).distinct()).subtract(rejected.distinct())
 
 
 def reject_replay_union(spark: SparkSession, data_dir: str) -> DataFrame:

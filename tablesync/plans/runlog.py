@@ -212,10 +212,9 @@ FROM load_runs WHERE key_list IS NOT NULL AND key_list <> ''
 
 _NAME_PARTS = """
 SELECT run_id, role, CASE WHEN dot > 0 THEN u[1:dot - 1] END AS schema_name,
-       CASE WHEN instr(rest, '@') > 0 THEN rest[1:instr(rest, '@') - 1] ELSE rest END AS table_name,
-       CASE WHEN instr(rest, '@') > 0 THEN rest[instr(rest, '@'):] END AS link
-FROM (SELECT run_id, role, u, dot, CASE WHEN dot > 0 THEN u[dot + 1:] ELSE u END AS rest
-      FROM (SELECT run_id, role, upper(name) AS u, instr(upper(name), '.') AS dot FROM ({names})))
+       CASE WHEN sign = 0 THEN u[dot + 1:] WHEN sign > dot THEN u[dot + 1:sign - 1] END AS table_name,
+       CASE WHEN sign > 0 THEN u[sign:] END AS link
+FROM (SELECT run_id, role, upper(name) AS u, instr(upper(name), '.') AS dot, instr(upper(name), '@') AS sign FROM ({names}))
 """
 
 RUN_SOURCE_NAMES_SQL = _NAME_PARTS.format(names="""

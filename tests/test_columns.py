@@ -52,6 +52,9 @@ def test_split_qualified_name(spark):
     assert tuple(one(spark, "POSITION_FEED@FEEDLINK", T.split_qualified_name(F.col("s")))) == \
         (None, "POSITION_FEED", "@FEEDLINK")
     assert tuple(one(spark, "posdata.positions", T.split_qualified_name(F.col("s")))) == ("POSDATA", "POSITIONS", None)
+    assert tuple(one(spark, "position_feed@feedlink.corp", T.split_qualified_name(F.col("s")))) == \
+        ("POSITION_FEED@FEEDLINK", None, "@FEEDLINK.CORP")
+    assert tuple(one(spark, "plain", T.split_qualified_name(F.col("s")))) == (None, "PLAIN", None)
 
 
 def test_parse_exec_time_formats(spark):
@@ -117,6 +120,16 @@ def test_zone_abbreviations(spark):
                                            ("Asia/Tokyo", "JST"), ("UTC", None)], key=str)
 
 
+def test_zone_abbreviations_of_earlier_years(spark):
+    cases = [("Europe/London", (1970, 1, 15), "BST"), ("Europe/London", (1972, 1, 15), "GMT"), ("Europe/Moscow", (2010, 7, 1), "MSD"),
+             ("Europe/Moscow", (2012, 7, 1), "MSK"), ("Europe/Moscow", (2011, 3, 26, 22, 59, 59), "MSK"), ("Europe/Moscow", (2011, 3, 26, 23), "MSK"),
+             ("Europe/Moscow", (2010, 10, 30, 22, 59, 59), "MSD"), ("America/New_York", (1943, 7, 1), "EWT"), ("America/New_York", (2060, 7, 1), "EDT"),
+             ("Europe/Berlin", (1850, 1, 1), "LMT"), ("Mars/Base", (2024, 1, 1), None)]
+    df = spark.createDataFrame([(i, dt.datetime(*at), zone) for i, (zone, at, _) in enumerate(cases)], "i long, utc timestamp_ntz, zone string")
+    got = {r.i: r.abbreviation for r in Z.label_zone_abbreviation(df, "utc", "zone").collect()}
+    assert got == {i: name for i, (_, _, name) in enumerate(cases)}
+
+
 def test_normalized_times_agree_with_the_single_field_jobs(spark, sf001):
     from tablesync.plans import feed_columns as fc
     lines = fc.feed_lines(spark, sf001, "exec_time", "exec_zone", "booked_at", "feed_stamp")

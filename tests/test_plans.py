@@ -41,3 +41,24 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "exec_zone" in text and "attributes" not in text and "posting_note" not in text
     held = activity.held_ddl_locks(spark, sf001)
     assert "PushedFilters: [IsNotNull(lock_kind)" in plan_text(held)
+
+
+def test_a_source_hint_reaches_the_join_with_the_target(spark, workdir, monkeypatch):
+    from tablesync import Loader, TableStore, TargetSpec
+    store, plans = TableStore(spark, workdir), []
+    rows = spark.createDataFrame([(i, "a") for i in range(50)], "k long, v string")
+    store.overwrite("t", rows)
+    publish = store.overwrite
+    monkeypatch.setattr(store, "overwrite", lambda name, df, *a: (plans.append(df._jdf.queryExecution().sparkPlan().toString()), publish(name, df, *a))[1])
+    spec = TargetSpec(schema=rows.schema, keys=("k",))
+    for hint in ("broadcast", "merge", "shuffle_hash"):
+        Loader(store).add_data("MERGE", "t", rows.where("k < 9"), spec, hint=hint)
+    assert [next(j for j in ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin") if j in p) for p in plans] == [
+        "BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin"]
+
+
+def test_history_is_scanned_from_the_first_recent_snapshot(spark, sf001):
+    from tablesync.plans.activity import since_first_snapshot
+    from tablesync.sources.tables import read_table
+    plan = since_first_snapshot(read_table(spark, sf001, "sql_history"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(snap_id," in plan[plan.index("PushedFilters"):]
