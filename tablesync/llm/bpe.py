@@ -11,6 +11,7 @@ only the columns named are read.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -88,6 +89,50 @@ class WordTable:
         return ids, ends[np.searchsorted(starts, block.bounds)]
 
 
+class ByteTable(WordTable):
+    """Ids of whole texts for byte-level vocabularies whose ids follow the order of their merges.
+
+    tiktoken gives the same ids there in less time than it takes to look words up. Texts whose white space is too long
+    for its pattern are left to the tokenizer itself.
+    """
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, path: str, ranks: dict[bytes, int], special: dict[str, int]):
+        import tiktoken
+
+        super().__init__(path)
+        self.ranked = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids_of(self, text: str) -> list[int]:
+        try:
+            return self.ranked.encode(text, allowed_special="all")
+        except ValueError:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.ids_of(text) if text else [] for text in block.rows.column("text").to_pylist()]
+        ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found])))
+        return np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]), ends
+
+
+def word_table(path: str) -> WordTable:
+    """The faster of both tables that fits the tokenizer file."""
+    with open(path, encoding="utf-8") as source:
+        file = json.load(source)
+    vocabulary, added = file["model"].get("vocab", {}), {t["content"]: t["id"] for t in file["added_tokens"]}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in file["model"].get("merges", [])]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    in_order = isinstance(vocabulary, dict) and [vocabulary.get(m) for m in merged] == list(range(256, 256 + len(merged)))
+    if file["normalizer"] or file["pre_tokenizer"] != plain or not merged or not in_order:
+        return WordTable(path)
+    # Printable Latin-1 characters stand for their own bytes, and the characters from 256 on for all others, in order.
+    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b and b != 0xAD]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    return ByteTable(path, ranks, added)
+
+
 def binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
     """Slices of an array as a binary or string column."""
     return pa.Array.from_buffers(kind, len(bounds) - 1, [

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.bpe import WordTable
+from tablesync.llm.bpe import word_table
 from tablesync.llm.text_blocks import blocks, flat_bytes
 from tablesync.session import new_work_dir
 
@@ -49,7 +49,7 @@ def _encoder(tokenizer: str, end_id: int, dictionary: bytes, bounds: list[int],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        table = WordTable(tokenizer)
+        table = word_table(tokenizer)
         packer = level is not None and zstandard.ZstdCompressor(
             level=level, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         for block in blocks(batches):

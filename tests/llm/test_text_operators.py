@@ -1,10 +1,12 @@
 """The operators on texts against plain Python over small rows."""
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +119,18 @@ def test_codec_equals_the_library(docs, texts, tokenizer_dir, name):
         same_rows([(r.doc_id, tuple(np.frombuffer(bytes(r.ids), "<u4").tolist()), r.decoded) for r in found.collect()], expected)
 
 
+def test_whole_texts_get_the_ids_of_the_library(tokenizer_dir, texts, sf01):
+    from tokenizers import Tokenizer
+    path = f"{tokenizer_dir}/{TOKENIZERS[1]}"
+    library, table, rng = Tokenizer.from_file(path), bpe.word_table(path), random.Random(4)
+    assert isinstance(table, bpe.ByteTable) and not isinstance(bpe.word_table(f"{tokenizer_dir}/{TOKENIZERS[0]}"), bpe.ByteTable)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "'LL", "don't", "<|endoftext|>", "<|endof", "é", "ß", "日本", "\U0001f600", "12", "٣", "x" * 30, "#", "\x00", "The", "ing"]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(1, 25))) for _ in range(20000)]
+    stored = pq.read_table(f"{sf01}/documents.parquet", columns=["text"])["text"].to_pylist()
+    for text in [*mixed, *stored, *(t[1] for t in texts), " " * 600_000 + "x"]:
+        assert table.ids_of(text or "") == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, docs, texts, tokenizer_dir, workdir):
     from tokenizers import Tokenizer
     path = f"{tokenizer_dir}/{TOKENIZERS[1]}"
