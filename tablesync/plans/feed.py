@@ -170,6 +170,20 @@ def first_failure_sql(required: str, key_is_text: bool = True) -> str:
             f"WHEN strlen(portfolioname) > 30 THEN 'length' END")
 
 
+def _typed_integer_sql(c: str) -> str:
+    return rf"TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS {c}"
+
+
+# The feed's columns (DuckDB) typed like the target's, in its order; NULL where text does not type.
+TYPED_FEED_SQL = ", ".join([
+    _typed_integer_sql("tradeselectpositionuid"),
+    "CASE WHEN regexp_full_match(revaldate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(revaldate, '%Y-%m-%d') END AS revaldate",
+    _typed_integer_sql("bookmapid"), _typed_integer_sql("sourcesystemuid"), "portfolioname", _typed_integer_sql("bondidtypeuid"), "bondid",
+    r"CASE WHEN regexp_full_match(numlots, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(numlots AS DECIMAL(18,4)) END AS numlots",
+    "tradeid"])
+
+FEED_ALIGN_COLUMNS_SQL = f"SELECT {TYPED_FEED_SQL}, TIMESTAMP '{DEFAULT_LOAD_TS}', 0 FROM position_feed"
+
 FEED_BATCH_QUALITY_SQL = f"""
 WITH l AS (SELECT *, {first_failure_sql('tradeselectpositionuid IS NULL OR revaldate IS NULL')} AS err,
                   {FEED_KEY_SQL} AS k FROM position_feed),
@@ -184,4 +198,4 @@ SELECT l.batch_no, count(*) AS lines, count(*) - count(DISTINCT line_no) AS repe
 FROM l JOIN f USING (batch_no) GROUP BY l.batch_no
 """
 
-REFERENCE_SQL = {"feed_latest_per_key": FEED_LATEST_PER_KEY_SQL, "feed_batch_quality": FEED_BATCH_QUALITY_SQL}
+REFERENCE_SQL = {"feed_align_columns": FEED_ALIGN_COLUMNS_SQL, "feed_latest_per_key": FEED_LATEST_PER_KEY_SQL, "feed_batch_quality": FEED_BATCH_QUALITY_SQL}

@@ -21,7 +21,7 @@ from tablesync.operators.audit import RunLog
 from tablesync.operators.load import Loader, LoadReport
 from tablesync.operators.validate import RejectedRowsError, TargetSpec
 from tablesync.plans.feed import (DEFAULT_LOAD_TS, FEED_KEY_SQL, FEED_LATEST_PER_KEY_SQL, FEED_ORDER, FEED_TARGET_COLUMNS,
-                                  POSITIONS_SCHEMA, POSITIONS_SPEC, first_failure_sql,
+                                  POSITIONS_SCHEMA, POSITIONS_SPEC, TYPED_FEED_SQL, first_failure_sql,
                                   feed_key, latest_per_key, read_feed)
 from tablesync.session import new_work_dir
 from tablesync.sources.rejects import reject_schema, stored_reject_schema
@@ -354,7 +354,66 @@ POSITIONS_DELETE_NOT_MATCHING_SQL = f"""
 SELECT * FROM positions WHERE tradeselectpositionuid IN ({FEED_KEYS_SQL})
 """
 
+# The tables that the loads leave behind. S holds the typed source with each row's first failure.
+_STAMPS = f"TIMESTAMP '{DEFAULT_LOAD_TS}' AS loaded_at, (SELECT max(run_id) + 1 FROM load_runs) AS load_tag"
+_LATEST = f"""WITH l AS ({FEED_LATEST_PER_KEY_SQL}),
+s AS (SELECT {TYPED_FEED_SQL}, err FROM (SELECT * REPLACE (CAST(tradeselectpositionuid AS VARCHAR) AS tradeselectpositionuid),
+                                                {first_failure_sql('revaldate IS NULL', key_is_text=False)} AS err FROM l))"""
+_UPDATED = "SELECT s.* EXCLUDE (err), p.loaded_at, p.load_tag FROM s JOIN positions p USING (tradeselectpositionuid) WHERE err IS NULL"
+_KEPT = "SELECT * FROM positions WHERE tradeselectpositionuid NOT IN (SELECT tradeselectpositionuid FROM s WHERE err IS NULL)"
+_ADDED = f"""SELECT s.* EXCLUDE (err), {_STAMPS} FROM s
+WHERE err IS NULL AND tradeselectpositionuid NOT IN (SELECT tradeselectpositionuid FROM positions)"""
+_MET = "tradeselectpositionuid IN (SELECT tradeselectpositionuid FROM s)"
+
+POSITIONS_UPDATE_SQL = f"{_LATEST} {_UPDATED} UNION ALL {_KEPT}"
+POSITIONS_MERGE_SQL = f"{_LATEST} {_UPDATED} UNION ALL {_KEPT} UNION ALL {_ADDED}"
+POSITIONS_EQUALIZE_SQL = f"{_LATEST} {_UPDATED} UNION ALL {_KEPT} AND {_MET} UNION ALL {_ADDED}"
+POSITIONS_EQUALIZE_FILTERED_SQL = POSITIONS_EQUALIZE_SQL.replace(
+    "FROM position_feed", "FROM (SELECT * FROM position_feed WHERE portfolioname = 'GLOBAL RATES BOOK')")
+
+# Of the lines that pass, the first delivered for each key.
+_FIRST = f"""WITH f AS (SELECT *, row_number() OVER (PARTITION BY {FEED_KEY_SQL} ORDER BY batch_no, line_no) AS rn FROM position_feed
+           WHERE {first_failure_sql('tradeselectpositionuid IS NULL OR revaldate IS NULL')} IS NULL),
+s AS (SELECT {TYPED_FEED_SQL}, NULL AS err FROM f WHERE rn = 1)"""
+POSITIONS_INSERT_SQL = f"{_FIRST} SELECT * FROM positions UNION ALL {_ADDED}"
+POSITIONS_REPLACE_SQL = f"{_FIRST} SELECT s.* EXCLUDE (err), {_STAMPS} FROM s"
+POSITIONS_STRICT_INSERT_SQL = "SELECT * FROM positions"  # the feed has lines that can't be stored, so nothing is
+POSITIONS_TRUNCATE_SQL = "SELECT * FROM positions WHERE false"
+
+POSITIONS_MERGE_KEYS_ONLY_SQL = f"""WITH s AS (SELECT {TYPED_FEED_SQL} FROM position_feed)
+SELECT * FROM positions UNION ALL
+SELECT tradeselectpositionuid, min(revaldate), NULL, NULL, NULL, NULL, NULL, NULL, NULL, {_STAMPS} FROM s
+WHERE revaldate IS NOT NULL AND tradeselectpositionuid NOT IN (SELECT tradeselectpositionuid FROM positions) GROUP BY tradeselectpositionuid
+"""
+
+POSITIONS_UPDATE_BY_TRADE_SQL = f"""
+WITH l AS (SELECT * REPLACE (NULL AS tradeselectpositionuid), row_number() OVER (
+             PARTITION BY {FEED_KEY_SQL.replace('tradeselectpositionuid', 'sourcesystemuid')}, tradeid ORDER BY batch_no DESC, line_no DESC) AS rn
+           FROM position_feed WHERE sourcesystemuid IS NULL OR {FEED_KEY_SQL.replace('tradeselectpositionuid', 'sourcesystemuid')} IS NOT NULL),
+s AS (SELECT {TYPED_FEED_SQL} FROM l WHERE rn = 1 AND {first_failure_sql('revaldate IS NULL')} IS NULL)
+SELECT p.tradeselectpositionuid, CASE WHEN m THEN s.revaldate ELSE p.revaldate END, CASE WHEN m THEN s.bookmapid ELSE p.bookmapid END,
+       p.sourcesystemuid, CASE WHEN m THEN s.portfolioname ELSE p.portfolioname END, CASE WHEN m THEN s.bondidtypeuid ELSE p.bondidtypeuid END,
+       CASE WHEN m THEN s.bondid ELSE p.bondid END, CASE WHEN m THEN s.numlots ELSE p.numlots END, p.tradeid, p.loaded_at, p.load_tag
+FROM positions p LEFT JOIN (SELECT *, true AS m FROM s) s
+  ON p.sourcesystemuid IS NOT DISTINCT FROM s.sourcesystemuid AND p.tradeid IS NOT DISTINCT FROM s.tradeid
+"""
+
+LOAD_AUDIT_LOG_SQL = f"""{_LATEST}, n AS (SELECT count(*) FILTER (WHERE err IS NULL) AS added, count(*) FILTER (WHERE err IS NOT NULL) AS bad FROM s)
+SELECT 'Started' AS comment UNION ALL SELECT added || ' rows added; ' || bad || ' errors found' FROM n
+"""
+
 REFERENCE_SQL = {
+    "positions_insert": POSITIONS_INSERT_SQL,
+    "positions_append": POSITIONS_INSERT_SQL,
+    "positions_strict_insert": POSITIONS_STRICT_INSERT_SQL,
+    "positions_replace": POSITIONS_REPLACE_SQL,
+    "positions_truncate": POSITIONS_TRUNCATE_SQL,
+    "positions_update": POSITIONS_UPDATE_SQL,
+    "positions_merge": POSITIONS_MERGE_SQL,
+    "positions_equalize": POSITIONS_EQUALIZE_SQL,
+    "positions_equalize_filtered": POSITIONS_EQUALIZE_FILTERED_SQL,
+    "positions_merge_keys_only": POSITIONS_MERGE_KEYS_ONLY_SQL,
+    "positions_update_by_trade": POSITIONS_UPDATE_BY_TRADE_SQL,
     "positions_load_outcomes": POSITIONS_LOAD_OUTCOMES_SQL,
     "positions_equalize_counts": POSITIONS_EQUALIZE_COUNTS_SQL,
     "positions_delete_matching": POSITIONS_DELETE_MATCHING_SQL,
