@@ -8,6 +8,8 @@ stage returns token ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,25 @@ from pyspark.sql import functions as F
 from tablesync.llm import bpe, language_id, mixing, ngram_join, secrets
 from tablesync.session import new_work_dir
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def beside_other_columns(stage: Stage) -> Stage:
+    """Let a stage see the columns of ``documents`` alone; all others pass through unchanged, whatever their names."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        if not others:
+            return stage(spark, docs, data_dir)
+        packed = F.struct(*[F.col(f"`{c}`").alias(name) for c, name in others.items()]).alias("others")
+        found = stage(spark, docs.select(*[c for c in docs.columns if c in COLUMNS], packed), data_dir)
+        return found.select(*[F.col("others")[others[c]].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+    return run_stage
+
+
+@beside_other_columns
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a recognised language and note it in ``lang``; texts without letters go.
 
@@ -29,25 +49,33 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a hash of the whole row: ids can be missing or shared by different documents."""
-    return docs.withColumn("_row", F.xxhash64(*[part for c in docs.columns for part in (F.col(c).isNull(), F.col(c))]))
+    """Add ``_row``, a hash of the whole row: ids can be missing or shared by different documents.
+
+    ``_again`` is a second one. Where rows are taken to be copies both must agree, so that no document is dropped because
+    its hash equals another's.
+    """
+    parts = [part for c in docs.columns for part in (F.col(c).isNull(), F.col(c))]
+    return docs.withColumns({"_row": F.xxhash64(*parts), "_again": F.xxhash64(F.lit("again"), *parts)})
 
 
+@beside_other_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and repeated rows once."""
     rows = with_row_key(docs)
     groups = ngram_join.similar_documents(rows, key="_row").select("_row", "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "_again"]).select(docs.columns)
 
 
+@beside_other_columns
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep all documents, with a mark in the place of each secret."""
     clean = secrets.redact(secrets.find_secrets(docs))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@beside_other_columns
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their targets."""
     rows = with_row_key(docs)
@@ -56,7 +84,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     taken = rows.join(copies.filter("_equal = 1"), "_row")
     repeated = copies.filter("_equal > 1")
     if not repeated.isEmpty():  # one of the equal rows stands for all of them
-        taken = taken.unionByName(rows.join(repeated, "_row").dropDuplicates(["_row"]))
+        taken = taken.unionByName(rows.join(repeated, "_row").dropDuplicates(["_row", "_again"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(docs.columns)
 
 
