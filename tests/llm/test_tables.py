@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablesync.llm import boosted_trees, vector_duplicates, warc
@@ -96,6 +97,19 @@ def test_pipeline_keeps_whole_documents(spark, docs, workdir):
     assert corpus_pipeline.run(spark, workdir).columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
 
 
+def test_other_columns_pass_through_the_pipeline(spark, docs, workdir):
+    names = ["score", "lang_pred", "_rules", "_found", "secrets", "_copies", "_equal", "_row", "_again", "_key", "_text", "_copy", "others", "a.b"]
+    marked = docs.select("*", *[F.concat_ws(":", F.lit(n), "doc_id").alias(n) for n in names])
+    stored = marked
+    for i, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, stored, workdir).write.parquet(f"{workdir}/{i}")
+        stored = spark.read.parquet(f"{workdir}/{i}")
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert stored.columns == marked.columns, name
+            assert all(r[n] == (n if r.doc_id is None else f"{n}:{r.doc_id}") for r in stored.collect() for n in names)
+    assert stored.count() > 0
+
+
 def test_documents_that_share_an_id_or_have_none_are_kept(spark, workdir):
     """Made-up documents of 20 to 29 words, all different but for one near copy and one repeated row."""
     text = lambda i: " ".join(f"w{i}x{k}" for k in range(20 + i % 10))
