@@ -3,8 +3,8 @@
 1. Shingles that many documents share are counted and put last in the global order of shingles; the
    rest are ordered by their hash. The order steers the work only, not the result.
 2. Two similar sets share one of their first shingles. Each set lists as many of them as it takes to
-   miss a partner with a probability of ``MISS`` at most, and never more than prefix filtering needs
-   to be certain. Documents with equal sets go on as one.
+   miss a partner with a probability of ``miss`` at most, and never more than prefix filtering needs
+   to be certain; with ``miss=0`` always those. Documents with equal sets go on as one.
 3. Sets that share such a shingle form clusters. Only their shingles are shuffled. A task
    stores the sets of a cluster in a trie, most frequent shingle first, and walks it with all sets at
    once: a shared beginning is compared once, and a branch is left when the shingles that remain can't
@@ -65,16 +65,18 @@ def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def first_shingles(shingles: np.ndarray, is_common: np.ndarray, least: int) -> np.ndarray:
+def first_shingles(shingles: np.ndarray, is_common: np.ndarray, least: int, miss: float = MISS) -> np.ndarray:
     """The beginning of a set in the global order that a similar set shares a shingle with."""
     total, rare = len(shingles), len(shingles) - int(is_common.sum())
     missing = total - -(-total * least // 100)  # most shingles that a similar set may lack
     before, among, lost = (0, rare, missing) if rare > missing else (rare, total - rare, missing - rare)
-    enough = before + (int(np.ceil(np.log(MISS) / np.log(lost / among))) if lost else 1)
-    return np.concatenate((shingles[~is_common], shingles[is_common]))[:min(enough, missing + 1)]
+    enough = missing + 1
+    if miss:
+        enough = min(enough, before + (int(np.ceil(np.log(miss) / np.log(lost / among))) if lost else 1))
+    return np.concatenate((shingles[~is_common], shingles[is_common]))[:enough]
 
 
-def _summaries(common: pa.Array, size: int, least: int):
+def _summaries(common: pa.Array, size: int, least: int, miss: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = list(shingle_sets(block, size))
@@ -83,7 +85,7 @@ def _summaries(common: pa.Array, size: int, least: int):
             is_common = common[place] == whole if len(common) else np.zeros(len(whole), bool)
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
             digests = [np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(whole ^ np.uint64(seed)))))[ends]).view(np.int64) for seed in (1, 2)]
-            firsts = [first_shingles(s, is_common[a:a + len(s)], least) if len(s) else s for s, a in zip(sets, ends)]
+            firsts = [first_shingles(s, is_common[a:a + len(s)], least, miss) if len(s) else s for s, a in zip(sets, ends)]
             cuts = np.concatenate(([0], np.cumsum([len(f) for f in firsts]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("key"), pa.array(np.diff(ends)), *map(pa.array, digests),
@@ -163,14 +165,18 @@ def _link(least: int):
     return run
 
 
-def similar_documents(docs: DataFrame, least: int = 80, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id``, the smallest key that links of ``least`` percent reach."""
+def similar_documents(docs: DataFrame, least: int = 80, size: int = 5, key: str = "doc_id", text: str = "text",
+                      miss: float = MISS) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id``, the smallest key that links of ``least`` percent reach.
+
+    ``miss`` bounds the chance to overlook a link; 0 makes the join exact, with more candidates to compare.
+    """
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.col(key).cast("long")).alias("hash"), F.col(text).alias("text"))
     common = common_shingles(texts.select("text"), size)
     rows = texts.select("key", "text").mapInArrow(
-        _summaries(common, size, least), "key long, n long, d1 long, d2 long, firsts array<long>").checkpoint()
+        _summaries(common, size, least, miss), "key long, n long, d1 long, d2 long, firsts array<long>").checkpoint()
     sets = (rows.filter("n > 0 AND key IS NOT NULL").groupBy("d1", "d2")
             .agg(F.min("key").alias("id"), F.max("n").alias("n"), F.first("firsts").alias("firsts")).checkpoint())
     postings = sets.select("id", F.explode("firsts").alias("shingle"))

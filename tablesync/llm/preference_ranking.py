@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.quality import features, text_statistics
+from tablesync.llm.sampling import hashed_sample
 from tablesync.session import checkpoint_root
 
 TRAINING_ROWS = 20_000
@@ -78,9 +79,7 @@ def fit(values: np.ndarray, good: np.ndarray, rounds: int = 25) -> Ranking:
 
 def train(stats: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", most: int = TRAINING_ROWS) -> Ranking:
     """Fit on about ``most`` of the labelled documents, or all if there are fewer."""
-    rows = stats.join(labels.select(key, label).dropna(), key)
-    share = min(1.0, most / max(1, labels.count()))
-    rows = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas().sort_values(key)
+    rows = hashed_sample(stats.join(labels.select(key, label).dropna(), key), key, most, labels.count())
     return fit(features(rows), rows[label].to_numpy(float) >= 0.5)
 
 

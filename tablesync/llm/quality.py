@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.boosted_trees import Trees, fit
+from tablesync.llm.sampling import hashed_sample
 from tablesync.llm.text_blocks import IS_SPACE, Block, blocks, pieces, words
 from tablesync.session import checkpoint_root
 
@@ -103,8 +104,8 @@ def features(rows: pd.DataFrame) -> np.ndarray:
 
 
 def train(stats: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", most: int = TRAINING_ROWS) -> Trees:
-    """Fit on the labelled documents, ``most`` of them by the hash of their keys."""
-    rows = stats.join(labels.select(key, label).dropna(), key).orderBy(F.xxhash64(key), key).limit(most).toPandas()
+    """Fit on the labelled documents, about ``most`` of them by the hash of their keys."""
+    rows = hashed_sample(stats.join(labels.select(key, label).dropna(), key), key, most, labels.count())
     return fit(features(rows), rows[label].to_numpy(float), list(FEATURES.values()))
 
 

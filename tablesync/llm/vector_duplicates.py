@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import connected_components
+from tablesync.llm.sampling import hashed_sample
 from tablesync.session import checkpoint_root
 
 #: Vectors that the centres are fitted on, vectors a cell should hold, cells, and vectors in a block.
@@ -118,8 +119,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
     alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if total:
         growth = min(MOST_GROWTH, max(1, total // (MANY_BLOCKS * PER_CELL)))
-        usual = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()["size"]
-        sample = distinct.filter(F.size("vector") == usual).orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
+        usual = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        sample = hashed_sample(distinct.filter(F.size("vector") == usual["size"]).select("id", "vector"), "id", SAMPLE, usual["count"])
         c = centres(unit(sample.vector), max(1, min(MOST_CELLS, total // (PER_CELL * growth))))
         placed = distinct.mapInPandas(
             _cells(c, least, reach), "vector array<double>, id long, copies long, cell int, meets array<int>").checkpoint()

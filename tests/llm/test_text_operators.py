@@ -98,8 +98,9 @@ def test_groups_match_all_pairs(docs, texts):
             for b in group:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = ngram_join.similar_documents(docs).collect()
-    same_rows(map(tuple, found), [(r[0], len(sets[r[0]]), group.get(r[0])) for r in texts])
+    for miss in (ngram_join.MISS, 0):
+        found = ngram_join.similar_documents(docs, miss=miss).collect()
+        same_rows(map(tuple, found), [(r[0], len(sets[r[0]]), group.get(r[0])) for r in texts])
     assert group[3] == 1 and group[4] == 4 and group[9] == 8
 
 
