@@ -5,7 +5,9 @@
 2. Two similar sets share one of their first shingles. Each set lists as many of them as it takes to
    miss a partner with a probability of ``miss`` at most, and never more than prefix filtering needs
    to be certain; with ``miss=0`` always those. Documents with equal sets go on as one.
-3. Sets that share such a shingle form clusters. Only their shingles are shuffled. A task
+3. A sketch of each set, one bit for a shingle, bounds from below in how many shingles two sets differ. Of the sets
+   that share a first shingle, those go on as candidates whose sketches leave a link possible.
+4. Candidates form clusters. Only their shingles are shuffled. A task
    stores the sets of a cluster in a trie, most frequent shingle first, and walks it with all sets at
    once: a shared beginning is compared once, and a branch is left when the shingles that remain can't
    lift any set over the bound. Clusters too large for a task are parted by the size of their sets,
@@ -30,7 +32,7 @@ from tablesync.llm.bpe import binary
 from tablesync.llm.components import connected_components
 from tablesync.llm.key_filter import key_bits, may_hold
 from tablesync.llm.shingle_sets import mix, shingle_sets
-from tablesync.llm.text_blocks import blocks
+from tablesync.llm.text_blocks import blocks, flat_bytes
 from tablesync.session import checkpoint_root
 
 MISS = 1e-15
@@ -38,6 +40,8 @@ MISS = 1e-15
 COMMON, MOST_COMMON = 8, 1 << 20
 #: Shingles in a block of a cluster.
 BLOCK = 1_000_000
+#: Sets that share a shingle are compared by their sketches up to so many; more go into one cluster unseen.
+CROWD = 1000
 
 
 def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -76,6 +80,75 @@ def first_shingles(shingles: np.ndarray, is_common: np.ndarray, least: int, miss
     return np.concatenate((shingles[~is_common], shingles[is_common]))[:enough]
 
 
+def sketches(shingles: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set how many of its shingles fall on each bit, modulo 2, as 64-bit words and their bounds.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits. The number of bits is a power of two
+    that follows the size of the set, so the sketch of a larger set can be folded onto that of a smaller one.
+    """
+    bits = 1 << np.ceil(np.log2(np.maximum(128, np.diff(ends) * 3 // 4))).astype(np.int64)
+    bounds = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(bounds[:-1], np.diff(ends)) + (shingles & np.repeat(bits - 1, np.diff(ends)).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=bounds[-1]) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64), bounds // 64
+
+
+def sketch_distance(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches ``a`` and ``b`` differ, the longer ones folded onto the shorter."""
+    found, short = np.zeros(len(a), np.int64), np.minimum(lengths[a], lengths[b])
+    for width in np.unique(short):
+        pairs = np.flatnonzero(short == width)
+        differ = np.zeros((len(pairs), width), np.uint64)
+        for side in (a[pairs], b[pairs]):
+            for fold in range(int(lengths[side].max() // width)):
+                some = np.flatnonzero(lengths[side] > fold * width)
+                differ[some] ^= words[(starts[side[some]] + fold * width)[:, None] + np.arange(width)]
+        found[pairs] = np.bitwise_count(differ).sum(axis=1)
+    return found
+
+
+def _candidates(least: int):
+    """Links sets that share a shingle and may be similar; rows arrive by shingle and then by size.
+
+    Sets that are linked already are not compared again, so a group of copies gives few links.
+    """
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        shingle, n, ids = (rows.column(c).to_numpy() for c in ("shingle", "n", "id"))
+        data, bounds = flat_bytes(rows.column("sketch").combine_chunks())
+        words, starts, lengths = np.ascontiguousarray(data).view(np.uint64), bounds[:-1] // 8, np.diff(bounds) // 8
+        root, left, step, found = np.arange(len(ids)), np.arange(len(ids)), 1, []
+        while len(left := left[left + step < len(ids)]):
+            left = left[(shingle[left] == shingle[left + step]) & (100 * n[left] >= least * n[left + step])]
+            a = left[root[left] != root[left + step]]
+            near = sketch_distance(words, starts, lengths, a, a + step) * (100 + least) <= (n[a] + n[a + step]) * (100 - least)
+            a = a[near]
+            if len(a):
+                found.append((a, a + step))
+                low = np.minimum(root[a], root[a + step])
+                np.minimum.at(root, a, low)
+                np.minimum.at(root, a + step, low)
+                while (root[root] != root).any():
+                    root = root[root]
+            step += 1
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle = batch.column("shingle").to_numpy()
+            last = int(np.searchsorted(shingle, shingle[-1]))  # its group may go on in the next batch
+            if last or (held and held[-1].column("shingle")[-1].as_py() != shingle[0]):
+                yield linked(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield linked(pa.Table.from_batches(held))
+    return run
+
+
 def _summaries(common: pa.Array, size: int, least: int, miss: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -88,9 +161,9 @@ def _summaries(common: pa.Array, size: int, least: int, miss: float):
             firsts = [first_shingles(s, is_common[a:a + len(s)], least, miss) if len(s) else s for s, a in zip(sets, ends)]
             cuts = np.concatenate(([0], np.cumsum([len(f) for f in firsts]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("key"), pa.array(np.diff(ends)), *map(pa.array, digests),
+                [block.rows.column("key"), pa.array(np.diff(ends)), *map(pa.array, digests), binary(*sketches(whole, ends)),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(firsts).view(np.int64)))],
-                ["key", "n", "d1", "d2", "firsts"])
+                ["key", "n", "d1", "d2", "sketch", "firsts"])
     return run
 
 
@@ -176,12 +249,16 @@ def similar_documents(docs: DataFrame, least: int = 80, size: int = 5, key: str
     texts = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.col(key).cast("long")).alias("hash"), F.col(text).alias("text"))
     common = common_shingles(texts.select("text"), size)
     rows = texts.select("key", "text").mapInArrow(
-        _summaries(common, size, least, miss), "key long, n long, d1 long, d2 long, firsts array<long>").checkpoint()
+        _summaries(common, size, least, miss), "key long, n long, d1 long, d2 long, sketch binary, firsts array<long>").checkpoint()
     sets = (rows.filter("n > 0 AND key IS NOT NULL").groupBy("d1", "d2")
-            .agg(F.min("key").alias("id"), F.max("n").alias("n"), F.first("firsts").alias("firsts")).checkpoint())
+            .agg(F.min("key").alias("id"), F.max("n").alias("n"), F.first("sketch").alias("sketch"), F.first("firsts").alias("firsts")).checkpoint())
     postings = sets.select("id", F.explode("firsts").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    clusters = connected_components(postings.join(shared, "shingle").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    shared = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.count("*").alias("sets")).filter("sets > 1")
+    met = postings.join(shared, "shingle").checkpoint()
+    crowds = met.filter(F.col("sets") > CROWD).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    near = (met.filter(F.col("sets") <= CROWD).select("shingle", "id").join(sets.select("id", "n", "sketch"), "id")
+            .repartition("shingle").sortWithinPartitions("shingle", "n").mapInArrow(_candidates(least), "a long, b long"))
+    clusters = connected_components(near.unionByName(crowds))
     members = clusters.join(sets.select(F.col("id").alias("node"), "n"), "node").checkpoint()
     step = F.floor(F.log("n") / (np.log(100 / min(least, 99)) + 1e-9))
     parts = F.when(F.sum("n").over(Window.partitionBy("component")) > BLOCK, F.array(step, step + 1)).otherwise(F.array(F.lit(-1).cast("long")))

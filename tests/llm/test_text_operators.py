@@ -104,6 +104,40 @@ def test_groups_match_all_pairs(docs, texts):
     assert group[3] == 1 and group[4] == 4 and group[9] == 8
 
 
+def test_texts_that_share_a_passage_are_not_clustered(spark, monkeypatch):
+    words = np.random.default_rng(5).integers(0, 1 << 40, (81, 100)).astype(str)
+    chain = [(i, " ".join([*words[i], *words[i + 1]])) for i in range(80)]  # each text shares half of its words with the next
+    chain += [(100, chain[0][1] + " end"), (101, chain[0][1] + " at last")]
+    sizes, find = [], ngram_join.connected_components
+
+    def counted(links):
+        sizes.append(links.select("a").union(links.select("b")).distinct().count())
+        return find(links)
+
+    monkeypatch.setattr(ngram_join, "connected_components", counted)
+    found = ngram_join.similar_documents(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert sizes == [3, 3]
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 100 if i < 100 else 0 for i, _ in chain}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.unique(np.append(base[:n], rng.integers(0, 1 << 63, extra).astype(np.uint64))) for n in (3, 160, 180, 700, 2900) for extra in (0, 5, 60)]
+    words, bounds = ngram_join.sketches(np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets]))))
+    a, b = map(np.ravel, np.indices((len(sets), len(sets))))
+    least = ngram_join.sketch_distance(words, bounds[:-1], np.diff(bounds), a, b)
+    differ = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    assert (least <= differ).all() and ((differ - least) % 2 == 0).all()  # shingles that share a bit cancel in twos
+    assert (least[differ > 0] > 0).all()
+
+
+def test_shingles_of_a_crowd_lose_no_link(docs, monkeypatch):
+    usual = ngram_join.similar_documents(docs).collect()
+    monkeypatch.setattr(ngram_join, "CROWD", 2)
+    same_rows(map(tuple, ngram_join.similar_documents(docs).collect()), map(tuple, usual))
+
+
 def test_clusters_cut_into_blocks_keep_their_links(docs, monkeypatch):
     usual = ngram_join.similar_documents(docs).collect()
     monkeypatch.setattr(ngram_join, "BLOCK", 100)
