@@ -13,6 +13,7 @@ per run) and appended to ``load_actions`` when the run closes or on ``flush``.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 from typing import Callable
@@ -34,11 +35,18 @@ def utc_now() -> datetime:
 
 
 def log_rows(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
-    """A few rows as literals of one task, which needs no Python worker."""
+    """Rows of the log in one task, which needs no Python worker.
+
+    They travel as one text literal, so that the plan of a run with thousands of actions is no larger than that of any other.
+    """
+    if not rows:
+        return spark.createDataFrame([], columns)
     fields = [c.split() for c in columns.split(", ")]
-    text = lambda v: v.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(v, datetime) else v
-    items = [F.struct(*[F.lit(text(v)).cast(kind).alias(name) for v, (name, kind) in zip(row, fields)]) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*items))) if rows else spark.createDataFrame([], columns)
+    text = lambda v: v.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(v, datetime) else v if v is None else str(v)
+    items = F.lit(json.dumps([{name: text(v) for v, (name, _) in zip(row, fields)} for row in rows]))
+    kind = f"array<struct<{', '.join(f'{name}: string' for name, _ in fields)}>>"
+    return (spark.range(0, 1, 1, 1).select(F.inline(F.from_json(items, kind, {"mode": "FAILFAST"})))
+            .select(*[F.col(name).cast(kind).alias(name) for name, kind in fields]))
 
 
 class RunLog:
@@ -90,10 +98,11 @@ class RunLog:
         step = self.run["name"]
         self._actions.append((self.run["run_id"], self._seq, self.app, step, action, comment, start, end))
 
-    def begin_action(self, action: str, comment: str = "Started") -> None:
+    def begin_action(self, action: str, comment: str = "Started", start: datetime | None = None) -> None:
+        """Open an action that begins now, or began at ``start``."""
         if self.run is None:
             return
-        start = self.clock()
+        start = start or self.clock()
         self._stack.append((action, start))
         self._row(action, comment, start, None)
 

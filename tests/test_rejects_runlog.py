@@ -105,6 +105,19 @@ def test_uneven_nesting_with_a_failure_inside(spark, workdir):
     assert unfinished(actions.where("seq > 1")).count() == 0
 
 
+def test_a_run_of_thousands_of_actions_is_logged(spark, workdir):
+    log = RunLog(TableStore(spark, workdir))
+    log.open_run(1, "long")
+    for i in range(3000):
+        log.begin_action(f'step "{i}" \\ é')
+        log.end_action("" if i else "a\nb")
+    plan = log.actions_frame()._jdf.queryExecution().analyzed().treeString()
+    assert plan.count("cast(") < 20
+    log.close_run()
+    rows = log.store.read("load_actions").where("end_ts IS NOT NULL").orderBy("seq").collect()
+    assert [(r.seq, r.action, r.comment) for r in rows] == [(2 * i + 2, f'step "{i}" \\ é', "" if i else "a\nb") for i in range(3000)]
+
+
 def test_a_killed_run_stays_visible(spark, workdir):
     store = TableStore(spark, workdir)
     RunLog(store).open_run(7, "killed", None)
