@@ -2,14 +2,15 @@
 
 ``IntervalTables`` keeps managed tables that are partitioned by ``hi``, the upper bound of each row's interval. Retention
 ranks the interval partitions of each table by their bound as a number (not as text: 100001 is newer than 90001), keeps
-the newest N and the seed, and runs one ``ALTER TABLE ... DROP PARTITION`` for each older one. That takes the partition out
-of the table and removes its files; kept partitions are never rewritten.
+the newest N and the seed, and drops the older ones in order with ``ALTER TABLE ... DROP PARTITION``, many in a statement.
+That takes the partitions out of the table and removes their files; kept partitions are never rewritten.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from tablesync.operators.ordering import with_position
 from tablesync.sources.rejects import PARTITION_START, route_to_partitions
 
 
+#: Partitions that one statement drops.
+DROPPED_AT_ONCE = 500
+
+
 def parse_table_list(text: str) -> list[str]:
     """A comma list of table names, case and spaces ignored."""
     return [t for t in re.sub(r"\s+", "", text or "").lower().split(",") if t]
@@ -76,14 +81,25 @@ class IntervalTables:
             parts = found if parts is None else parts.unionByName(found)
         # The list is bounded by the number of partitions; its position is written down before they go.
         rows = drop_list(parts, keep, last_table).orderBy("position").collect()
-        for row in rows:
-            if run_log:
-                run_log.begin_action(f"Dropping partition hi={row['hi']} of {row['table_name']}")
-            self.spark.sql(f"ALTER TABLE {self._name(row['table_name'])} DROP PARTITION (hi={row['hi']})")
-            if run_log:
-                run_log.end_action("Done")
+        for table, of_table in groupby(rows, key=lambda row: row["table_name"]):
+            bounds = [row["hi"] for row in of_table]
+            for first in range(0, len(bounds), DROPPED_AT_ONCE):
+                self._drop(table, bounds[first:first + DROPPED_AT_ONCE], run_log)
         return self.spark.createDataFrame(rows, "position bigint, table_name string, hi bigint, rnk bigint")
 
+    def _drop(self, table: str, bounds: list[int], run_log: RunLog | None) -> None:
+        """Drop partitions in one statement; each is an action of its own in the log, with the statement's times and result."""
+        start, result = run_log.clock() if run_log else None, "Done"
+        try:
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP {', '.join(f'PARTITION (hi={hi})' for hi in bounds)}")
+        except Exception as exc:
+            result = f"ERR-{type(exc).__name__}: {exc}"
+            raise
+        finally:
+            for hi in bounds if run_log else []:
+                run_log.begin_action(f"Dropping partition hi={hi} of {table}", start=start)
+                run_log.end_action(result)
+
 
 def drop_list(partitions: DataFrame, keep: int = 2, last_table: str | None = None) -> DataFrame:
     """Partitions ranked above ``keep`` per table (newest first, ties share a rank), in drop order.

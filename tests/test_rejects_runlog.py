@@ -74,6 +74,21 @@ def test_retention_ranks_bounds_as_numbers(spark, workdir):
     assert {p.name for p in Path(workdir).glob("*/rej/*")} >= {"hi=1"} and not list(Path(workdir).glob("*/rej/hi=10001"))
 
 
+def test_one_statement_drops_many_partitions(spark, workdir, monkeypatch):
+    tables = IntervalTables(spark, workdir)
+    tables.store("rej", spark.range(1, 100_000, 10_000).withColumnRenamed("id", "err_tag"), "err_tag")
+    log, run, statements = RunLog(TableStore(spark, workdir)), spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    log.open_run(1, "retention")
+    dropped = [r.hi for r in tables.drop_old(keep=2, run_log=log).orderBy("position").collect()]
+    log.close_run()
+    assert sum(text.startswith("ALTER") for text in statements) == 1
+    assert dropped == [10_001 + 10_000 * i for i in range(8)]
+    actions = log.store.read("load_actions").where("end_ts IS NOT NULL").orderBy("seq").collect()
+    assert [r.action for r in actions] == [f"Dropping partition hi={hi} of rej" for hi in dropped]
+    assert {r.comment for r in actions} == {"Done"} and {r.hi for r in tables.read("rej").collect()} == {90_001, 100_001}
+
+
 def test_an_empty_reject_table_can_be_read_and_filled(spark, workdir):
     tables = IntervalTables(spark, workdir)
     tables.create("err_positions", reject_schema(POSITIONS_SCHEMA), "err_tag")
