@@ -14,7 +14,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, language_id, mixing, ngram_join, secrets
+from tablesync.llm import bpe, key_filter, language_id, mixing, ngram_join, secrets
 from tablesync.session import new_work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -60,12 +60,20 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 @beside_other_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and repeated rows once."""
+    """Keep the document with the smallest id of each group of near copies, and repeated rows once.
+
+    Most rows are kept and have no equal. They are told by their keys alone, so their texts are not shuffled.
+    """
     rows = with_row_key(docs)
-    groups = ngram_join.similar_documents(rows, key="_row").select("_row", "component_id").distinct()
+    groups = ngram_join.similar_documents(rows, key="_row").groupBy("_row", "component_id").agg(F.count("*").alias("equal")).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "_again"]).select(docs.columns)
+    kept = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first.alias("_row")).checkpoint()
+    others = groups.join(kept, ["component_id", "_row"], "left_anti").unionByName(groups.filter("equal > 1")).select("_row")
+    unclear, alone = key_filter.parted(rows, F.col("_row"), others)
+    kept, _ = key_filter.parted(kept.select("_row"), F.col("_row"), others)
+    unclear, _ = key_filter.parted(unclear, F.col("_row"), kept)
+    repeated = unclear.join(kept, "_row", "left_semi").dropDuplicates(["_row", "_again"])
+    return alone.unionByName(repeated).select(docs.columns)
 
 
 @beside_other_columns

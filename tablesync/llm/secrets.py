@@ -22,6 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.key_filter import parted
+from tablesync.session import checkpoint_root
+
 
 class Rule(NamedTuple):
     kind: str
@@ -132,8 +135,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     rows = docs.withColumns({"_key": F.col(key), "_text": F.coalesce(F.col(text), F.lit(""))})
     queries = {i: query for i, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     if queries:
-        likely = candidates(rows, queries).withColumnRenamed("_key", "_found")
-        rows = rows.join(likely, F.col("_key").eqNullSafe(F.col("_found")), "left")
+        checkpoint_root(docs.sparkSession)
+        likely = candidates(rows, queries).withColumnRenamed("_key", "_found").checkpoint()
+        # Only texts that a rule may match are shuffled.
+        some, others = parted(rows, F.xxhash64("_key"), likely.select(F.xxhash64("_found").alias("hash")))
+        rows = some.join(likely, F.col("_key").eqNullSafe(F.col("_found")), "left").unionByName(others, allowMissingColumns=True)
     spans = [F.when(F.array_contains("_rules", i), _spans(F.col("_text"), rule, i)).otherwise(F.array())
              if i in queries else _spans(F.col("_text"), rule, i) for i, rule in enumerate(rules)]
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns], F.array_sort(F.concat(*spans)).alias("secrets"))

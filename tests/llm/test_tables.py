@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablesync.llm import boosted_trees, vector_duplicates, warc
+from tablesync.llm import boosted_trees, key_filter, vector_duplicates, warc
 from tablesync.llm.components import connected_components
 
 
@@ -125,3 +125,31 @@ def test_documents_that_share_an_id_or_have_none_are_kept(spark, workdir):
     words = lambda some, source: sum(len(r[1].split()) for r in some if r[3] == source)
     total = sum(words(rows + extra, s) for s in ("s0", "s1"))
     assert abs(words(mixed, "s0") - total / 3) <= 15 and abs(words(mixed, "s1") - total * 2 / 3) <= 15
+
+
+@pytest.mark.parametrize("name", ["near_copies", "secrets"])
+def test_stages_leave_most_texts_where_they_are(spark, workdir, name):
+    """Made-up documents without copies; one has a near copy and a made-up secret. As in large tables, joins shuffle."""
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    rows = [(i, text(i), "en", "s", 0) for i in range(400)] + [(400, text(7) + " password=abcdef123", "en", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{workdir}/documents")
+    stored = spark.read.parquet(f"{workdir}/documents")
+    before = [[r.doc_id for r in part] for part in stored.rdd.glom().collect()]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = dict(corpus_pipeline.STAGES)[name](spark, stored, workdir)
+        after = [[r.doc_id for r in part] for part in found.rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(sum(after, [])) == list(range(401 if name == "secrets" else 400))
+    whole = [part for part in after if len(part) > 10]
+    assert sum(map(len, whole)) >= 390 and all(any(part == [i for i in b if i in part] for b in before) for part in whole)
+
+
+def test_parted_rows_by_keys(spark):
+    rows = spark.range(1000).select("id", F.xxhash64("id").alias("hash"))
+    some, others = key_filter.parted(rows, F.col("hash"), rows.filter("id < 50").select("hash"))
+    some, others = {r.id for r in some.collect()}, {r.id for r in others.collect()}
+    assert set(range(50)) <= some and len(some) < 60 and some | others == set(range(1000)) and not some & others
