@@ -18,13 +18,12 @@ def nightly_load(spark: SparkSession, data_dir: str, run_id: int | None = None,
     """Drop old partitions of the reject table, merge the feed into positions, and file the rejects of the merge.
 
     All three steps belong to one logged run. Each returns a row: what its table held before and after, and the rows
-    added, changed and removed. Counts of stored tables come from file footers.
+    added, changed and removed. Counts of stored tables come from their writes or from file footers.
     """
     job = PositionsJob(spark, data_dir, "nightly_load", run_id, load_ts)
     tables = IntervalTables(spark, job.store.root)
-    tables.store(REJECTS, read_table(spark, data_dir, REJECTS), "err_tag")
+    rejects, positions = [tables.store(REJECTS, read_table(spark, data_dir, REJECTS), "err_tag")], [job.positions().count()]
     job.loader.reject_tables = tables
-    rejects, positions = [tables.read(REJECTS).count()], [job.positions().count()]
 
     def body() -> LoadReport:
         tables.drop_old(keep, run_log=job.run_log)

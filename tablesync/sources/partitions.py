@@ -12,7 +12,7 @@ import re
 import uuid
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,15 +51,21 @@ class IntervalTables:
         self.spark.sql(f"CREATE TABLE {self._name(table)} ({fields}, hi bigint) USING parquet PARTITIONED BY (hi)")
         self._columns[table.lower()] = column
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, whose columns are matched by name. Rebalancing gives a partition few files and splits large ones."""
-        routed = route_to_partitions(rows, self._columns[table.lower()])
-        routed.select(self.read(table).columns).hint("rebalance", "hi").write.insertInto(self._name(table))
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add rows, whose columns are matched by name; returns how many.
 
-    def store(self, table: str, rows: DataFrame, column: str) -> None:
-        """Create a table from its first rows."""
+        Rebalancing gives a partition few files and splits large ones. Rows are counted as they are written: reading
+        the table back would list the folder of every partition.
+        """
+        routed, written = route_to_partitions(rows, self._columns[table.lower()]), Observation()
+        balanced = routed.select(self.read(table).columns).hint("rebalance", "hi")
+        balanced.observe(written, F.count(F.lit(1)).alias("n")).write.insertInto(self._name(table))
+        return written.get.get("n") or 0
+
+    def store(self, table: str, rows: DataFrame, column: str) -> int:
+        """Create a table from its first rows; returns how many."""
         self.create(table, rows.schema, column)
-        self.append(table, rows)
+        return self.append(table, rows)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._name(table))

@@ -89,6 +89,12 @@ def test_one_statement_drops_many_partitions(spark, workdir, monkeypatch):
     assert {r.comment for r in actions} == {"Done"} and {r.hi for r in tables.read("rej").collect()} == {90_001, 100_001}
 
 
+def test_stored_rows_are_counted_as_they_are_written(spark, workdir):
+    tables, rows = IntervalTables(spark, workdir), spark.range(-5, 50_000).withColumnRenamed("id", "err_tag")
+    assert tables.store("rej", rows, "err_tag") == tables.read("rej").count() == 50_005
+    assert (tables.append("rej", rows.limit(7)), tables.append("rej", rows.where("err_tag > 60000"))) == (7, 0)
+
+
 def test_an_empty_reject_table_can_be_read_and_filled(spark, workdir):
     tables = IntervalTables(spark, workdir)
     tables.create("err_positions", reject_schema(POSITIONS_SCHEMA), "err_tag")
