Rebuild position_history with one shuffle of the feed

Symptom: position_history shuffled several times the size of the feed it reads.
Evidence: over 727,117 feed lines (0.06 GB) it wrote 427 MB and read 568 MB of shuffle data. Lines and states were each sorted over all tasks to number them, then joined with themselves to find their neighbours.
Fix: the lines of a key now meet in one task, where windows compare and number them after one sort. Copies of a line fall out there, so they need no shuffle of their own. Keys with more than 100,000 lines are still sorted over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 487 s, shuffle 4.82 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.24 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 193 -> 117 MB; at 6 GB of input CPU 4573 -> 2446 s, shuffle 27.98 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.47 GB, longest task 59 -> 49 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 1146 -> 644 s, shuffle 4.81 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.24 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 193 -> 117 MB.

@@ -7,6 +7,9 @@ hot group spreads over several tasks), the sorted partitions are checkpointed to
 checkpoint folder so their layout is fixed, and each row's position is its index within its
 partition plus the row count of all earlier partitions. Per-group positions subtract the
 position of the group's first row, found with a grouped ``min``.
+
+All of that is only needed for groups too large for one task. ``large_groups`` finds them; for the
+others ``whole_groups=True`` asks for plain windows, which share one shuffle and one sort.
 """
 
 from __future__ import annotations
@@ -16,6 +19,16 @@ from pyspark.sql import functions as F
 
 from tablesync.session import checkpoint_root
 
+#: Rows of a group that one task may sort and number on its own.
+MOST_IN_TASK = 100_000
+
+
+def large_groups(df: DataFrame, group: list[str], most: int = MOST_IN_TASK) -> DataFrame | None:
+    """The groups with more than ``most`` rows, or None. There is at most one for so many rows, so the list can be broadcast."""
+    checkpoint_root(df.sparkSession)
+    found = df.groupBy(*group).agg(F.count("*").alias("_n")).where(F.col("_n") > most).select(*group).checkpoint()
+    return None if found.isEmpty() else found
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add 1-based positions in ``order`` (a total order: ties get distinct, arbitrary positions)."""
@@ -34,8 +47,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .select(*cols, (F.col("_off") + index + 1).cast("bigint").alias(name)))
 
 
-def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    """Add 1-based positions within each group, in ``order``."""
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "rank", whole_groups: bool = False) -> DataFrame:
+    """Add 1-based positions within each group, in ``order``. ``whole_groups``: no group is too large for one task."""
+    if whole_groups:
+        return df.select(*df.columns, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint").alias(name))
     g = [F.col(c) for c in group]
     ranked = with_position(df, [*[c.asc_nulls_first() for c in g], *order], "_gpos")
     starts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_start"))
@@ -73,8 +88,16 @@ def running_min(df: DataFrame, group: list[str], order: list[str], value: Column
     return _running(df, group, order, value, name, F.min, F.least)
 
 
-def with_neighbours(df: DataFrame, group: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """Add ``previous`` and ``next``, the named columns of the rows before and after each row of its group."""
+def with_neighbours(df: DataFrame, group: list[str], order: list[str], columns: list[str], whole_groups: bool = False) -> DataFrame:
+    """Add ``previous`` and ``next``, the named columns of the rows before and after each row of its group.
+
+    ``whole_groups``: no group is too large for one task.
+    """
+    if whole_groups:
+        rows = Window.partitionBy(*group).orderBy(*order)
+        # Column by column, since a struct of them would be shuffled and sorted along with the columns themselves.
+        beside = lambda move: F.when(move(F.lit(True)).over(rows), F.struct(*[move(c).over(rows).alias(c) for c in columns]))
+        return df.select(*df.columns, beside(F.lag).alias("previous"), beside(F.lead).alias("next"))
     ranked = _slices(df, group, order)
     near, place = F.struct(*columns), F.struct(*order)
     local_w = Window.partitionBy("_pid", *group).orderBy(*order)

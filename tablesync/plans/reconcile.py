@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.ordering import with_group_position
+from tablesync.operators.ordering import MOST_IN_TASK, large_groups, with_group_position, with_neighbours
 from tablesync.operators.validate import align_columns, first_failure
 from tablesync.plans.feed import (FEED_KEY_SQL, FEED_LATEST_PER_KEY_SQL, FEED_ORDER, FEED_TARGET_COLUMNS, POSITIONS_SPEC,
                                   feed_key, first_failure_sql, latest_per_key, read_feed, read_positions)
@@ -52,26 +52,35 @@ def positions_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("b.kind IS NOT NULL").select(KEY, "b.*"))
 
 
-def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _states(feed: DataFrame, whole_keys: bool) -> DataFrame:
+    """The states that the feed's lines give each position, numbered, each with the line that began the next one."""
+    lines, shared = align_columns(feed, POSITIONS_SPEC, keep=FEED_ORDER)
+    failure, _ = first_failure(shared, POSITIONS_SPEC)
+    lines = lines.where(failure.isNull()).select(KEY, *VALUES, *FEED_ORDER)
+    # Copies of a line lie side by side in this order, so they begin no state of their own.
+    order = [*FEED_ORDER, *VALUES]
+    lines = with_neighbours(lines, [KEY], order, VALUES, whole_keys)
+    begun = lines.where(~F.struct(*VALUES).eqNullSafe(F.col("previous"))).drop("previous", "next")
+    begun = with_neighbours(begun, [KEY], order, FEED_ORDER, whole_keys)
+    return with_group_position(begun, [KEY], [F.col(c).asc() for c in order], "version_no", whole_keys)
+
+
+def position_history(spark: SparkSession, data_dir: str, most: int = MOST_IN_TASK) -> DataFrame:
     """Every state of each position with the feed line that began it and the one that replaced it.
 
-    Only lines that positions could store count. Lines and states are numbered by a global sort, and
-    neighbours meet in joins on key and number, so a key with very many lines is spread over tasks.
+    Only lines that positions could store count. The lines of a key meet in one task, where windows compare and number
+    them; those of keys with more than ``most`` lines are sorted over all tasks instead.
     """
-    lines, shared = align_columns(read_feed(spark, data_dir), POSITIONS_SPEC, keep=FEED_ORDER)
-    failure, _ = first_failure(shared, POSITIONS_SPEC)
-    lines = lines.where(failure.isNull()).select(KEY, *VALUES, *FEED_ORDER).distinct()
-    order = [F.col(c).asc() for c in FEED_ORDER]
-    state = F.struct(*VALUES)
-    numbered = with_group_position(lines, [KEY], order, "_line")
-    before = numbered.select(KEY, (F.col("_line") + 1).alias("_line"), state.alias("_before"))
-    begun = numbered.join(before, [KEY, "_line"], "left").where(~state.eqNullSafe(F.col("_before")))
-    versions = with_group_position(begun.select(KEY, *VALUES, *FEED_ORDER), [KEY], order, "version_no")
-    after = versions.select(KEY, (F.col("version_no") - 1).alias("version_no"), F.col("batch_no").alias("to_batch"),
-                            F.col("line_no").alias("to_line"))
-    return versions.join(after, [KEY, "version_no"], "left").select(
-        KEY, F.col("version_no").cast("bigint").alias("version_no"), *VALUES, F.col("batch_no").alias("from_batch"),
-        F.col("line_no").alias("from_line"), "to_batch", "to_line")
+    feed = read_feed(spark, data_dir)
+    large = large_groups(feed.select(feed_key().alias("_large")), ["_large"], most)
+    if large is None:
+        states = _states(feed, True)
+    else:
+        is_large = feed_key() == F.col("_large")
+        states = _states(feed.join(F.broadcast(large), is_large, "left_anti"), True).unionByName(
+            _states(feed.join(F.broadcast(large), is_large, "left_semi"), False))
+    return states.select(KEY, "version_no", *VALUES, F.col("batch_no").alias("from_batch"), F.col("line_no").alias("from_line"),
+                         F.col("next.batch_no").alias("to_batch"), F.col("next.line_no").alias("to_line"))
 
 
 def reject_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tablesync.operators.ordering import running_sum, with_group_position, with_position
 from tablesync.plans import activity
+from tablesync.plans.reconcile import position_history
 
 
 def brute_roots(rows):
@@ -79,3 +81,22 @@ def test_running_sum_matches_cumulative_sum(spark):
     for g, seq, step in sorted(data, key=lambda x: (x[0], x[1])):
         totals[g] = totals.get(g, 0) + step
         assert got[(g, seq)] == totals[g]
+
+
+def test_position_history_is_the_same_for_keys_of_any_size(spark, workdir):
+    line = lambda batch, no, key, book, day="2024-01-02", lots="1": Row(
+        batch_no=batch, line_no=no, tradeselectpositionuid=key, revaldate=day, bookmapid=book, numlots=lots)
+    feed = [line(1, 1, "7", "1"), line(1, 1, "7", "1"), line(1, 2, " +7 ", "1"), line(1, 3, "7", None), line(2, 1, "7", None),
+            line(2, 2, "7", "x"), line(2, 3, "7", "1"), line(1, 4, None, "1"), line(1, 5, "8", "1", None), line(1, 6, "9", "1", lots=None),
+            # One line number with two contents, one of them twice.
+            line(3, 1, "6", "1"), line(3, 1, "6", "2"), line(3, 1, "6", "1")]
+    feed += [line(4, i, "5", str(i // 3)) for i in range(60)]
+    kinds = "batch_no long, line_no long, tradeselectpositionuid string, revaldate string, bookmapid string, numlots string"
+    spark.createDataFrame(feed, kinds).repartition(5).write.parquet(f"{workdir}/position_feed.parquet")
+    shown = lambda most: sorted((r.tradeselectpositionuid, r.version_no, r.bookmapid, r.from_batch, r.from_line, r.to_batch, r.to_line)
+                                for r in position_history(spark, workdir, most).collect())
+    found = shown(1000)
+    assert found[:2] == [(5, 1, 0, 4, 0, 4, 3), (5, 2, 1, 4, 3, 4, 6)] and len(found) == 26
+    assert found[20:] == [(6, 1, 1, 3, 1, 3, 1), (6, 2, 2, 3, 1, None, None), (7, 1, 1, 1, 1, 1, 3), (7, 2, None, 1, 3, 2, 3),
+                          (7, 3, 1, 2, 3, None, None), (9, 1, 1, 1, 6, None, None)]
+    assert shown(5) == shown(0) == found  # some or all keys are too large for one task

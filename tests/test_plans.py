@@ -62,3 +62,9 @@ def test_history_is_scanned_from_the_first_recent_snapshot(spark, sf001):
     from tablesync.sources.tables import read_table
     plan = since_first_snapshot(read_table(spark, sf001, "sql_history"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(snap_id," in plan[plan.index("PushedFilters"):]
+
+
+def test_position_history_shuffles_the_feed_once(spark, sf001):
+    from tablesync.plans.reconcile import position_history
+    plan = plan_text(position_history(spark, sf001))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1 and "Join" not in plan
