Parse times with one regex and one cast in feed_time_normalization

Symptom: feed_time_normalization spent most of its CPU time on cutting times out of text.
Evidence: over 727,117 feed lines (0.06 GB) it took 609 CPU seconds a GB, 33 of its 36 JVM seconds in the stage that parses. Every field of a time had a regex run of its own over the whole text, then a cast, and seconds went through three decimals.
Fix: the fields of a pattern have fixed places, so one regex checks the text, substrings cut it up, and one cast reads the fields as an ISO text and checks them against the calendar.
Effect: at 1 GB of input CPU 887 -> 361 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4255 -> 1163 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 110 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 896 -> 351 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,7 +2,7 @@
 
 Every function returns a native Spark ``Column`` (no Python UDF), so whole-stage code generation
 covers it. Wall times are ``timestamp_ntz`` and never depend on the session time zone: parsing
-builds values from their parts with ``try_make_timestamp_ntz`` and zone changes go through
+writes the fields as one ISO text, which a ``try_cast`` reads, and zone changes go through
 ``convert_timezone`` with explicit zones.
 
 Patterns use Spark's letters with these meanings:
@@ -34,44 +34,47 @@ MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
 # Legacy fixed-offset zone codes: hours from UTC, the same all year (no daylight saving).
 FIXED_ZONE_OFFSETS = {"AST": -4, "EST": -5, "MST": -7, "PST": -8}
 
+# Token, regex of its text, the length of that text, and what it says.
 _TOKENS = [
-    ("yyyy", r"(\d{4})", "year"),
-    ("yy", r"(\d{2})", "year2"),
-    ("MMM", "(" + "|".join(MONTH_ABBREVIATIONS) + ")", "mon"),
-    ("MM", r"(\d{2})", "month"),
-    ("dd", r"(\d{2})", "day"),
-    ("HH", r"(\d{2})", "hour"),
-    ("hh", r"(\d{2})", "hour12"),
-    ("mm", r"(\d{2})", "minute"),
-    ("ss", r"(\d{2})", "second"),
-    ("SSSSSS", r"(\d{6})", "fraction"),
-    ("SSS", r"(\d{3})", "fraction"),
-    ("XXX", r"([+-]\d{2}:\d{2})", "offset"),
-    ("a", r"(AM|PM)", "ampm"),
+    ("yyyy", r"\d{4}", 4, "year"),
+    ("yy", r"\d{2}", 2, "year2"),
+    ("MMM", "(?:" + "|".join(MONTH_ABBREVIATIONS) + ")", 3, "mon"),
+    ("MM", r"\d{2}", 2, "month"),
+    ("dd", r"\d{2}", 2, "day"),
+    ("HH", r"\d{2}", 2, "hour"),
+    ("hh", r"(?:0[1-9]|1[0-2])", 2, "hour12"),
+    ("mm", r"\d{2}", 2, "minute"),
+    ("ss", r"\d{2}", 2, "second"),
+    ("SSSSSS", r"\d{6}", 6, "fraction"),
+    ("SSS", r"\d{3}", 3, "fraction"),
+    ("XXX", r"[+-]\d{2}:\d{2}", 6, "offset"),
+    ("a", r"(?:AM|PM)", 2, "ampm"),
 ]
 
 
 @lru_cache(maxsize=None)
-def _compile(pattern: str) -> tuple[str, tuple[str, ...]]:
-    """Turn a pattern into an anchored Java regex and the role of each capture group."""
-    rx, roles, i = "^", [], 0
+def _compile(pattern: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Turn a pattern into an anchored Java regex and the place and length of each field."""
+    rx, fields, i, at = "^", {}, 0, 1
     while i < len(pattern):
-        for token, group, role in _TOKENS:
+        for token, part, length, role in _TOKENS:
             if pattern.startswith(token, i):
-                rx += group
-                roles.append(role)
+                rx += part
+                fields[role] = at, length
                 i += len(token)
+                at += length
                 break
         else:
             rx += re.escape(pattern[i])
             i += 1
-    return rx + r"\z", tuple(roles)
+            at += 1
+    return rx + r"\z", fields
 
 
 def _parts(text: Column, pattern: str) -> tuple[Column, dict[str, Column]]:
-    rx, roles = _compile(pattern)
-    groups = {role: F.regexp_extract(text, rx, n + 1) for n, role in enumerate(roles)}
-    return text.rlike(rx), groups
+    """Whether the text fits, and its fields: their places are fixed, so one regex checks the text and none cuts it up."""
+    rx, fields = _compile(pattern)
+    return text.rlike(rx), {role: F.substring(text, *place) for role, place in fields.items()}
 
 
 def _as_int(c: Column) -> Column:
@@ -79,35 +82,18 @@ def _as_int(c: Column) -> Column:
 
 
 def _wall_time(matched: Column, g: dict[str, Column]) -> Column:
-    ok = matched
-    if "year" in g:
-        year = _as_int(g["year"])
-    elif "year2" in g:
-        year = _as_int(g["year2"]) + F.lit(2000)
-    else:
-        year = F.lit(1970)
-    if "month" in g:
-        month = _as_int(g["month"])
-    elif "mon" in g:
-        month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), g["mon"]).cast("int")
-    else:
-        month = F.lit(1)
-    day = _as_int(g["day"]) if "day" in g else F.lit(1)
+    """The fields written as ``yyyy-M-d H:m:s.S``, which a cast reads and checks against the calendar."""
+    year = g.get("year", F.concat(F.lit("20"), g["year2"]) if "year2" in g else F.lit("1970"))
+    month = g.get("month", F.lit("01"))
+    if "mon" in g:
+        month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), g["mon"]).cast("string")
+    hour = g.get("hour", F.lit("00"))
     if "hour12" in g:
-        h12 = _as_int(g["hour12"])
-        ok = ok & h12.between(1, 12)
-        hour = (h12 % 12) + F.when(g.get("ampm", F.lit("AM")) == "PM", 12).otherwise(0)
-    else:
-        hour = _as_int(g["hour"]) if "hour" in g else F.lit(0)
-    minute = _as_int(g["minute"]) if "minute" in g else F.lit(0)
-    second = _as_int(g["second"]) if "second" in g else F.lit(0)
-    ok = ok & (second < 60)
-    secs = second.cast("decimal(8,6)")
-    if "fraction" in g:
-        frac = g["fraction"]
-        secs = (secs + (F.concat(F.lit("0."), frac)).cast("decimal(8,6)")).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, secs)
-    return F.when(ok, ts)
+        hour = (_as_int(g["hour12"]) % 12 + F.when(g.get("ampm", F.lit("AM")) == "PM", 12).otherwise(0)).cast("string")
+    zero = F.lit("00")
+    written = F.concat(year, F.lit("-"), month, F.lit("-"), g.get("day", F.lit("01")), F.lit(" "),
+                       hour, F.lit(":"), g.get("minute", zero), F.lit(":"), g.get("second", zero), F.lit("."), g.get("fraction", zero))
+    return F.when(matched, written.try_cast("timestamp_ntz"))
 
 
 def parse_wall_time(text: Column, pattern: str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import text as T
 from tablesync.functions import times as Z
-from tablesync.plans.feed_columns import BRACKET_PATTERN, EXEC_TIME_FORMATS, NEW_VERSION_PATTERN, OLD_VERSION_PATTERN
+from tablesync.plans.feed_columns import (BRACKET_PATTERN, EXEC_TIME_FORMATS, NEW_VERSION_PATTERN, OLD_VERSION_PATTERN,
+                                          normalized_times)
 
 
 def one(spark, value, expr, schema="s string"):
@@ -68,6 +69,24 @@ def test_parse_exec_time_formats(spark):
     assert one(spark, "TBD", expr) is None
 
 
+def test_times_are_checked_against_the_calendar(spark):
+    expr = Z.parse_first(F.col("s"), EXEC_TIME_FORMATS)
+    assert one(spark, "29-FEB-24 23:59:59", expr) == dt.datetime(2024, 2, 29, 23, 59, 59)
+    assert one(spark, "12/31/2024 12:00:00 AM", expr) == dt.datetime(2024, 12, 31)
+    for text in ("29-FEB-23 00:00:00", "12/31/2024 13:00:00 AM", "12/31/2024 00:00:00 AM", "20240101 240000", "2024-01-01 00:00:60",
+                 "2024-00-01 00:00:00", "2024-1-01 00:00:00", " 2024-01-01 00:00:00", "", None):
+        assert one(spark, text, expr) is None, text
+    for offset, hours in (("+18:00", -18), ("-18:00", 18), ("+18:01", None), ("+05:60", None), ("05:30", None)):
+        z = one(spark, f"2024-01-02 00:00:00.001 {offset}", Z.parse_zoned(F.col("s")))
+        assert (z and z.utc) == (hours and dt.datetime(2024, 1, 2, 0, 0, 0, 1000) + dt.timedelta(hours=hours)), offset
+
+
+def test_time_fields_are_cut_out_by_place(spark):
+    frame = spark.createDataFrame([], "batch_no long, line_no long, exec_time string, exec_zone string, booked_at string, feed_stamp string")
+    plan = normalized_times(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "regexp_extract" not in plan
+
+
 def test_compact_stamp(spark):
     assert one(spark, "20170811094631934993", Z.reformat_compact_stamp(F.col("s"))) == "20170811-09:46:31.934"
     assert one(spark, "2017081109463193499", Z.reformat_compact_stamp(F.col("s"))) is None
