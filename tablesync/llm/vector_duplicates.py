Join vectors by a hash first in op4_embedding_dedup

Symptom: op4_embedding_dedup spent much of its JVM time on giving each row the links of its vector.
Evidence: over 51,282 vectors (0.02 GB) it took 1,429 CPU seconds a GB, 663 of them in the JVM. The last join sorted both sides by whole vectors, which compares them component by component; its stage took 6 JVM seconds.
Fix: a 64-bit hash of the vector leads the join's key, so whole vectors are compared only where hashes are equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 282 s, shuffle 0.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5135 -> 3526 s, shuffle 32.90 -> 22.55 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 82 -> 47 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 0.6 GB of input CPU 313 -> 357 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -136,9 +136,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
         groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
         linked = found.groupBy("id").agg(F.sum("links").alias("links"))
         known = (distinct.join(linked, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                 .select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n"),
+                 .select(F.xxhash64("vector").alias("hash"), "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n"),
                          F.coalesce("component", "id").alias("component")).checkpoint())
-        alone = rows.withColumn("vector", F.when(usable, F.col("vector"))).join(known, "vector", "left").select(
+        # The hash comes first, so that the join's sort seldom has to compare whole vectors.
+        alone = rows.select("id", F.xxhash64("vector").alias("hash"), F.when(usable, F.col("vector")).alias("vector")).join(
+            known, ["hash", "vector"], "left").select(
             F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     return alone.withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
 

@@ -1,6 +1,7 @@
 """Vectors, archives, trees, components and the pipeline on small rows."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -56,6 +57,18 @@ def test_vectors_of_each_length_are_compared(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)}
 
 
+def test_equal_vectors_are_one_whatever_the_sign_of_zero(spark):
+    rows = [(3, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [1.0, 0.0]), (5, None), (None, [0.0, 1.0])]
+    found = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 0, 2, True), (2, 1, 2, True), (3, 1, 2, False), (5, 0, 5, True), (None, 0, None, False)]
+
+
+def test_rows_find_their_vector_by_a_hash_first(spark):
+    frame = spark.createDataFrame([(1, [0.0, 1.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    plan = vector_duplicates.near_vectors(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftOuter, \(\(hash#\d+L = hash#\d+L\) AND ", plan)
+
+
 def test_archives_survive_record_starts_inside_payloads(spark, workdir):
     fake = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     rows = [(1, "u", "x" * 1200 + fake * 3), (2, None, None), (3, "a b", "é"), (4, "a", fake), (5, "a", "y" * 1000), (6, "a", "y" * 1000), (7, "a", "é")]
