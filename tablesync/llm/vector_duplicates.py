Compare vectors in single precision in op4_embedding_dedup

Symptom: most of the CPU time of op4_embedding_dedup goes into comparing vectors, which grows fastest with the table.
Evidence: over 51,282 vectors (0.02 GB) it took 708 Python CPU seconds a GB. For a tile of 2,048 by 2,048 vectors the search for links in the result took 11 ms, and the product takes twice as long in double as in single precision.
Fix: products are made in single precision. Rows with a cosine too near the limit for it are computed again in double precision, so no link changes. Links are searched in the flattened tile, which takes 4 ms.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 282 s, shuffle 0.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5135 -> 3526 s, shuffle 32.90 -> 22.55 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 82 -> 47 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 0.6 GB of input CPU 313 -> 357 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -69,6 +69,21 @@ def _cells(c: np.ndarray, least: float, reach: float | None):
     return run
 
 
+def near_pairs(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which unit vectors of ``a`` and ``b`` have a cosine of ``least`` or more.
+
+    Single precision takes half the time. Rows with a cosine too close to ``least`` for it are computed again in double precision.
+    """
+    cosines = a.astype(np.float32) @ b.astype(np.float32).T
+    margin = (a.shape[1] + 2) * float(np.finfo(np.float32).eps)  # twice the largest rounding error
+    near = cosines >= least - margin
+    unsure = (near & (cosines < least + margin)).any(1)
+    del cosines
+    if unsure.any():
+        near[unsure] = a[unsure] @ b.T >= least
+    return near
+
+
 def _compare(least: float):
     """Compares two blocks, or one with itself: each pair once, counted for both ends."""
     def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
@@ -81,8 +96,9 @@ def _compare(least: float):
         for s in range(0, len(ids[0]), TILE):
             for t in range(s if same else 0, len(ids[1]), TILE):
                 a, b = slice(s, s + TILE), slice(t, t + TILE)
-                near = x[0][a] @ x[1][b].T >= least
-                rows, columns = np.nonzero(np.triu(near, 1) if same and s == t else near)
+                near = near_pairs(x[0][a], x[1][b], least)
+                near = np.triu(near, 1) if same and s == t else near
+                rows, columns = np.unravel_index(np.flatnonzero(near), near.shape)
                 if not len(rows):
                     continue
                 of_a, of_b = ids[0][a].copy(), ids[1][b].copy()

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,20 @@ def test_vectors_of_each_length_are_compared(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)}
 
 
+def test_cosines_next_to_the_limit_are_told_apart():
+    rng = np.random.default_rng(6)
+    x = vector_duplicates.unit(pd.Series(list(rng.normal(size=(300, 64)))))
+    aside = rng.normal(size=(300, 64))
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    # Some lie 1e-9 above or below the limit, where single precision sees no difference; others are far from it.
+    cosine = 0.9 + np.resize([1e-9, -1e-9, 0.05, -0.3], (300, 1))
+    y = cosine * x + np.sqrt(1 - cosine ** 2) * aside
+    assert (np.diag(vector_duplicates.near_pairs(x, y, 0.9)) == (cosine[:, 0] > 0.9)).all()
+    assert (vector_duplicates.near_pairs(x, y, 0.9) == (x @ y.T >= 0.9)).all()
+    assert vector_duplicates.near_pairs(x[:0], y, 0.9).shape == (0, 300)
+
+
 def test_equal_vectors_are_one_whatever_the_sign_of_zero(spark):
     rows = [(3, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [1.0, 0.0]), (5, None), (None, [0.0, 1.0])]
     found = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
