Keep vectors of floats narrow in op4_embedding_dedup

Symptom: op4_embedding_dedup shuffles each vector several times, at twice the width it is stored with.
Evidence: over 51,282 vectors (0.02 GB) it wrote 245 MB of shuffle data. Vectors of floats were cast to doubles before they were grouped and sent to the cells they meet.
Fix: vectors of floats are grouped, sent and joined as floats; doubles stay doubles. Python still turns them into unit vectors in double precision, so no link changes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 282 s, shuffle 0.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5135 -> 3526 s, shuffle 32.90 -> 22.55 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 82 -> 47 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 0.6 GB of input CPU 313 -> 357 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tablesync.llm.components import connected_components
 from tablesync.llm.sampling import hashed_sample
@@ -126,7 +127,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
     border in which vectors meet other cells: less work, for links that may be missed.
     """
     checkpoint_root(vectors.sparkSession)
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    # Vectors of floats stay so: as doubles they would take twice the room in each shuffle.
+    kind = "array<float>" if vectors.select(vector).schema[0].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
     fine = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(
         "vector", lambda v: v != 0)
     usable = F.coalesce(fine & F.col("id").isNotNull(), F.lit(False))
@@ -139,7 +142,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, reach: float | None = N
         sample = hashed_sample(distinct.filter(F.size("vector") == usual["size"]).select("id", "vector"), "id", SAMPLE, usual["count"])
         c = centres(unit(sample.vector), max(1, min(MOST_CELLS, total // (PER_CELL * growth))))
         placed = distinct.mapInPandas(
-            _cells(c, least, reach), "vector array<double>, id long, copies long, cell int, meets array<int>").checkpoint()
+            _cells(c, least, reach), f"vector {kind}, id long, copies long, cell int, meets array<int>").checkpoint()
         # At most as many rows as there are cells.
         sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (BLOCK * growth)).cast("int").alias("blocks")).checkpoint()
         block = lambda cell, place: F.shiftleft(F.col(cell).cast("long"), 32) + place

@@ -78,6 +78,15 @@ def test_equal_vectors_are_one_whatever_the_sign_of_zero(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [(2, 0, 2, True), (2, 1, 2, True), (3, 1, 2, False), (5, 0, 5, True), (None, 0, None, False)]
 
 
+def test_vectors_of_floats_are_not_widened(spark):
+    rows = [(1, [0.1, 1.0]), (2, [0.1, 1.1]), (3, [1.0, 0.1]), (4, [1.0, 0.1]), (5, [float("nan"), 1.0]), (6, [None, 1.0]), (7, None)]
+    floats = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    doubles = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, floats.collect())) == sorted(map(tuple, doubles.collect())) == [
+        (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True), (6, 0, 6, True), (7, 0, 7, True)]
+    assert "as array<double>" not in floats._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_find_their_vector_by_a_hash_first(spark):
     frame = spark.createDataFrame([(1, [0.0, 1.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     plan = vector_duplicates.near_vectors(frame)._jdf.queryExecution().optimizedPlan().toString()
